@@ -47,7 +47,7 @@ def _apply(kind: str, tables: Tables, requests: DataFrame,
         out = p.outcomes.select("request_seq", "outcome")
     elif kind == "redemptions":
         p = postings.redeem_vouchers(tables, requests, as_of=as_of)
-        out = p.outcomes.select("request_seq", F.when("redeemed", F.lit("redeemed"))
+        out = p.outcomes.select("request_seq", F.when(F.col("redeemed"), F.lit("redeemed"))
                                 .otherwise(F.lit("not_redeemed")).alias("outcome"))
     else:
         raise ValueError(f"unknown batch kind {kind!r}")
