@@ -94,29 +94,41 @@ def _outcome_rows(checked: DataFrame, *extra: str) -> DataFrame:
 
 # ---------------------------------------------------------------- top-ups
 
+def topup_payment_rows(accepted: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Payment rows of accepted top-ups (request columns plus ``payment_id``)."""
+    return _as_declared(accepted.select(
+        "payment_id", F.col("amount").cast(MONEY1).alias("amount"),
+        as_of_date(as_of).alias("date_of_payment"),
+        canonical_enum("payment_method", PAYMENT_METHODS).alias("payment_method"),
+        F.lit("successful").alias("status"), "mobile_no"), "payment")
+
+
+def raise_balances(accounts: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Accounts with each balance raised by the sum of its accepted top-up amounts."""
+    deltas = (accepted.select(mobile("mobile_no").alias("_key"), "amount")
+              .filter(F.col("_key").isNotNull()).groupBy("_key")
+              .agg(_sum_or_null("amount").alias("_delta")))
+    return _apply_delta(accounts, mobile("mobile_no"), deltas, "balance", MONEY1)
+
+
 def post_balance_payments(tables: Tables, requests: DataFrame, *,
-                          as_of: dt.datetime = params.AS_OF) -> Posting:
+                          as_of: dt.datetime = params.AS_OF, issued_before: int = 0) -> Posting:
     """Record each top-up as a successful payment dated the day of ``as_of`` and raise
     the account balance by the sum of its accepted amounts.
 
     Requests: request_seq, mobile_no, amount, payment_method. Rejects:
-    ``bad_payment_method`` (a method other than cash or credit), ``unknown_account``."""
+    ``bad_payment_method`` (a method other than cash or credit), ``unknown_account``.
+    ``issued_before`` counts payment ids already issued past the table's highest one
+    (by earlier batches of a stream)."""
     checked = (_with_account_check(requests.select("request_seq", "mobile_no", "amount",
                                                    "payment_method"), tables)
                .withColumn("outcome", _first_reason((_method_ok(), "bad_payment_method"),
                                                     (F.col("_account"), "unknown_account"))))
-    accepted = with_next_id(rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED)),
-                            tables["payment"], "payment_id")
-    new_payments = accepted.select(
-        "payment_id", F.col("amount").cast(MONEY1).alias("amount"),
-        as_of_date(as_of).alias("date_of_payment"),
-        canonical_enum("payment_method", PAYMENT_METHODS).alias("payment_method"),
-        F.lit("successful").alias("status"), "mobile_no")
-    deltas = (accepted.filter(F.col("_m").isNotNull()).groupBy(F.col("_m").alias("_key"))
-              .agg(_sum_or_null("amount").alias("_delta")))
-    account = _apply_delta(tables["customer_account"], mobile("mobile_no"), deltas, "balance",
-                           MONEY1)
-    payment = tables["payment"].unionByName(_as_declared(new_payments, "payment"))
+    ranked = (rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED))
+              .withColumn("_k", F.col("_k") + F.lit(issued_before)))
+    accepted = with_next_id(ranked, tables["payment"], "payment_id")
+    account = raise_balances(tables["customer_account"], accepted)
+    payment = tables["payment"].unionByName(topup_payment_rows(accepted, as_of))
     outcomes = (checked.join(accepted.select("request_seq", "payment_id"), "request_seq", "left")
                 .select("request_seq", "outcome", "payment_id"))
     return Posting({"payment": payment, "customer_account": account}, outcomes)
