@@ -73,3 +73,15 @@ def assert_matches_sql(df: DataFrame, root: str | None, sql: str,
         raise AssertionError(
             f"{sum(got.values())} rows vs {sum(expected.values())} expected;\n"
             f"missing {missing}\nunexpected {unexpected}")
+
+
+def frame(spark, table: str, rows: list[tuple]):
+    """A small DataFrame of a core or satellite table from rows in column order."""
+    from telcolake.sources.tables import schema_of
+    return spark.createDataFrame(rows, schema_of(table))
+
+
+def small_tables(spark, **rows) -> dict:
+    """Every core table, empty unless rows are given for it by name."""
+    from telcolake.schema import CORE_TABLES
+    return {name: frame(spark, name, rows.get(name, [])) for name in CORE_TABLES}
