@@ -35,6 +35,7 @@ def rank_in_batch(batch: DataFrame, seq: str = "request_seq", out: str = "_k") -
     split or ordered on input."""
     lo, width = _range_width(batch, seq)
     ranged = batch.withColumn("_range", F.floor((F.col(seq) - F.lit(lo)) / F.lit(width)))
+    # One row per range: about count / ROWS_PER_RANGE rows, so it is safe to broadcast.
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0))
@@ -46,18 +47,16 @@ def rank_in_batch(batch: DataFrame, seq: str = "request_seq", out: str = "_k") -
             .drop("_range", "_rn", "_offset"))
 
 
-def highest_id(table: DataFrame, column: str) -> DataFrame:
-    """One row with ``_base``: the largest ``column`` of ``table``, or 0 when empty."""
-    return table.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias("_base"))
+def highest_id(table: DataFrame, column: str) -> int:
+    """The largest ``column`` of ``table``, or 0 when empty (one small aggregate)."""
+    return int(table.agg(F.max(column)).first()[0] or 0)
 
 
 def with_next_id(ranked: DataFrame, table: DataFrame, id_column: str,
                  rank: str = "_k") -> DataFrame:
     """Add ``id_column`` = highest id of ``table`` + ``rank`` to an already ranked batch."""
-    base = highest_id(table, id_column).withColumnRenamed("_base", f"_base_{id_column}")
-    return (ranked.crossJoin(F.broadcast(base))
-            .withColumn(id_column, F.col(f"_base_{id_column}") + F.col(rank))
-            .drop(f"_base_{id_column}"))
+    base = F.lit(highest_id(table, id_column)).cast("bigint")
+    return ranked.withColumn(id_column, base + F.col(rank))
 
 
 def number_after(batch: DataFrame, table: DataFrame, id_column: str,

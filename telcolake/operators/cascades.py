@@ -1,8 +1,8 @@
 """Cascading deletes and key renames over the reference graph.
 
-A batch is all or nothing. The decision (blocked or not) is a one-row DataFrame that
-is broadcast to every join, so the whole job stays one lazy plan: no count is pulled
-to the driver and no table is read twice to decide. Keys to delete or rename are
+A batch is all or nothing. The blockers are found first and the decision is one
+bounded action (is there any blocker?); the changed tables are then plain lazy
+anti joins or left joins, or the input tables unchanged. Keys to delete or rename are
 matched with semi and anti joins; the reference graph is at most three edges deep, so
 one parent-first pass reaches every dependent row.
 """
@@ -41,9 +41,9 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _flag(blockers: DataFrame) -> DataFrame:
-    """One row: ``_blocked`` is true when ``blockers`` has any row."""
-    return blockers.agg((F.count(F.lit(1)) > 0).alias("_blocked"))
+def _any(rows: DataFrame) -> bool:
+    """Whether ``rows`` has a row; stops at the first one found."""
+    return bool(rows.limit(1).count())
 
 
 def _rows(table: str, df: DataFrame, change: str) -> DataFrame:
@@ -88,11 +88,10 @@ def cascade_delete_profiles(tables: Tables, national_ids: DataFrame) -> Change:
                          .join(gone_wallets, "wallet_id", "left_semi"))
     blockers = _union_all([_rows("transfer_money", blocking_transfers, "blocker"),
                            _rows("cashback", blocking_cashback, "blocker")]).distinct()
-    flag = F.broadcast(_flag(blockers))
+    if _any(blockers):
+        return Change({}, blockers)
 
     deleted = _union_all([_rows(name, df, "deleted") for name, df in doomed.items()]).distinct()
-    changes = (blockers.unionByName(deleted.crossJoin(flag).filter(~F.col("_blocked"))
-                                    .drop("_blocked")))
     keys = {"customer_profile": ["national_id"], "customer_account": ["mobile_no"],
             "wallet": ["wallet_id"], "process_payment": ["payment_id"],
             "cashback": ["cashback_id", "benefit_id"]}
@@ -100,17 +99,13 @@ def cascade_delete_profiles(tables: Tables, national_ids: DataFrame) -> Change:
     for name, gone in doomed.items():
         table = tables[name]
         if name in keys:
-            k = keys[name]
-            marks = gone.select(*k).distinct().withColumn("_gone", F.lit(True))
-            marked = table.join(marks, k, "left")
+            changed[name] = table.join(gone.select(*keys[name]).distinct(), keys[name],
+                                       "left_anti")
         else:
             marks = gone.select(mobile("mobile_no").alias("_m")).distinct()
-            marked = (table.withColumn("_m", mobile("mobile_no"))
-                      .join(marks.withColumn("_gone", F.lit(True)), "_m", "left"))
-        changed[name] = (marked.crossJoin(flag)
-                         .filter(F.col("_gone").isNull() | F.col("_blocked"))
-                         .select(*table.columns))
-    return Change(changed, changes)
+            changed[name] = (table.withColumn("_m", mobile("mobile_no"))
+                             .join(marks, "_m", "left_anti").select(*table.columns))
+    return Change(changed, deleted)
 
 
 # ---------------------------------------------------------------- renames
@@ -132,18 +127,12 @@ def _offending_pairs(pairs: DataFrame, keys: DataFrame, old: str, new: str) -> D
     return checked.filter(bad).select(old, new)
 
 
-def _gated(changes: DataFrame, flag: DataFrame) -> DataFrame:
-    return changes.crossJoin(flag).filter(~F.col("_blocked")).drop("_blocked")
-
-
-def _rename_column(table: DataFrame, key: Column, mapping: DataFrame, column: str,
-                   flag: DataFrame, cast_to=None) -> DataFrame:
-    """Replace ``column`` by the mapped new value where ``key`` is an old value, unless
-    the batch is blocked."""
-    new = F.col("_new_value") if cast_to is None else F.col("_new_value").cast(cast_to)
-    return (table.withColumn("_key", key).join(mapping, "_key", "left").crossJoin(flag)
-            .withColumn(column, F.when(F.col("_new_value").isNotNull() & ~F.col("_blocked"), new)
-                        .otherwise(F.col(column)))
+def _rename_column(table: DataFrame, key: Column, mapping: DataFrame,
+                   column: str) -> DataFrame:
+    """Replace ``column`` by the mapped new value where ``key`` is an old value."""
+    return (table.withColumn("_key", key).join(mapping, "_key", "left")
+            .withColumn(column, F.coalesce(F.col("_new_value").cast(
+                table.schema[column].dataType), F.col(column)))
             .select(*table.columns))
 
 
@@ -158,10 +147,10 @@ def rename_mobile_numbers(tables: Tables, pairs: DataFrame) -> Change:
                      mobile("new_mobile_no").alias("new_mobile_no")).distinct()
     keys = tables["customer_account"].select(mobile("mobile_no").alias("_k"))
     offending = _offending_pairs(p, keys, "old_mobile_no", "new_mobile_no")
-    flag = F.broadcast(_flag(offending))
-    blocked = offending.select(F.lit("blocked").alias("table_name"),
-                               F.col("old_mobile_no").alias("row_key"),
-                               "old_mobile_no", "new_mobile_no")
+    if _any(offending):
+        return Change({}, offending.select(F.lit("blocked").alias("table_name"),
+                                           F.col("old_mobile_no").alias("row_key"),
+                                           "old_mobile_no", "new_mobile_no"))
     mapping = p.select(F.col("old_mobile_no").alias("_key"),
                        F.col("new_mobile_no").alias("_new_value"))
     changed, rows = {}, []
@@ -171,9 +160,8 @@ def rename_mobile_numbers(tables: Tables, pairs: DataFrame) -> Change:
                .join(p, "old_mobile_no"))
         rows.append(hit.select(F.lit(name).alias("table_name"), key_of(name).alias("row_key"),
                                "old_mobile_no", "new_mobile_no"))
-        changed[name] = _rename_column(table, mobile("mobile_no"), mapping, "mobile_no", flag)
-    changes = blocked.unionByName(_gated(_union_all(rows).distinct(), flag))
-    return Change(changed, changes)
+        changed[name] = _rename_column(table, mobile("mobile_no"), mapping, "mobile_no")
+    return Change(changed, _union_all(rows).distinct())
 
 
 def rename_national_ids(tables: Tables, pairs: DataFrame) -> Change:
@@ -185,10 +173,11 @@ def rename_national_ids(tables: Tables, pairs: DataFrame) -> Change:
     p = pairs.select("old_national_id", "new_national_id").distinct()
     keys = tables["customer_profile"].select(F.col("national_id").alias("_k"))
     offending = _offending_pairs(p, keys, "old_national_id", "new_national_id")
-    flag = F.broadcast(_flag(offending))
-    blocked = offending.select(F.lit("blocked").alias("table_name"),
-                               F.col("old_national_id").cast("string").alias("row_key"),
-                               "old_national_id", "new_national_id")
+    if _any(offending):
+        return Change({}, offending.select(
+            F.lit("blocked").alias("table_name"),
+            F.col("old_national_id").cast("string").alias("row_key"),
+            "old_national_id", "new_national_id"))
     mapping = p.select(F.col("old_national_id").alias("_key"),
                        F.col("new_national_id").alias("_new_value"))
     changed, rows = {}, []
@@ -197,6 +186,5 @@ def rename_national_ids(tables: Tables, pairs: DataFrame) -> Change:
         hit = table.withColumn("old_national_id", F.col("national_id")).join(p, "old_national_id")
         rows.append(hit.select(F.lit(name).alias("table_name"), key_of(name).alias("row_key"),
                                "old_national_id", "new_national_id"))
-        changed[name] = _rename_column(table, F.col("national_id"), mapping, "national_id", flag)
-    changes = blocked.unionByName(_gated(_union_all(rows).distinct(), flag))
-    return Change(changed, changes)
+        changed[name] = _rename_column(table, F.col("national_id"), mapping, "national_id")
+    return Change(changed, _union_all(rows).distinct())

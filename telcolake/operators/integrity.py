@@ -100,19 +100,21 @@ def conform_split(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def conform_counts(tables: Tables, names: tuple[str, ...] = CORE_TABLES) -> DataFrame:
     """Per table: rows_read, rows_written and rows_rejected of conforming it. One grouped
-    pass per table; nothing is written."""
+    pass per table (null keys form groups that are all rejected); nothing is written."""
     frames = []
     for table in names:
         rows = conform(table, tables[table])
-        per_key = (_repeat_groups(table, rows)
-                   .agg(F.sum("_n").alias("grouped"),
-                        F.count_if("_same").alias("written")))
-        nulls = rows.filter(_null_key(table)).agg(F.count(F.lit(1)).alias("nulls"))
-        read = F.coalesce(F.col("grouped"), F.lit(0)).cast("bigint") + F.col("nulls")
-        written = F.coalesce(F.col("written"), F.lit(0)).cast("bigint")
-        frames.append(per_key.crossJoin(nulls).select(
-            F.lit(table).alias("table_name"), read.alias("rows_read"),
-            written.alias("rows_written"), (read - written).alias("rows_rejected")))
+        pk = list(PRIMARY_KEYS[table])
+        whole = F.struct(*[F.col(c) for c in rows.columns])
+        per_key = (rows.groupBy(*pk)
+                   .agg(F.count(F.lit(1)).alias("_n"),
+                        F.min(whole).eqNullSafe(F.max(whole)).alias("_same"))
+                   .withColumn("_keep", F.col("_same") & ~_null_key(table)))
+        frames.append(per_key.agg(
+            F.lit(table).alias("table_name"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_read"),
+            F.count_if("_keep").cast("bigint").alias("rows_written"))
+            .withColumn("rows_rejected", F.col("rows_read") - F.col("rows_written")))
     return _union_all(frames)
 
 

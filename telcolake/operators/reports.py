@@ -180,12 +180,26 @@ def _plan_rows(tables: Tables) -> DataFrame:
     return tables["service_plan"].select(*PLAN_COLUMNS)
 
 
+# Largest plan catalogue the account-by-plan reports accept. The catalogue is a fixed
+# dimension (tens of plans); a larger one means the input is not a plan catalogue.
+MAX_CATALOGUE = 10_000
+
+
 def _product_with_plans(keys: DataFrame, tables: Tables) -> DataFrame:
     """Each key row paired with every plan of the catalogue.
 
-    The catalogue is a fixed-size dimension (tens of rows), so the product is linear
-    in the keys; it is broadcast to every task and the keys are never shuffled."""
-    return keys.crossJoin(F.broadcast(_plan_rows(tables)))
+    The catalogue's plan ids (checked to be at most MAX_CATALOGUE) become an array
+    literal that each key row explodes; the plan columns are then attached with a
+    broadcast hash join on plan_id. The work is linear in the keys, which are never
+    shuffled."""
+    ids = [r[0] for r in tables["service_plan"].select("plan_id")
+           .limit(MAX_CATALOGUE + 1).collect()]
+    if len(ids) > MAX_CATALOGUE:
+        raise ValueError(f"plan catalogue has more than {MAX_CATALOGUE} plans")
+    catalogue = F.array(*[F.lit(i).cast("bigint") for i in ids]) if ids else \
+        F.array().cast("array<bigint>")
+    return (keys.withColumn("plan_id", F.explode(catalogue))
+            .join(F.broadcast(_plan_rows(tables)), "plan_id"))
 
 
 def unsubscribed_plans(tables: Tables, requests: DataFrame | None = None) -> DataFrame:

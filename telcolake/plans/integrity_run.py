@@ -6,7 +6,6 @@ persist their tables into folders that must not exist yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telcolake.operators import integrity
 from telcolake.schema import CORE_TABLES
@@ -47,20 +46,13 @@ def write_conformed(spark: SparkSession, raw_root: str, out_root: str,
         kept, rejected = integrity.conform_split(name, raw[name])
         write_table(kept, out_root, name)
         write_table(rejected, quarantine_root, name)
-    frames = []
+    counts = []
     for name in CORE_TABLES:
-        written = spark.read.parquet(table_path(out_root, name)).agg(
-            F.count(F.lit(1)).alias("rows_written"))
-        rejected = spark.read.parquet(table_path(quarantine_root, name)).agg(
-            F.count(F.lit(1)).alias("rows_rejected"))
-        frames.append(written.crossJoin(rejected).select(
-            F.lit(name).alias("table_name"),
-            (F.col("rows_written") + F.col("rows_rejected")).alias("rows_read"),
-            "rows_written", "rows_rejected"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        written = spark.read.parquet(table_path(out_root, name)).count()
+        rejected = spark.read.parquet(table_path(quarantine_root, name)).count()
+        counts.append((name, written + rejected, written, rejected))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")
 
 
 def write_integrity_report(spark: SparkSession, root: str, out_root: str) -> DataFrame:

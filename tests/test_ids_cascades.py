@@ -91,8 +91,7 @@ def test_cascade_delete_blocked(spark):
     c = cascades.cascade_delete_profiles(t, spark.createDataFrame([(1,)], "national_id bigint"))
     changes = {(r["table_name"], r["row_key"], r["change"]) for r in c.changes.collect()}
     assert changes == {("transfer_money", "200|100|1", "blocker")}
-    for name, df in c.tables.items():
-        assert rows_of(df) == rows_of(t[name]), name
+    assert c.tables == {}  # nothing changes
 
 
 def test_rename_mobile_numbers(spark):
@@ -111,7 +110,7 @@ def test_rename_mobile_numbers(spark):
                                   "old_mobile_no string, new_mobile_no string")
     blocked = cascades.rename_mobile_numbers(t, clash)
     assert [r["table_name"] for r in blocked.changes.collect()] == ["blocked"]
-    assert rows_of(blocked.tables["payment"]) == rows_of(t["payment"])
+    assert blocked.tables == {}
 
     swap = spark.createDataFrame([("01000000001", "01000000002"), ("01000000002", "01000000001")],
                                  "old_mobile_no string, new_mobile_no string")
