@@ -149,7 +149,7 @@ def post_plan_payments(tables: Tables, requests: DataFrame, *,
     plans = tables["service_plan"].select("plan_id", F.lit(True).alias("_plan_known"))
     checked = (_with_account_check(
         requests.select("request_seq", "mobile_no", "amount", "payment_method", "plan_id"), tables)
-        .join(F.broadcast(plans), "plan_id", "left")
+        .join(plans, "plan_id", "left")
         .withColumn("outcome", _first_reason(
             (_method_ok(), "bad_payment_method"), (F.col("_account"), "unknown_account"),
             (F.col("plan_id").isNull() | F.col("_plan_known").isNotNull(), "unknown_plan"))))

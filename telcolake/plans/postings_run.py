@@ -34,8 +34,9 @@ class DayResult:
 
 
 def _apply(kind: str, tables: Tables, requests: DataFrame,
-           as_of: dt.datetime) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Apply one batch; outcomes as (batch, request_seq, outcome)."""
+           as_of: dt.datetime) -> tuple[dict[str, DataFrame], set[str], DataFrame]:
+    """Apply one batch: the next snapshot, the names of the tables it changed, and the
+    outcomes as (batch, request_seq, outcome)."""
     if kind == "topups":
         p = postings.post_balance_payments(tables, requests, as_of=as_of)
         out = p.outcomes.select("request_seq", "outcome")
@@ -51,24 +52,27 @@ def _apply(kind: str, tables: Tables, requests: DataFrame,
                                 .otherwise(F.lit("not_redeemed")).alias("outcome"))
     else:
         raise ValueError(f"unknown batch kind {kind!r}")
-    return p.snapshot(tables), out.select(F.lit(kind).alias("batch"), "request_seq", "outcome")
+    return (p.snapshot(tables), set(p.tables),
+            out.select(F.lit(kind).alias("batch"), "request_seq", "outcome"))
 
 
 def apply_day(tables: Tables, batches: Mapping[str, DataFrame], *,
               as_of: dt.datetime = params.AS_OF,
-              settle: Callable[[str, dict[str, DataFrame]], Tables] | None = None) -> DayResult:
+              settle: Callable[[str, dict[str, DataFrame], set[str]], Tables] | None = None
+              ) -> DayResult:
     """Apply the day's batches (top-ups, plan payments, cashback, redemptions; any may be
     missing) in that order, each to the snapshot the previous one produced.
 
-    ``settle`` may persist the snapshot after each batch and return it re-read, which
-    keeps query plans short on large days."""
+    ``settle(kind, snapshot, changed)`` may persist the snapshot after each batch and
+    return it re-read (see ``checkpointed``), so later batches start from stored tables
+    instead of recomputing the earlier ones."""
     current: Tables = tables
     outcomes = []
     for kind in DAY_ORDER:
         if kind not in batches:
             continue
-        snapshot, out = _apply(kind, current, batches[kind], as_of)
-        current = settle(kind, snapshot) if settle else snapshot
+        snapshot, changed, out = _apply(kind, current, batches[kind], as_of)
+        current = settle(kind, snapshot, changed) if settle else snapshot
         outcomes.append(out)
     result = outcomes[0]
     for o in outcomes[1:]:
@@ -76,6 +80,12 @@ def apply_day(tables: Tables, batches: Mapping[str, DataFrame], *,
     return DayResult(dict(current), result)
 
 
+def checkpointed(kind: str, snapshot: dict[str, DataFrame], changed: set[str]) -> Tables:
+    """Settle a snapshot by checkpointing the tables the batch changed into the
+    session's checkpoint folder (which must be set, on shared storage)."""
+    return {name: df.checkpoint() if name in changed else df for name, df in snapshot.items()}
+
+
 # ---------------------------------------------------------------- publishing
 
 def _marker(out_root: str) -> str:
@@ -130,10 +140,12 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
             continue
 
     def build(attempt_root: str) -> Mapping[str, DataFrame]:
-        def settle(kind: str, snapshot: dict[str, DataFrame]) -> Tables:
+        def settle(kind: str, snapshot: dict[str, DataFrame], changed: set[str]) -> Tables:
             stage = f"{attempt_root}/after_{kind}"
-            write_tables(snapshot, stage)
-            return load_tables(spark, stage, snapshot.keys())
+            write_tables({name: snapshot[name] for name in changed}, stage)
+            stored = load_tables(spark, stage, changed)
+            return {name: stored[name] if name in changed else df
+                    for name, df in snapshot.items()}
 
         day = apply_day(tables, batches, as_of=as_of, settle=settle)
         return {**day.tables, "outcomes": day.outcomes}
