@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from telcolake import params
+from telcolake.functions.ids import highest_id
 from telcolake.operators import postings
 from telcolake.schema import MONEY1
 from telcolake.sources.tables import Tables
@@ -58,10 +59,12 @@ def _accepted_before(spark: SparkSession, out_dir: str, batch_id: int) -> int:
 
 
 def post_topup_batch(spark: SparkSession, tables: Tables, requests: DataFrame, batch_id: int,
-                     out_dir: str, as_of: dt.datetime) -> None:
-    """Post one micro-batch and append its outcomes, accepted requests and progress."""
+                     out_dir: str, as_of: dt.datetime, id_base: int | None = None) -> None:
+    """Post one micro-batch and append its outcomes, accepted requests and progress.
+    ``id_base`` is the highest payment id of the snapshot (looked up when not given)."""
     posting = postings.post_balance_payments(
-        tables, requests, as_of=as_of, issued_before=_accepted_before(spark, out_dir, batch_id))
+        tables, requests, as_of=as_of, id_base=id_base,
+        issued_before=_accepted_before(spark, out_dir, batch_id))
     tag = F.lit(batch_id).cast("bigint").alias("batch_id")
     outcomes = posting.outcomes.select("*", tag)
     outcomes.write.mode("append").parquet(_log(out_dir, "outcomes"))
@@ -80,14 +83,16 @@ def start_topup_stream(spark: SparkSession, tables: Tables, source_dir: str, out
                        checkpoint_dir: str, *, as_of: dt.datetime = params.AS_OF,
                        files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Start posting the request files arriving in ``source_dir``."""
+    """Start posting the request files arriving in ``source_dir``. The snapshot's highest
+    payment id is read once here, not once per micro-batch."""
+    id_base = highest_id(tables["payment"], "payment_id")
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
 
     def post(batch: DataFrame, batch_id: int) -> None:
-        post_topup_batch(spark, tables, batch, batch_id, out_dir, as_of)
+        post_topup_batch(spark, tables, batch, batch_id, out_dir, as_of, id_base)
 
     writer = stream.writeStream.foreachBatch(post).option("checkpointLocation", checkpoint_dir)
     if available_now:
