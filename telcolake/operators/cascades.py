@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from telcolake.functions.columns import mobile
 from telcolake.operators.integrity import key_of
+from telcolake.schema import MOBILE_COLUMNS, PRIMARY_KEYS, REFERENCES
 from telcolake.sources.tables import Tables
 
 # Tables whose rows belong to an account through mobile_no (wallets excepted: their
@@ -53,61 +54,98 @@ def _rows(table: str, df: DataFrame, change: str) -> DataFrame:
 
 # ---------------------------------------------------------------- delete
 
-def cascade_delete_profiles(tables: Tables, national_ids: DataFrame) -> Change:
-    """Delete profiles with their accounts, wallets and every dependent row, unless a
-    surviving transfer or cashback row points at a deleted wallet.
+# Core tables, every parent before its children in the reference graph.
+PARENT_FIRST = ("customer_profile", "service_plan", "customer_account", "wallet", "payment",
+                "benefits", "subscription", "plan_usage", "voucher", "process_payment",
+                "transfer_money", "cashback")
+
+
+def _key_cols(table: str) -> list[Column]:
+    return [mobile(c).alias(c) if (table, c) in MOBILE_COLUMNS else F.col(c).alias(c)
+            for c in PRIMARY_KEYS[table]]
+
+
+def _keys_match(table: str, keys: DataFrame) -> Column:
+    """Null-safe equality of a table's key columns (mobile numbers trimmed) with the
+    ``_k_``-prefixed columns of ``keys``."""
+    conds = []
+    for c in PRIMARY_KEYS[table]:
+        col = mobile(c) if (table, c) in MOBILE_COLUMNS else F.col(c)
+        conds.append(col.eqNullSafe(keys[f"_k_{c}"]))
+    return reduce(lambda a, b: a & b, conds)
+
+
+def _prefixed_keys(table: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*[c.alias(f"_k_{name}") for c, name in
+                         zip(_key_cols(table), PRIMARY_KEYS[table])]).distinct()
 
-    ``national_ids`` has a ``national_id`` column. Blocked: nothing changes and the
-    changes are the blockers. Otherwise the changes are the deleted rows."""
-    ids = national_ids.select("national_id").filter(F.col("national_id").isNotNull()).distinct()
-    gone_accounts = (tables["customer_account"].join(ids, "national_id", "left_semi")
-                     .select(mobile("mobile_no").alias("_m")).distinct())
-    gone_wallets = (tables["wallet"].join(ids, "national_id", "left_semi")
-                    .select("wallet_id").distinct())
 
+def _ref_value(table: str, column: str) -> Column:
+    return mobile(column) if (table, column) in MOBILE_COLUMNS else F.col(column)
+
+
+def cascade_delete(tables: Tables, table: str, keys: DataFrame) -> Change:
+    """Delete the rows of ``table`` whose primary key is in ``keys`` (key columns by
+    name; mobile numbers compared without trailing spaces) with every row that depends
+    on them through a cascading reference, parents first.
+
+    If a surviving row points at a deleted row through a blocking reference (transfers
+    and cashback to wallets), nothing changes and the changes are those blockers, one
+    row each (``table_name``, ``row_key``, ``change`` = 'blocker'). Otherwise the changes
+    are the deleted rows ('deleted'), exact copies once. Unknown keys change nothing."""
+    pk = list(PRIMARY_KEYS[table])
+    wanted = keys.select(*[_ref_value(table, c).alias(c) for c in pk]).distinct()
+    asked = _prefixed_keys(table, wanted)
     doomed: dict[str, DataFrame] = {
-        "customer_profile": tables["customer_profile"].join(ids, "national_id", "left_semi"),
-        "customer_account": tables["customer_account"].join(ids, "national_id", "left_semi"),
-        "wallet": tables["wallet"].join(ids, "national_id", "left_semi"),
-    }
-    for name in ACCOUNT_CHILDREN:
-        doomed[name] = (tables[name].withColumn("_m", mobile("mobile_no"))
-                        .join(gone_accounts, "_m", "left_semi").drop("_m"))
-    gone_payments = doomed["payment"].select("payment_id").distinct()
-    gone_benefits = doomed["benefits"].select("benefit_id").distinct()
-    doomed["process_payment"] = tables["process_payment"].join(gone_payments, "payment_id",
-                                                                "left_semi")
-    doomed["cashback"] = tables["cashback"].join(gone_benefits, "benefit_id", "left_semi")
-
-    wallets1 = gone_wallets.withColumnRenamed("wallet_id", "wallet_id1")
-    wallets2 = gone_wallets.withColumnRenamed("wallet_id", "wallet_id2")
-    transfers = tables["transfer_money"]
-    blocking_transfers = (transfers.join(wallets1, "wallet_id1", "left_semi")
-                          .unionByName(transfers.join(wallets2, "wallet_id2", "left_semi")))
-    blocking_cashback = (tables["cashback"].join(gone_benefits, "benefit_id", "left_anti")
-                         .join(gone_wallets, "wallet_id", "left_semi"))
-    blockers = _union_all([_rows("transfer_money", blocking_transfers, "blocker"),
-                           _rows("cashback", blocking_cashback, "blocker")]).distinct()
-    if _any(blockers):
-        return Change({}, blockers)
+        table: tables[table].join(asked, _keys_match(table, asked), "left_semi")}
+    for name in PARENT_FIRST:
+        if name not in tables:
+            continue
+        parts = [doomed[name]] if name in doomed else []
+        for ref in REFERENCES:
+            if ref.child != name or ref.blocks_delete or ref.parent not in doomed:
+                continue
+            gone = (doomed[ref.parent]
+                    .select(_ref_value(ref.parent, ref.parent_column).alias("_v"))
+                    .filter(F.col("_v").isNotNull()).distinct())
+            parts.append(tables[name].withColumn("_v", _ref_value(name, ref.column))
+                         .join(gone, "_v", "left_semi").drop("_v"))
+        if parts:
+            doomed[name] = reduce(lambda a, b: a.unionByName(b), parts)
+
+    blocking = []
+    for ref in REFERENCES:
+        if not ref.blocks_delete or ref.parent not in doomed:
+            continue
+        gone = (doomed[ref.parent].select(_ref_value(ref.parent, ref.parent_column).alias("_v"))
+                .filter(F.col("_v").isNotNull()).distinct())
+        hits = (tables[ref.child].withColumn("_v", _ref_value(ref.child, ref.column))
+                .join(gone, "_v", "left_semi").drop("_v"))
+        if ref.child in doomed:
+            going = _prefixed_keys(ref.child, doomed[ref.child])
+            hits = hits.join(going, _keys_match(ref.child, going), "left_anti")
+        blocking.append(_rows(ref.child, hits, "blocker"))
+    if blocking:
+        blockers = _union_all(blocking).distinct()
+        if _any(blockers):
+            return Change({}, blockers)
 
     deleted = _union_all([_rows(name, df, "deleted") for name, df in doomed.items()]).distinct()
-    keys = {"customer_profile": ["national_id"], "customer_account": ["mobile_no"],
-            "wallet": ["wallet_id"], "process_payment": ["payment_id"],
-            "cashback": ["cashback_id", "benefit_id"]}
     changed = {}
     for name, gone in doomed.items():
-        table = tables[name]
-        if name in keys:
-            changed[name] = table.join(gone.select(*keys[name]).distinct(), keys[name],
-                                       "left_anti")
-        else:
-            marks = gone.select(mobile("mobile_no").alias("_m")).distinct()
-            changed[name] = (table.withColumn("_m", mobile("mobile_no"))
-                             .join(marks, "_m", "left_anti").select(*table.columns))
+        going = _prefixed_keys(name, gone)
+        changed[name] = tables[name].join(going, _keys_match(name, going), "left_anti")
     return Change(changed, deleted)
 
 
+def cascade_delete_profiles(tables: Tables, national_ids: DataFrame) -> Change:
+    """Delete customer profiles (a ``national_id`` column) with their accounts, wallets
+    and every dependent row, unless a surviving transfer or cashback row points at a
+    deleted wallet; see ``cascade_delete``."""
+    ids = national_ids.select("national_id").filter(F.col("national_id").isNotNull())
+    return cascade_delete(tables, "customer_profile", ids)
+
+
 # ---------------------------------------------------------------- renames
 
 def _offending_pairs(pairs: DataFrame, keys: DataFrame, old: str, new: str) -> DataFrame:

@@ -127,3 +127,29 @@ def test_rename_national_ids(spark):
     assert {(r["table_name"], r["row_key"]) for r in ok.changes.collect()} == {
         ("customer_profile", "1"), ("customer_account", "01000000001"), ("wallet", "100")}
     assert sorted(r["national_id"] for r in ok.tables["wallet"].collect()) == [2, 7]
+
+
+def test_cascade_delete_of_an_account(spark):
+    t = _graph(spark, [(200, 100, 1, D("1"), D1)])
+    keys = spark.createDataFrame([("01000000001 ",)], "mobile_no string")
+    c = cascades.cascade_delete(t, "customer_account", keys)
+    changes = {(r["table_name"], r["row_key"]) for r in c.changes.collect()}
+    assert changes == {
+        ("customer_account", "01000000001"), ("subscription", "01000000001|1"),
+        ("plan_usage", "5"), ("payment", "10"), ("process_payment", "10"),
+        ("benefits", "50"), ("cashback", "60|50"), ("cashback", "61|50"), ("voucher", "70")}
+    after = c.snapshot(t)
+    assert after["wallet"].count() == 2 and after["customer_profile"].count() == 2
+    assert after["subscription"].count() == 0 and after["cashback"].count() == 0
+
+
+def test_cascade_delete_of_a_plan_keeps_null_keys(spark):
+    t = _graph(spark, [])
+    t["service_plan"] = frame(spark, "service_plan", [(1, 1, 1, 1, "p", 1, None)])
+    t["subscription"] = frame(spark, "subscription", [("01000000001", 1, D1, "active"),
+                                                      ("01000000002", None, D1, "active")])
+    c = cascades.cascade_delete(t, "service_plan", spark.createDataFrame([(1,)], "plan_id bigint"))
+    after = c.snapshot(t)
+    assert [r["mobile_no"] for r in after["subscription"].collect()] == ["01000000002"]
+    assert after["process_payment"].count() == 0 and after["plan_usage"].count() == 0
+    assert after["payment"].count() == 1
