@@ -851,3 +851,127 @@ def credential_matches(tables: Tables, requests: DataFrame) -> DataFrame:
             .select("request_seq", "mobile_no",
                     F.coalesce(F.col("pass") == F.col("password"), F.lit(False))
                     .alias("matches")))
+
+
+# ---------------------------------------------------------------- revenue and activity
+
+def plan_revenue_by_month(tables: Tables, *, from_month: dt.date = params.FROM_MONTH,
+                          to_month: dt.date = params.TO_MONTH) -> DataFrame:
+    """Successful payments per calendar month and plan: how many and how much. Payments
+    linked to no plan form the null plan; payments with a null amount count but add
+    nothing. Payments are summed per (month, plan id) before any join."""
+    first = date_literal(from_month.replace(day=1))
+    last = date_literal(to_month.replace(day=1))
+    month = F.trunc("date_of_payment", "month")
+    pays = (_successful_payments(tables)
+            .filter((F.col("date_of_payment") >= first)
+                    & (F.col("date_of_payment") < F.add_months(last, 1)))
+            .select("payment_id", "amount", month.alias("month")))
+    links = tables["process_payment"].select("payment_id", "plan_id")
+    return (pays.join(links, "payment_id", "left")
+            .groupBy("month", "plan_id")
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
+            .select("month", "plan_id", "payments", "revenue"))
+
+
+PLAN_REVENUE_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', p.date_of_payment) AS DATE) AS month, pp.plan_id,
+       CAST(count(*) AS BIGINT) AS payments, CAST(sum(p.amount) AS DECIMAL(20,1)) AS revenue
+FROM payment p LEFT JOIN process_payment pp ON pp.payment_id = p.payment_id
+WHERE lower(trim(p.status)) = 'successful'
+  AND p.date_of_payment >= DATE '{params.FROM_MONTH.replace(day=1)}'
+  AND p.date_of_payment < DATE '{params.TO_MONTH.replace(day=1)}' + INTERVAL 1 MONTH
+GROUP BY 1, 2
+"""
+
+
+def dormant_lines(tables: Tables, requests: DataFrame | None = None, *,
+                  since: dt.date = params.FROM_DATE) -> DataFrame:
+    """Accounts with no usage period starting and no payment made on or after ``since``,
+    with their balance and the dates of their last usage and last payment (null when
+    there is none at all). Usage and payments are reduced to one row per line first."""
+    day = date_literal(since)
+    last_use = (tables["plan_usage"].groupBy(mobile("mobile_no").alias("_m"))
+                .agg(F.max("start_date").alias("last_usage_date")))
+    last_pay = (tables["payment"].filter(F.col("date_of_payment").isNotNull())
+                .groupBy(mobile("mobile_no").alias("_m"))
+                .agg(F.max("date_of_payment").alias("last_payment_date")))
+    acc = tables["customer_account"].select(mobile("mobile_no").alias("_m"), "balance")
+    quiet = ((F.col("last_usage_date").isNull() | (F.col("last_usage_date") < day))
+             & (F.col("last_payment_date").isNull() | (F.col("last_payment_date") < day)))
+    return (accounts(tables, requests).join(acc, "_m")
+            .join(last_use, "_m", "left").join(last_pay, "_m", "left")
+            .filter(quiet)
+            .select("mobile_no", "balance", "last_usage_date", "last_payment_date"))
+
+
+DORMANT_LINES_SQL = f"""
+WITH u AS (SELECT rtrim(mobile_no) AS m, max(start_date) AS last_usage_date
+           FROM plan_usage GROUP BY 1),
+p AS (SELECT rtrim(mobile_no) AS m, max(date_of_payment) AS last_payment_date
+      FROM payment WHERE date_of_payment IS NOT NULL GROUP BY 1)
+SELECT a.mobile_no, a.balance, u.last_usage_date, p.last_payment_date
+FROM customer_account a
+LEFT JOIN u ON u.m = rtrim(a.mobile_no)
+LEFT JOIN p ON p.m = rtrim(a.mobile_no)
+WHERE (u.last_usage_date IS NULL OR u.last_usage_date < DATE '{params.FROM_DATE}')
+  AND (p.last_payment_date IS NULL OR p.last_payment_date < DATE '{params.FROM_DATE}')
+"""
+
+
+def wallet_transfer_summary(tables: Tables, requests: DataFrame | None = None, *,
+                            from_date: dt.date = params.FROM_DATE,
+                            to_date: dt.date = params.TO_DATE) -> DataFrame:
+    """Per wallet, transfers between the two dates (inclusive): how many it sent and
+    received and for how much, with transfers to itself counted apart. Each transfer is
+    split into a sending and a receiving row and summed per wallet, so a wallet at the
+    centre of many transfers is combined map-side."""
+    t = tables["transfer_money"].filter(
+        F.col("transfer_date").between(date_literal(from_date), date_literal(to_date)))
+    own = F.col("wallet_id1") == F.col("wallet_id2")
+    legs = t.select(F.explode(F.array(
+        F.struct(F.col("wallet_id1").alias("wallet_id"), F.lit("sent").alias("kind"),
+                 "amount", own.alias("own")),
+        F.struct(F.col("wallet_id2").alias("wallet_id"), F.lit("received").alias("kind"),
+                 "amount", own.alias("own")))).alias("leg")).select("leg.*")
+    legs = legs.filter(~F.col("own") | (F.col("kind") == "sent"))
+
+    def part(kind: str, own_flag: bool):
+        cond = (F.col("kind") == kind) & (F.col("own") == own_flag)
+        return (F.count_if(cond).alias(f"{kind if not own_flag else 'self'}_count"),
+                F.sum(F.when(cond, F.col("amount"))).alias(
+                    f"{kind if not own_flag else 'self'}_amount"))
+
+    sums = legs.groupBy("wallet_id").agg(*part("sent", False), *part("received", False),
+                                         *part("sent", True))
+    wallets = tables["wallet"].select("wallet_id")
+    if requests is not None:
+        wallets = wallets.join(requests.select("wallet_id").dropDuplicates(), "wallet_id",
+                               "left_semi")
+    zero = F.lit(0).cast("bigint")
+    return (wallets.join(sums, "wallet_id", "left")
+            .select("wallet_id",
+                    F.coalesce("sent_count", zero).alias("sent_count"), "sent_amount",
+                    F.coalesce("received_count", zero).alias("received_count"),
+                    "received_amount",
+                    F.coalesce("self_count", zero).alias("self_count"), "self_amount"))
+
+
+WALLET_TRANSFER_SUMMARY_SQL = f"""
+WITH t AS (SELECT * FROM transfer_money
+           WHERE transfer_date BETWEEN DATE '{params.FROM_DATE}' AND DATE '{params.TO_DATE}')
+SELECT w.wallet_id,
+  (SELECT CAST(count(*) AS BIGINT) FROM t WHERE t.wallet_id1 = w.wallet_id
+     AND t.wallet_id2 <> w.wallet_id) AS sent_count,
+  (SELECT CAST(sum(amount) AS DECIMAL(20,2)) FROM t WHERE t.wallet_id1 = w.wallet_id
+     AND t.wallet_id2 <> w.wallet_id) AS sent_amount,
+  (SELECT CAST(count(*) AS BIGINT) FROM t WHERE t.wallet_id2 = w.wallet_id
+     AND t.wallet_id1 <> w.wallet_id) AS received_count,
+  (SELECT CAST(sum(amount) AS DECIMAL(20,2)) FROM t WHERE t.wallet_id2 = w.wallet_id
+     AND t.wallet_id1 <> w.wallet_id) AS received_amount,
+  (SELECT CAST(count(*) AS BIGINT) FROM t WHERE t.wallet_id1 = w.wallet_id
+     AND t.wallet_id2 = w.wallet_id) AS self_count,
+  (SELECT CAST(sum(amount) AS DECIMAL(20,2)) FROM t WHERE t.wallet_id1 = w.wallet_id
+     AND t.wallet_id2 = w.wallet_id) AS self_amount
+FROM wallet w
+"""

@@ -143,3 +143,15 @@ def run_approx_usage_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_data_lines(spark: SparkSession, root: str) -> DataFrame:
     return sketches.top_data_lines(load_tables(spark, root))
+
+
+def run_plan_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.plan_revenue_by_month(load_tables(spark, root))
+
+
+def run_dormant_lines(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dormant_lines(load_tables(spark, root))
+
+
+def run_wallet_transfer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.wallet_transfer_summary(load_tables(spark, root))
