@@ -2,15 +2,18 @@
 
 A global ``row_number()`` would sort the whole batch in one task, and
 ``monotonically_increasing_id`` depends on partitioning. Instead the batch is cut into
-ranges of ``request_seq``; each range is numbered on its own (in parallel), and the
-ranges are shifted by the running total of the range sizes before them. The range
-table has one row per range, so its running total is cheap whatever the batch size.
+ranges of ``request_seq`` holding about ROWS_PER_RANGE requests each: the cut points
+are approximate quantiles of ``request_seq`` (one pass, a bounded summary), so the
+ranges stay even however the sequence numbers cluster. Each range is numbered on its
+own, in parallel, and shifted by the running total of the range sizes before it. The
+range table has one row per range, so its running total is cheap at any batch size.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +21,27 @@ from pyspark.sql import functions as F
 ROWS_PER_RANGE = 1_000_000
 
 
-def _range_width(batch: DataFrame, seq: str) -> tuple[int, int]:
-    """(lowest request_seq, width of a range) for the batch; one small aggregate."""
-    row = batch.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"),
-                    F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0:
-        return 0, 1
-    ranges = max(1, math.ceil(row["n"] / ROWS_PER_RANGE))
-    return int(row["lo"]), max(1, math.ceil((int(row["hi"]) - int(row["lo"]) + 1) / ranges))
+def _cut_points(batch: DataFrame, seq: str) -> list[float]:
+    """Approximate quantiles of ``seq`` splitting the batch into ranges of about
+    ROWS_PER_RANGE rows (rank error at most a quarter of a range)."""
+    n = batch.count()
+    ranges = max(1, math.ceil(n / ROWS_PER_RANGE))
+    if ranges == 1:
+        return []
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = batch.stat.approxQuantile(seq, probs, 1 / (4 * ranges))
+    return sorted(set(cuts))
+
+
+def _with_range(batch: DataFrame, seq: str) -> DataFrame:
+    """``batch`` with ``_range``, a range index that never decreases as ``seq`` grows."""
+    cuts = _cut_points(batch, seq)
+    if not cuts:
+        return batch.withColumn("_range", F.lit(0.0))
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_seq_value",
+                            outputCol="_range")
+    return bucketizer.transform(batch.withColumn("_seq_value", F.col(seq).cast("double"))) \
+        .drop("_seq_value")
 
 
 def rank_in_batch(batch: DataFrame, seq: str = "request_seq", out: str = "_k") -> DataFrame:
@@ -33,8 +49,7 @@ def rank_in_batch(batch: DataFrame, seq: str = "request_seq", out: str = "_k") -
 
     ``seq`` must be unique and non-null. The result does not depend on how the batch is
     split or ordered on input."""
-    lo, width = _range_width(batch, seq)
-    ranged = batch.withColumn("_range", F.floor((F.col(seq) - F.lit(lo)) / F.lit(width)))
+    ranged = _with_range(batch, seq)
     # One row per range: about count / ROWS_PER_RANGE rows, so it is safe to broadcast.
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -23,6 +23,18 @@ def test_numbering_ignores_partitioning(spark, monkeypatch, parts):
     assert got == {s: 41 + k for k, s in enumerate(sorted(seqs), start=1)}
 
 
+def test_numbering_splits_a_dense_cluster_evenly(spark, monkeypatch):
+    monkeypatch.setattr(ids, "ROWS_PER_RANGE", 50)
+    # A third of the batch packed into a narrow run of sequence numbers.
+    seqs = [i * 10**9 for i in range(200)] + list(range(5, 105))
+    batch = spark.createDataFrame([(s,) for s in seqs], "request_seq bigint").repartition(4)
+    sizes = [r["count"] for r in ids._with_range(batch, "request_seq").groupBy("_range")
+             .count().collect()]
+    assert max(sizes) <= 2 * 50
+    got = {r["request_seq"]: r["_k"] for r in ids.rank_in_batch(batch).collect()}
+    assert got == {s: k for k, s in enumerate(sorted(seqs), start=1)}
+
+
 def test_numbering_empty_table_and_batch(spark):
     empty = spark.createDataFrame([], "payment_id bigint")
     batch = spark.createDataFrame([(3,), (1,)], "request_seq bigint")
