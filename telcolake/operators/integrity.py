@@ -79,22 +79,24 @@ def _null_key(table: str) -> Column:
 
 
 def conform_split(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, rejected rows with a ``reason``) of one raw table.
+    """(kept rows, rejected rows with ``reason`` and ``copies``) of one raw table.
 
     A null key component rejects the row (``null_key``). Rows sharing a key but differing
-    anywhere are all rejected (``conflicting_key``). Exact copies are kept once; the extra
-    copies are rejected (``duplicate_copy``)."""
+    anywhere are all rejected (``conflicting_key``). Exact copies are kept once and the
+    extra copies are rejected as one row (``duplicate_copy``) whose ``copies`` says how
+    many input rows it stands for, so a key repeated a billion times never becomes a
+    billion-row group. Every other rejected row has ``copies`` = 1."""
     rows = conform(table, raw)
     pk = list(PRIMARY_KEYS[table])
     groups = _repeat_groups(table, rows)
     kept = groups.filter("_same").select("_row.*")
+    one = F.lit(1).cast("bigint").alias("copies")
     extra_copies = (groups.filter(F.col("_same") & (F.col("_n") > 1))
-                    .select("_row.*", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int")))
-                            .alias("_copy"))
-                    .drop("_copy").withColumn("reason", F.lit("duplicate_copy")))
+                    .select("_row.*", F.lit("duplicate_copy").alias("reason"),
+                            (F.col("_n") - 1).cast("bigint").alias("copies")))
     conflicting = (rows.join(groups.filter(~F.col("_same")).select(*pk), pk, "left_semi")
-                   .withColumn("reason", F.lit("conflicting_key")))
-    null_keys = rows.filter(_null_key(table)).withColumn("reason", F.lit("null_key"))
+                   .select("*", F.lit("conflicting_key").alias("reason"), one))
+    null_keys = rows.filter(_null_key(table)).select("*", F.lit("null_key").alias("reason"), one)
     return kept, null_keys.unionByName(conflicting).unionByName(extra_copies)
 
 

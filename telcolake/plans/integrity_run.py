@@ -6,6 +6,7 @@ persist their tables into folders that must not exist yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telcolake.operators import integrity
 from telcolake.schema import CORE_TABLES
@@ -39,8 +40,9 @@ def run_dedupe_usage_feed(spark: SparkSession, root: str) -> DataFrame:
 def write_conformed(spark: SparkSession, raw_root: str, out_root: str,
                     quarantine_root: str) -> DataFrame:
     """Conform every raw table: typed tables into ``out_root``, rejected rows with their
-    reason into ``quarantine_root``. Returns the per-table counts, computed from what
-    was written, so they always agree with the files."""
+    reason and the number of input rows each stands for into ``quarantine_root``.
+    Returns the per-table counts, computed from what was written, so they always agree
+    with the files."""
     raw = load_tables(spark, raw_root)
     for name in CORE_TABLES:
         kept, rejected = integrity.conform_split(name, raw[name])
@@ -49,7 +51,8 @@ def write_conformed(spark: SparkSession, raw_root: str, out_root: str,
     counts = []
     for name in CORE_TABLES:
         written = spark.read.parquet(table_path(out_root, name)).count()
-        rejected = spark.read.parquet(table_path(quarantine_root, name)).count()
+        rejected = int(spark.read.parquet(table_path(quarantine_root, name))
+                       .agg(F.sum("copies")).first()[0] or 0)
         counts.append((name, written + rejected, written, rejected))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")

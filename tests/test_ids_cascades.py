@@ -57,8 +57,9 @@ def test_conform_split(spark):
     kept, rejected = integrity.conform_split("payment", raw)
     assert rows_of(kept) == rows_of(frame(spark, "payment", [
         (1, D("1.0"), D1, "cash", "successful", "0100"), (3, None, None, None, None, None)]))
-    reasons = sorted(r["reason"] for r in rejected.collect())
-    assert reasons == ["conflicting_key", "conflicting_key", "duplicate_copy", "null_key"]
+    reasons = sorted((r["reason"], r["copies"]) for r in rejected.collect())
+    assert reasons == [("conflicting_key", 1), ("conflicting_key", 1), ("duplicate_copy", 1),
+                       ("null_key", 1)]
     counts = integrity.conform_counts({"payment": raw}, ("payment",)).first()
     assert (counts["rows_read"], counts["rows_written"], counts["rows_rejected"]) == (6, 2, 4)
 
@@ -82,6 +83,14 @@ def _graph(spark, transfer_rows):
     )
 
 
+def test_conform_collapses_many_copies(spark):
+    raw = frame(spark, "service_plan", [(7, 1, 1, 1, "p", 1, "d")] * 50 + [(8, 1, 1, 1, "q", 2, None)])
+    kept, rejected = integrity.conform_split("service_plan", raw)
+    assert kept.count() == 2
+    assert [(r["plan_id"], r["reason"], r["copies"]) for r in rejected.collect()] == [
+        (7, "duplicate_copy", 49)]
+
+
 def test_cascade_delete(spark):
     t = _graph(spark, [(200, 200, 1, D("1"), D1)])
     ids_ = spark.createDataFrame([(1,), (99,)], "national_id bigint")
