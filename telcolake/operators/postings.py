@@ -88,10 +88,6 @@ def _apply_delta(table: DataFrame, key: Column, deltas: DataFrame, column: str,
     return joined.withColumn(column, new).drop("_key", "_delta", "_hit").select(*table.columns)
 
 
-def _outcome_rows(checked: DataFrame, *extra: str) -> DataFrame:
-    return checked.select("request_seq", "outcome", *extra)
-
-
 # ---------------------------------------------------------------- top-ups
 
 def topup_payment_rows(accepted: DataFrame, as_of: dt.datetime) -> DataFrame:
