@@ -26,6 +26,16 @@ from telcolake.sources.tables import Tables, load_tables, table_path, write_tabl
 # Batch kinds of a posting day, in the order they are applied.
 DAY_ORDER = ("topups", "plan_payments", "cashback", "redemptions")
 
+# Tables each kind of batch reads; after a batch, only changed tables that a later
+# batch reads need to be settled.
+READS = {
+    "topups": {"customer_account", "payment"},
+    "plan_payments": {"customer_account", "service_plan", "payment", "subscription",
+                      "plan_usage", "process_payment"},
+    "cashback": {"customer_account", "payment", "wallet", "benefits", "cashback"},
+    "redemptions": {"customer_account", "voucher"},
+}
+
 
 @dataclass(frozen=True)
 class DayResult:
@@ -63,16 +73,18 @@ def apply_day(tables: Tables, batches: Mapping[str, DataFrame], *,
     """Apply the day's batches (top-ups, plan payments, cashback, redemptions; any may be
     missing) in that order, each to the snapshot the previous one produced.
 
-    ``settle(kind, snapshot, changed)`` may persist the snapshot after each batch and
-    return it re-read (see ``checkpointed``), so later batches start from stored tables
-    instead of recomputing the earlier ones."""
+    ``settle(kind, snapshot, names)`` may persist the named tables after each batch and
+    return the snapshot with them re-read (see ``checkpointed``), so later batches start
+    from stored tables instead of recomputing the earlier ones. It is given the tables
+    the batch changed that a later batch reads."""
     current: Tables = tables
     outcomes = []
-    for kind in DAY_ORDER:
-        if kind not in batches:
-            continue
+    kinds = [k for k in DAY_ORDER if k in batches]
+    for i, kind in enumerate(kinds):
         snapshot, changed, out = _apply(kind, current, batches[kind], as_of)
-        current = settle(kind, snapshot, changed) if settle else snapshot
+        later = set().union(*[READS[k] for k in kinds[i + 1:]])
+        current = settle(kind, snapshot, changed & later) if settle and changed & later \
+            else snapshot
         outcomes.append(out)
     result = outcomes[0]
     for o in outcomes[1:]:
@@ -80,10 +92,10 @@ def apply_day(tables: Tables, batches: Mapping[str, DataFrame], *,
     return DayResult(dict(current), result)
 
 
-def checkpointed(kind: str, snapshot: dict[str, DataFrame], changed: set[str]) -> Tables:
-    """Settle a snapshot by checkpointing the tables the batch changed into the
-    session's checkpoint folder (which must be set, on shared storage)."""
-    return {name: df.checkpoint() if name in changed else df for name, df in snapshot.items()}
+def checkpointed(kind: str, snapshot: dict[str, DataFrame], names: set[str]) -> Tables:
+    """Settle a snapshot by checkpointing the named tables into the session's
+    checkpoint folder (which must be set, on shared storage)."""
+    return {name: df.checkpoint() if name in names else df for name, df in snapshot.items()}
 
 
 # ---------------------------------------------------------------- publishing
@@ -140,11 +152,11 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
             continue
 
     def build(attempt_root: str) -> Mapping[str, DataFrame]:
-        def settle(kind: str, snapshot: dict[str, DataFrame], changed: set[str]) -> Tables:
+        def settle(kind: str, snapshot: dict[str, DataFrame], names: set[str]) -> Tables:
             stage = f"{attempt_root}/after_{kind}"
-            write_tables({name: snapshot[name] for name in changed}, stage)
-            stored = load_tables(spark, stage, changed)
-            return {name: stored[name] if name in changed else df
+            write_tables({name: snapshot[name] for name in names}, stage)
+            stored = load_tables(spark, stage, names)
+            return {name: stored[name] if name in names else df
                     for name, df in snapshot.items()}
 
         day = apply_day(tables, batches, as_of=as_of, settle=settle)

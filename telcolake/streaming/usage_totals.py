@@ -48,10 +48,21 @@ def running_totals(usage: DataFrame) -> DataFrame:
                  F.sum("sms_sent").alias("total_sms")))
 
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+
+
 def start_usage_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        *, glob: str | None = None, files_per_batch: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Start the stream; updated totals are appended to ``out_dir`` with ``batch_id``."""
+                       available_now: bool = True, rocksdb: bool = True) -> StreamingQuery:
+    """Start the stream; updated totals are appended to ``out_dir`` with ``batch_id``.
+
+    The seen usage ids are kept for the life of the stream, so by default the state
+    lives in RocksDB (on executor disk, checkpointed) rather than in executor memory.
+    The state store is fixed when a checkpoint is first used; keep the same choice
+    across restarts."""
+    if rocksdb:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     totals = running_totals(usage_stream(spark, source_dir, glob=glob,
                                          files_per_batch=files_per_batch))
 
