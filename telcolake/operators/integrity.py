@@ -314,3 +314,30 @@ SELECT DISTINCT * FROM plan_usage
 WHERE usage_id IN (SELECT usage_id FROM (SELECT DISTINCT * FROM plan_usage) d
                    GROUP BY usage_id HAVING count(*) = 1)
 """
+
+
+def _conform_sql(table: str) -> str:
+    cols = []
+    for field in SCHEMAS[table].fields:
+        c = field.name
+        if (table, c) in MOBILE_COLUMNS:
+            cols.append(f"rtrim({c}) AS {c}")
+        elif (table, c) in DOMAINS:
+            cases = " ".join(f"WHEN lower(trim({c})) = '{v.lower()}' THEN '{v}'"
+                             for v in DOMAINS[(table, c)])
+            cols.append(f"CASE {cases} ELSE trim({c}) END AS {c}")
+        else:
+            cols.append(c)
+    pk = ", ".join(PRIMARY_KEYS[table])
+    whole = ", ".join(f.name for f in SCHEMAS[table].fields)
+    nulls = " OR ".join(f"{c} IS NULL" for c in PRIMARY_KEYS[table])
+    return f"""SELECT '{table}' AS table_name, CAST(sum(n) AS BIGINT) AS rows_read,
+       CAST(count(*) FILTER (WHERE variants = 1 AND NOT null_key) AS BIGINT) AS rows_written,
+       CAST(sum(n) - count(*) FILTER (WHERE variants = 1 AND NOT null_key) AS BIGINT)
+         AS rows_rejected
+FROM (SELECT count(*) AS n, count(DISTINCT row({whole})) AS variants,
+             bool_or({nulls}) AS null_key
+      FROM (SELECT {', '.join(cols)} FROM {table}) c GROUP BY {pk}) g"""
+
+
+CONFORM_TABLES_SQL = "\nUNION ALL\n".join(_conform_sql(t) for t in CORE_TABLES)

@@ -40,3 +40,10 @@ def test_streaming_sql_matches_batch_dedupe(spark):
     t = load_tables(spark, root)
     batch = usage_totals.running_totals(t["plan_usage"])
     assert_matches_sql(batch, root, usage_totals.STREAM_USAGE_TOTALS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_conform_counts_match_sql(spark, scale):
+    root = data_dir(scale)
+    assert_matches_sql(integrity.conform_counts(load_tables(spark, root)), root,
+                       integrity.CONFORM_TABLES_SQL)
