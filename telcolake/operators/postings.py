@@ -302,8 +302,8 @@ def remove_plan_benefits(tables: Tables, requests: DataFrame) -> Posting:
     """Delete each requested account's benefits that the requested plan provides, with
     their points, offers, cashback and plan links. Balances are not reversed.
 
-    Requests: request_seq, mobile_no, plan_id. Outcomes: one row per deleted row,
-    table_name and row_key (its primary key as text)."""
+    Requests: mobile_no, plan_id (other columns are ignored; repeats change nothing).
+    Outcomes: one row per deleted row, table_name and row_key (its primary key as text)."""
     reqs = (requests.select(mobile("mobile_no").alias("_m"), "plan_id")
             .filter(F.col("_m").isNotNull() & F.col("plan_id").isNotNull()).dropDuplicates())
     provided = tables["plan_provides_benefits"].select("benefit_id", "plan_id")
