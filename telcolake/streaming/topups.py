@@ -61,22 +61,26 @@ def _accepted_before(spark: SparkSession, out_dir: str, batch_id: int) -> int:
 def post_topup_batch(spark: SparkSession, tables: Tables, requests: DataFrame, batch_id: int,
                      out_dir: str, as_of: dt.datetime, id_base: int | None = None) -> None:
     """Post one micro-batch and append its outcomes, accepted requests and progress.
-    ``id_base`` is the highest payment id of the snapshot (looked up when not given)."""
+    ``id_base`` is the highest payment id of the snapshot (looked up when not given).
+
+    The batch's requests and outcomes are cached for the three appends, so the posting
+    is computed once; they are released before the next micro-batch."""
+    reqs = requests.select("request_seq", "mobile_no", "amount", "payment_method").persist()
     posting = postings.post_balance_payments(
-        tables, requests, as_of=as_of, id_base=id_base,
+        tables, reqs, as_of=as_of, id_base=id_base,
         issued_before=_accepted_before(spark, out_dir, batch_id))
     tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-    outcomes = posting.outcomes.select("*", tag)
-    outcomes.write.mode("append").parquet(_log(out_dir, "outcomes"))
-    written = spark.read.parquet(_log(out_dir, "outcomes")).filter(F.col("batch_id") == batch_id)
-    accepted = written.filter(F.col("outcome") == postings.ACCEPTED).select("request_seq")
-    reqs = requests.select("request_seq", "mobile_no", "amount", "payment_method")
-    (accepted.distinct().join(reqs, "request_seq").join(
-        written.select("request_seq", "payment_id").distinct(), "request_seq")
-     .select("*", tag).write.mode("append").parquet(_log(out_dir, "payments")))
-    (written.filter(F.col("outcome") == postings.ACCEPTED).select("request_seq").distinct()
-     .agg(F.count(F.lit(1)).alias("accepted")).select(tag, "accepted")
-     .write.mode("append").parquet(_log(out_dir, "progress")))
+    outcomes = posting.outcomes.select("*", tag).persist()
+    try:
+        outcomes.write.mode("append").parquet(_log(out_dir, "outcomes"))
+        accepted = outcomes.filter(F.col("outcome") == postings.ACCEPTED)
+        (accepted.select("request_seq", "payment_id", "batch_id").join(reqs, "request_seq")
+         .write.mode("append").parquet(_log(out_dir, "payments")))
+        (accepted.agg(F.count(F.lit(1)).alias("accepted")).select(tag, "accepted")
+         .write.mode("append").parquet(_log(out_dir, "progress")))
+    finally:
+        outcomes.unpersist()
+        reqs.unpersist()
 
 
 def start_topup_stream(spark: SparkSession, tables: Tables, source_dir: str, out_dir: str,
