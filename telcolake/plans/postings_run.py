@@ -26,6 +26,9 @@ from telcolake.sources.tables import Tables, load_tables, table_path, write_tabl
 # Batch kinds of a posting day, in the order they are applied.
 DAY_ORDER = ("topups", "plan_payments", "cashback", "redemptions")
 
+# Outcomes that are not rejections.
+ACCEPTED_OUTCOMES = ("accepted", "redeemed", "not_redeemed")
+
 # Tables each kind of batch reads; after a batch, only changed tables that a later
 # batch reads need to be settled.
 READS = {
@@ -141,8 +144,10 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
                        out_root: str, *, as_of: dt.datetime = params.AS_OF) -> bool:
     """Apply the day's request batches found in ``requests_root`` (``<kind>.parquet``
     for each kind present) to the snapshot in ``snapshot_root`` and publish the next
-    snapshot, with ``outcomes.parquet``, under ``out_root``. Each intermediate snapshot
-    is written inside the attempt folder and re-read, which cuts the lineage."""
+    snapshot, with ``outcomes.parquet`` and ``rejects.parquet`` (batch, request_seq,
+    reason), under ``out_root``. A single kind of posting is a requests folder holding
+    only that kind. Each intermediate table a later batch reads is written inside the
+    attempt folder and re-read, which cuts the lineage."""
     tables = load_tables(spark, snapshot_root)
     batches = {}
     for kind in DAY_ORDER:
@@ -160,6 +165,8 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
                     for name, df in snapshot.items()}
 
         day = apply_day(tables, batches, as_of=as_of, settle=settle)
-        return {**day.tables, "outcomes": day.outcomes}
+        rejects = (day.outcomes.filter(~F.col("outcome").isin(*ACCEPTED_OUTCOMES))
+                   .select("batch", "request_seq", F.col("outcome").alias("reason")))
+        return {**day.tables, "outcomes": day.outcomes, "rejects": rejects}
 
     return publish(spark, out_root, build)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, data_dir, rows_of
 from telcolake.operators import integrity, postings
-from telcolake.plans import integrity_run, postings_run
+from telcolake.plans import cascades_run, integrity_run, postings_run
 from telcolake.sources.tables import load_tables, table_path
 from telcolake.streaming import topups, usage_totals
 
@@ -80,6 +80,34 @@ def test_daily_run_publishes_once(spark, tmp_path):
         .filter("batch = 'topups' AND outcome = 'accepted'").count())
     assert published["payment"].count() == n_pay + accepted
     assert integrity.audit_primary_keys(published, ("payment",)).count() == 0
+    rejects = spark.read.parquet(table_path(
+        f"{out}/{postings_run.published_attempt(spark, out)}", "rejects"))
+    assert rejects.count() == n_pay - accepted
+    assert set(r["reason"] for r in rejects.collect()) <= {"bad_payment_method",
+                                                           "unknown_account"}
+
+
+def test_cascade_jobs_publish_or_report_blockers(spark, tmp_path):
+    root = data_dir("sf0.001")
+    t = load_tables(spark, root)
+    pairs = str(tmp_path / "pairs")
+    (t["customer_profile"].select(F.col("national_id").alias("old_national_id"),
+                                  (F.col("national_id") + 10**15).alias("new_national_id"))
+     .write.parquet(pairs))
+    out = str(tmp_path / "renamed")
+    assert cascades_run.run_rename_national_ids(spark, root, pairs, out)
+    renamed = postings_run.read_published(spark, out)
+    assert renamed["wallet"].filter(F.col("national_id") < 10**15).count() == 0
+    clash = str(tmp_path / "clash")
+    first, second = [r["mobile_no"] for r in t["customer_account"].limit(2).collect()]
+    # Both numbers renamed onto the first one: a collision that must block the batch.
+    spark.createDataFrame([(first, first), (second, first)],
+                          "old_mobile_no string, new_mobile_no string").write.parquet(clash)
+    blocked_out = str(tmp_path / "blocked")
+    assert not cascades_run.run_rename_mobile_numbers(spark, root, clash, blocked_out)
+    assert postings_run.published_attempt(spark, blocked_out) is None
+    assert {r["table_name"] for r in cascades_run.read_changes(spark, blocked_out)
+            .collect()} == {"blocked"}
 
 
 def test_integrity_jobs_write(spark, tmp_path):
