@@ -680,17 +680,24 @@ def wallet_average_transfer(tables: Tables, requests: DataFrame | None = None, *
                             from_date: dt.date = params.FROM_DATE,
                             to_date: dt.date = params.TO_DATE) -> DataFrame:
     """Per wallet, the mean amount it sent between the two dates (inclusive), rounded
-    half away from zero to cents. Computed as an exact decimal sum over a count."""
+    half away from zero to cents; null when it sent nothing with an amount.
+
+    Computed exactly in whole cents: with the sum c and count n, the mean is
+    (2|c| + n) div 2n with the sign of c, so no decimal division rounds first."""
     sent = (tables["transfer_money"]
             .filter(F.col("transfer_date").between(date_literal(from_date),
                                                    date_literal(to_date)))
             .groupBy(F.col("wallet_id1").alias("wallet_id"))
-            .agg(F.sum("amount").alias("s"), F.count("amount").alias("n")))
+            .agg((F.sum("amount") * 100).cast("bigint").alias("_c"),
+                 F.count("amount").alias("_n")))
     wallets = tables["wallet"].select("wallet_id")
     if requests is not None:
         wallets = wallets.join(requests.select("wallet_id").dropDuplicates(), "wallet_id",
                                "left_semi")
-    avg = F.when(F.col("n") > 0, F.round(F.col("s") / F.col("n"), 2).cast("decimal(10,2)"))
+    sign = F.when(F.col("_c") < 0, F.lit(-1)).otherwise(F.lit(1))
+    mean_cents = sign * F.expr("(2 * abs(_c) + _n) div (2 * _n)")
+    avg = F.when(F.col("_n") > 0,
+                 (mean_cents.cast("decimal(20,0)") / 100).cast("decimal(10,2)"))
     return wallets.join(sent, "wallet_id", "left").select("wallet_id", avg.alias("average_transfer"))
 
 
