@@ -982,3 +982,33 @@ SELECT w.wallet_id,
      AND t.wallet_id2 = w.wallet_id) AS self_amount
 FROM wallet w
 """
+
+
+def voucher_redemption_by_shop(tables: Tables, *, from_month: dt.date = params.FROM_MONTH,
+                               to_month: dt.date = params.TO_MONTH) -> DataFrame:
+    """Per shop and calendar month of redemption: vouchers redeemed, their total value
+    and points (nulls skipped), and how many were redeemed after their expiry date.
+    Vouchers with no shop form the null shop. Summed per (shop, month) in one pass."""
+    first = date_literal(from_month.replace(day=1))
+    last = date_literal(to_month.replace(day=1))
+    redeemed = tables["voucher"].filter(
+        (F.col("redeem_date") >= first) & (F.col("redeem_date") < F.add_months(last, 1)))
+    late = F.col("expiry_date").isNotNull() & (F.col("redeem_date") > F.col("expiry_date"))
+    return (redeemed.groupBy("shop_id", F.trunc("redeem_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("vouchers"), F.sum("value").alias("total_value"),
+                 F.sum("points").alias("total_points"), F.count_if(late).alias("after_expiry"))
+            .select("shop_id", "month", "vouchers", "total_value", "total_points",
+                    "after_expiry"))
+
+
+VOUCHER_REDEMPTION_BY_SHOP_SQL = f"""
+SELECT shop_id, CAST(date_trunc('month', redeem_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS vouchers, CAST(sum(value) AS BIGINT) AS total_value,
+       CAST(sum(points) AS BIGINT) AS total_points,
+       CAST(count(*) FILTER (WHERE expiry_date IS NOT NULL AND redeem_date > expiry_date)
+            AS BIGINT) AS after_expiry
+FROM voucher
+WHERE redeem_date >= DATE '{params.FROM_MONTH.replace(day=1)}'
+  AND redeem_date < DATE '{params.TO_MONTH.replace(day=1)}' + INTERVAL 1 MONTH
+GROUP BY 1, 2
+"""

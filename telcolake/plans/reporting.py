@@ -155,3 +155,7 @@ def run_dormant_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def run_wallet_transfer_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.wallet_transfer_summary(load_tables(spark, root))
+
+
+def run_voucher_redemption_by_shop(spark: SparkSession, root: str) -> DataFrame:
+    return reports.voucher_redemption_by_shop(load_tables(spark, root))
