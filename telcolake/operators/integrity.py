@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from telcolake.functions.columns import canonical_enum, key_text, mobile
 from telcolake.schema import (
     CORE_TABLES,
+    DEFAULTS,
     DOMAINS,
     MOBILE_COLUMNS,
     NOT_NULL,
@@ -47,18 +48,34 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- conforming
 
-def conform(table: str, raw: DataFrame) -> DataFrame:
+def typed(table: str, raw: DataFrame) -> DataFrame:
     """Rows of ``table`` in their declared types, mobile numbers without trailing spaces
-    and enumerations in their domain spelling (other values trimmed, nulls kept)."""
-    cols = []
+    and enumerations in their domain spelling (other values trimmed, nulls kept), plus
+    ``_uncastable``: true when some non-null raw value has no value of the declared type
+    (text that is no number or date, or a number too large). A column missing from the
+    raw input takes its declared default, or null."""
+    cols, failures = [], []
     for field in SCHEMAS[table].fields:
-        c = F.col(field.name).cast(field.dataType)
-        if (table, field.name) in MOBILE_COLUMNS:
+        name, dtype = field.name, field.dataType
+        if name not in raw.columns:
+            c = F.lit(DEFAULTS.get((table, name))).cast(dtype)
+        elif raw.schema[name].dataType == dtype:
+            c = F.col(name)
+        else:
+            c = F.col(name).try_cast(dtype)
+            failures.append(F.col(name).isNotNull() & c.isNull())
+        if (table, name) in MOBILE_COLUMNS:
             c = F.rtrim(c)
-        elif (table, field.name) in DOMAINS:
-            c = canonical_enum(c, DOMAINS[(table, field.name)])
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
+        elif (table, name) in DOMAINS:
+            c = canonical_enum(c, DOMAINS[(table, name)])
+        cols.append(c.alias(name))
+    bad = reduce(lambda a, b: a | b, failures) if failures else F.lit(False)
+    return raw.select(*cols, bad.alias("_uncastable"))
+
+
+def conform(table: str, raw: DataFrame) -> DataFrame:
+    """``typed`` rows without the cast-failure flag."""
+    return typed(table, raw).drop("_uncastable")
 
 
 def _repeat_groups(table: str, rows: DataFrame) -> DataFrame:
@@ -81,12 +98,15 @@ def _null_key(table: str) -> Column:
 def conform_split(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept rows, rejected rows with ``reason`` and ``copies``) of one raw table.
 
-    A null key component rejects the row (``null_key``). Rows sharing a key but differing
-    anywhere are all rejected (``conflicting_key``). Exact copies are kept once and the
-    extra copies are rejected as one row (``duplicate_copy``) whose ``copies`` says how
-    many input rows it stands for, so a key repeated a billion times never becomes a
+    A value that cannot take its declared type rejects the row (``uncastable``), and so
+    does a null key component (``null_key``). Rows sharing a key but differing anywhere
+    are all rejected (``conflicting_key``). Exact copies are kept once and the extra
+    copies are rejected as one row (``duplicate_copy``) whose ``copies`` says how many
+    input rows it stands for, so a key repeated a billion times never becomes a
     billion-row group. Every other rejected row has ``copies`` = 1."""
-    rows = conform(table, raw)
+    all_rows = typed(table, raw)
+    uncastable = all_rows.filter("_uncastable").drop("_uncastable")
+    rows = all_rows.filter(~F.col("_uncastable")).drop("_uncastable")
     pk = list(PRIMARY_KEYS[table])
     groups = _repeat_groups(table, rows)
     kept = groups.filter("_same").select("_row.*")
@@ -97,21 +117,25 @@ def conform_split(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     conflicting = (rows.join(groups.filter(~F.col("_same")).select(*pk), pk, "left_semi")
                    .select("*", F.lit("conflicting_key").alias("reason"), one))
     null_keys = rows.filter(_null_key(table)).select("*", F.lit("null_key").alias("reason"), one)
-    return kept, null_keys.unionByName(conflicting).unionByName(extra_copies)
+    failed = uncastable.select("*", F.lit("uncastable").alias("reason"), one)
+    return kept, (failed.unionByName(null_keys).unionByName(conflicting)
+                  .unionByName(extra_copies))
 
 
 def conform_counts(tables: Tables, names: tuple[str, ...] = CORE_TABLES) -> DataFrame:
     """Per table: rows_read, rows_written and rows_rejected of conforming it. One grouped
-    pass per table (null keys form groups that are all rejected); nothing is written."""
+    pass per table: rows that cannot be cast and rows with a null key form groups that
+    are rejected whole; nothing is written."""
     frames = []
     for table in names:
-        rows = conform(table, tables[table])
+        rows = typed(table, tables[table])
         pk = list(PRIMARY_KEYS[table])
-        whole = F.struct(*[F.col(c) for c in rows.columns])
-        per_key = (rows.groupBy(*pk)
+        whole = F.struct(*[F.col(f.name) for f in SCHEMAS[table].fields])
+        per_key = (rows.groupBy(*pk, "_uncastable")
                    .agg(F.count(F.lit(1)).alias("_n"),
                         F.min(whole).eqNullSafe(F.max(whole)).alias("_same"))
-                   .withColumn("_keep", F.col("_same") & ~_null_key(table)))
+                   .withColumn("_keep", F.col("_same") & ~_null_key(table)
+                               & ~F.col("_uncastable")))
         frames.append(per_key.agg(
             F.lit(table).alias("table_name"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_read"),

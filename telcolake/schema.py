@@ -183,6 +183,17 @@ NOT_NULL: tuple[tuple[str, str], ...] = (
     ("plan_usage", "end_date"),
 )
 
+# Values a column takes when the raw input has no such column at all. An explicit null
+# in the input stays null.
+DEFAULTS: dict[tuple[str, str], object] = {
+    ("customer_account", "balance"): 0,
+    ("customer_account", "point"): 0,
+    ("plan_usage", "data_consumption"): 0,
+    ("plan_usage", "minutes_used"): 0,
+    ("plan_usage", "sms_sent"): 0,
+    ("wallet", "current_balance"): 0,
+}
+
 MOBILE_LENGTH = 11
 TEXT_LENGTH = 50
 

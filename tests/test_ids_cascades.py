@@ -83,6 +83,24 @@ def _graph(spark, transfer_rows):
     )
 
 
+def test_conform_casts_text_and_fills_absent_columns(spark):
+    # Made-up raw usage rows arriving as text, one with a number that is no number.
+    raw = spark.createDataFrame(
+        [("1", "2024-01-01", "2024-01-31", "10", " 0100 "), ("2", "2024-01-01", None, "x", "0101"),
+         ("3", "2024-13-01", "2024-01-31", "5", "0102"), ("4", "2024-02-01", "2024-02-28", None, None)],
+        "usage_id string, start_date string, end_date string, data_consumption string, "
+        "mobile_no string")
+    kept, rejected = integrity.conform_split("plan_usage", raw)
+    got = {r["usage_id"]: r for r in kept.collect()}
+    assert sorted(got) == [1, 4]
+    assert got[1]["minutes_used"] == 0 and got[1]["plan_id"] is None  # absent columns
+    assert got[1]["mobile_no"] == " 0100" and got[4]["data_consumption"] is None
+    assert sorted((r["usage_id"], r["reason"]) for r in rejected.collect()) == [
+        (2, "uncastable"), (3, "uncastable")]
+    counts = integrity.conform_counts({"plan_usage": raw}, ("plan_usage",)).first()
+    assert (counts["rows_read"], counts["rows_written"], counts["rows_rejected"]) == (4, 2, 2)
+
+
 def test_conform_collapses_many_copies(spark):
     raw = frame(spark, "service_plan", [(7, 1, 1, 1, "p", 1, "d")] * 50 + [(8, 1, 1, 1, "q", 2, None)])
     kept, rejected = integrity.conform_split("service_plan", raw)
