@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telcolake import params
@@ -261,7 +261,12 @@ WHERE CAST(s.subscription_date AS TIMESTAMP) >= TIMESTAMP '{AS_OF_SQL}' - INTERV
 def account_usage_by_plan(tables: Tables, requests: DataFrame | None = None, *,
                           from_date: dt.date = params.FROM_DATE) -> DataFrame:
     """Per account and plan, total data, minutes and SMS of usage starting on or after
-    ``from_date``. Usage is summed per (line, plan) before it meets the accounts."""
+    ``from_date``. Usage is summed per (line, plan) before it meets the accounts.
+
+    When ``requests`` carries its own ``from_date`` column, each request (mobile_no,
+    from_date) is answered for its own date; see ``_usage_by_plan_per_request``."""
+    if requests is not None and "from_date" in requests.columns:
+        return _usage_by_plan_per_request(tables, requests)
     usage = (tables["plan_usage"]
              .filter(F.col("start_date") >= date_literal(from_date))
              .groupBy(mobile("mobile_no").alias("_m"), "plan_id")
@@ -272,6 +277,25 @@ def account_usage_by_plan(tables: Tables, requests: DataFrame | None = None, *,
             .select("mobile_no", "plan_id", "total_data", "total_minutes", "total_sms"))
 
 
+def _usage_by_plan_per_request(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Per request (mobile_no, from_date) and plan: usage totals of the account from its
+    own date. Usage is first summed per line, plan and start day, so a line with a
+    tenth of the feed meets each of its requests as at most one row per day and plan."""
+    daily = (tables["plan_usage"]
+             .groupBy(mobile("mobile_no").alias("_m"), "plan_id", "start_date")
+             .agg(F.sum("data_consumption").alias("_d"), F.sum("minutes_used").alias("_mi"),
+                  F.sum("sms_sent").alias("_s")))
+    known = tables["customer_account"].select(mobile("mobile_no").alias("_m"))
+    reqs = (requests.select("mobile_no", "from_date").dropDuplicates()
+            .withColumn("_m", mobile("mobile_no"))
+            .join(known, "_m", "left_semi"))
+    cond = (reqs["_m"] == daily["_m"]) & (daily["start_date"] >= reqs["from_date"])
+    return (reqs.join(daily, cond)
+            .groupBy(reqs["mobile_no"], reqs["from_date"], daily["plan_id"])
+            .agg(F.sum("_d").alias("total_data"), F.sum("_mi").alias("total_minutes"),
+                 F.sum("_s").alias("total_sms")))
+
+
 ACCOUNT_USAGE_BY_PLAN_SQL = f"""
 SELECT a.mobile_no, u.plan_id,
        CAST(sum(u.data_consumption) AS BIGINT) AS total_data,
@@ -296,12 +320,16 @@ def _usage_totals(df: DataFrame, *keys: str) -> DataFrame:
         F.sum("sms_sent").alias("total_sms"))
 
 
-def plan_consumption(tables: Tables, *, from_date: dt.date = params.FROM_DATE,
+def plan_consumption(tables: Tables, requests: DataFrame | None = None, *,
+                     from_date: dt.date = params.FROM_DATE,
                      to_date: dt.date = params.TO_DATE) -> DataFrame:
     """Per plan name, usage over periods wholly inside [from_date, to_date], all lines.
 
     Usage is first reduced to one row per plan id (partial aggregation in every map
-    task), so the only join is against the catalogue."""
+    task), so the only join is against the catalogue. With ``requests`` (plan_name,
+    from_date, to_date) each request gets one row for its own range."""
+    if requests is not None:
+        return _plan_consumption_per_request(tables, requests)
     inside = (tables["plan_usage"]
               .filter((F.col("start_date") >= date_literal(from_date))
                       & (F.col("end_date") <= date_literal(to_date))
@@ -318,6 +346,30 @@ def plan_consumption(tables: Tables, *, from_date: dt.date = params.FROM_DATE,
             .select("plan_name", "total_data", "total_minutes", "total_sms"))
 
 
+def _plan_consumption_per_request(tables: Tables, requests: DataFrame) -> DataFrame:
+    """One row per distinct request (plan_name, from_date, to_date): usage of the plans
+    of that name over periods wholly inside the request's range; null totals when
+    nothing matches. Usage is reduced to one row per plan and period first (a few
+    thousand rows), which then meets the requests."""
+    periods = (tables["plan_usage"].filter(F.col("plan_id").isNotNull())
+               .groupBy("plan_id", "start_date", "end_date")
+               .agg(F.sum("data_consumption").alias("_d"), F.sum("minutes_used").alias("_mi"),
+                    F.sum("sms_sent").alias("_s"))
+               .join(_plan_names(tables), "plan_id"))
+    reqs = requests.select(plan_name("plan_name").alias("plan_name"), "from_date",
+                           "to_date").dropDuplicates()
+    cond = ((reqs["plan_name"] == periods["plan_name"])
+            & (periods["start_date"] >= reqs["from_date"])
+            & (periods["end_date"] <= reqs["to_date"]))
+    totals = (reqs.join(periods, cond)
+              .groupBy(reqs["plan_name"], reqs["from_date"], reqs["to_date"])
+              .agg(F.sum("_d").alias("total_data"), F.sum("_mi").alias("total_minutes"),
+                   F.sum("_s").alias("total_sms")))
+    return (reqs.join(totals, ["plan_name", "from_date", "to_date"], "left")
+            .select("plan_name", "from_date", "to_date", "total_data", "total_minutes",
+                    "total_sms"))
+
+
 PLAN_CONSUMPTION_SQL = f"""
 WITH names AS (SELECT DISTINCT lower(rtrim(name)) AS plan_name FROM service_plan
                WHERE name IS NOT NULL)
@@ -683,7 +735,11 @@ def wallet_average_transfer(tables: Tables, requests: DataFrame | None = None, *
     half away from zero to cents; null when it sent nothing with an amount.
 
     Computed exactly in whole cents: with the sum c and count n, the mean is
-    (2|c| + n) div 2n with the sign of c, so no decimal division rounds first."""
+    (2|c| + n) div 2n with the sign of c, so no decimal division rounds first. When
+    ``requests`` carries ``from_date`` and ``to_date``, each distinct request (wallet_id,
+    from_date, to_date) gets one row for its own range."""
+    if requests is not None and "from_date" in requests.columns:
+        return _average_transfer_per_request(tables, requests)
     sent = (tables["transfer_money"]
             .filter(F.col("transfer_date").between(date_literal(from_date),
                                                    date_literal(to_date)))
@@ -694,11 +750,32 @@ def wallet_average_transfer(tables: Tables, requests: DataFrame | None = None, *
     if requests is not None:
         wallets = wallets.join(requests.select("wallet_id").dropDuplicates(), "wallet_id",
                                "left_semi")
+    return (wallets.join(sent, "wallet_id", "left")
+            .select("wallet_id", _mean_in_cents().alias("average_transfer")))
+
+
+def _mean_in_cents() -> Column:
+    """Exact mean of ``_c`` cents over ``_n`` values, half away from zero, as money."""
     sign = F.when(F.col("_c") < 0, F.lit(-1)).otherwise(F.lit(1))
     mean_cents = sign * F.expr("(2 * abs(_c) + _n) div (2 * _n)")
-    avg = F.when(F.col("_n") > 0,
-                 (mean_cents.cast("decimal(20,0)") / 100).cast("decimal(10,2)"))
-    return wallets.join(sent, "wallet_id", "left").select("wallet_id", avg.alias("average_transfer"))
+    return F.when(F.col("_n") > 0,
+                  (mean_cents.cast("decimal(20,0)") / 100).cast("decimal(10,2)"))
+
+
+def _average_transfer_per_request(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Transfers are summed per sending wallet and day first, then meet the requests."""
+    daily = (tables["transfer_money"].filter(F.col("transfer_date").isNotNull())
+             .groupBy(F.col("wallet_id1").alias("wallet_id"), "transfer_date")
+             .agg(F.sum("amount").alias("_s"), F.count("amount").alias("_k")))
+    reqs = requests.select("wallet_id", "from_date", "to_date").dropDuplicates()
+    cond = ((reqs["wallet_id"] == daily["wallet_id"])
+            & daily["transfer_date"].between(reqs["from_date"], reqs["to_date"]))
+    sums = (reqs.join(daily, cond)
+            .groupBy(reqs["wallet_id"], reqs["from_date"], reqs["to_date"])
+            .agg((F.sum("_s") * 100).cast("bigint").alias("_c"), F.sum("_k").alias("_n")))
+    return (reqs.join(sums, ["wallet_id", "from_date", "to_date"], "left")
+            .select("wallet_id", "from_date", "to_date",
+                    _mean_in_cents().alias("average_transfer")))
 
 
 WALLET_AVERAGE_TRANSFER_SQL = f"""
