@@ -158,8 +158,18 @@ JOIN service_plan p ON p.plan_id = s.plan_id
 
 def plan_subscribers_on_date(tables: Tables, *, on_date: dt.date = params.ON_DATE,
                              plan_requests: DataFrame | None = None) -> DataFrame:
-    """Per plan, the subscriptions dated exactly ``on_date`` (any status)."""
+    """Per plan, the subscriptions dated exactly ``on_date`` (any status).
+
+    ``plan_requests`` (plan_id, and optionally its own on_date) limits the plans; with
+    an ``on_date`` column each request is matched on its own day, and the day leads
+    the output after plan_id."""
     plans = tables["service_plan"].select("plan_id", "name")
+    if plan_requests is not None and "on_date" in plan_requests.columns:
+        reqs = plan_requests.select("plan_id", "on_date").dropDuplicates()
+        subs = tables["subscription"].select(
+            "plan_id", F.col("subscription_date").alias("on_date"), "mobile_no")
+        return (reqs.join(subs, ["plan_id", "on_date"]).join(plans, "plan_id")
+                .select("plan_id", "on_date", "mobile_no", "name"))
     if plan_requests is not None:
         plans = plans.join(plan_requests.select("plan_id").dropDuplicates(), "plan_id",
                            "left_semi")

@@ -83,3 +83,20 @@ def test_average_transfer_per_request(spark):
     FROM r LEFT JOIN t USING (wallet_id, from_date, to_date)
     """
     assert_matches_sql(reports.wallet_average_transfer(t, reqs), root, sql, {"requests": reqs})
+
+
+def test_plan_subscribers_per_requested_day(spark):
+    root = data_dir("odd")
+    t = load_tables(spark, root)
+    reqs = (t["subscription"].select("plan_id", F.col("subscription_date").alias("on_date"))
+            .filter(F.col("on_date").isNotNull())
+            .unionByName(spark.createDataFrame([(17, dt.date(2023, 5, 5)), (999, dt.date(2023, 1, 1))],
+                                               "plan_id bigint, on_date date")))
+    sql = """
+    SELECT r.plan_id, r.on_date, s.mobile_no, p.name
+    FROM (SELECT DISTINCT plan_id, on_date FROM requests) r
+    JOIN subscription s ON s.plan_id = r.plan_id AND s.subscription_date = r.on_date
+    JOIN service_plan p ON p.plan_id = r.plan_id
+    """
+    assert_matches_sql(reports.plan_subscribers_on_date(t, plan_requests=reqs), root, sql,
+                       {"requests": reqs})
