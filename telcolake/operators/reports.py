@@ -1099,3 +1099,58 @@ WHERE redeem_date >= DATE '{params.FROM_MONTH.replace(day=1)}'
   AND redeem_date < DATE '{params.TO_MONTH.replace(day=1)}' + INTERVAL 1 MONTH
 GROUP BY 1, 2
 """
+
+
+def plan_churn_by_month(tables: Tables, *, from_month: dt.date = params.FROM_MONTH,
+                        to_month: dt.date = params.TO_MONTH) -> DataFrame:
+    """Per plan and calendar month of subscription date: subscriptions, how many are on
+    hold now, and how many were renewed, that is followed by a successful payment for
+    that plan by that line dated on or after the subscription date and at most one
+    calendar month later. Payments are reduced to one row per line, plan and day before
+    they meet the subscriptions."""
+    first = date_literal(from_month.replace(day=1))
+    last = date_literal(to_month.replace(day=1))
+    subs = (tables["subscription"]
+            .filter((F.col("subscription_date") >= first)
+                    & (F.col("subscription_date") < F.add_months(last, 1))
+                    & F.col("plan_id").isNotNull())
+            .select(mobile("mobile_no").alias("_m"), "plan_id", "subscription_date",
+                    enum_is("status", "onhold").alias("_hold")).dropDuplicates())
+    paid = (_successful_payments(tables)
+            .filter(F.col("date_of_payment").isNotNull())
+            .select("payment_id", mobile("mobile_no").alias("_m"), "date_of_payment")
+            .join(tables["process_payment"].select("payment_id", "plan_id"), "payment_id")
+            .select("_m", "plan_id", "date_of_payment").dropDuplicates())
+    cond = ((subs["_m"] == paid["_m"]) & (subs["plan_id"] == paid["plan_id"])
+            & (paid["date_of_payment"] >= subs["subscription_date"])
+            & (paid["date_of_payment"] <= F.add_months(subs["subscription_date"], 1)))
+    renewed = subs.join(paid, cond, "left_semi").select("_m", "plan_id", "subscription_date",
+                                                        F.lit(True).alias("_renewed"))
+    return (subs.join(renewed, ["_m", "plan_id", "subscription_date"], "left")
+            .groupBy("plan_id", F.trunc("subscription_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("subscriptions"),
+                 F.count_if(F.coalesce("_hold", F.lit(False))).alias("on_hold"),
+                 F.count_if(F.coalesce("_renewed", F.lit(False))).alias("renewed"))
+            .select("plan_id", "month", "subscriptions", "on_hold", "renewed"))
+
+
+PLAN_CHURN_BY_MONTH_SQL = f"""
+WITH s AS (SELECT DISTINCT rtrim(mobile_no) AS m, plan_id, subscription_date,
+                  lower(trim(status)) = 'onhold' AS hold
+           FROM subscription
+           WHERE subscription_date >= DATE '{params.FROM_MONTH.replace(day=1)}'
+             AND subscription_date < DATE '{params.TO_MONTH.replace(day=1)}' + INTERVAL 1 MONTH
+             AND plan_id IS NOT NULL),
+p AS (SELECT DISTINCT rtrim(p.mobile_no) AS m, pp.plan_id, p.date_of_payment
+      FROM payment p JOIN process_payment pp ON pp.payment_id = p.payment_id
+      WHERE lower(trim(p.status)) = 'successful' AND p.date_of_payment IS NOT NULL)
+SELECT s.plan_id, CAST(date_trunc('month', s.subscription_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS subscriptions,
+       CAST(count(*) FILTER (WHERE coalesce(s.hold, false)) AS BIGINT) AS on_hold,
+       CAST(count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM p WHERE p.m = s.m AND p.plan_id = s.plan_id
+             AND p.date_of_payment >= s.subscription_date
+             AND p.date_of_payment <= CAST(s.subscription_date + INTERVAL 1 MONTH AS DATE)))
+            AS BIGINT) AS renewed
+FROM s GROUP BY 1, 2
+"""

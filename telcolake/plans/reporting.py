@@ -159,3 +159,7 @@ def run_wallet_transfer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_voucher_redemption_by_shop(spark: SparkSession, root: str) -> DataFrame:
     return reports.voucher_redemption_by_shop(load_tables(spark, root))
+
+
+def run_plan_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.plan_churn_by_month(load_tables(spark, root))
