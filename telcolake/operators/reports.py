@@ -1154,3 +1154,54 @@ SELECT s.plan_id, CAST(date_trunc('month', s.subscription_date) AS DATE) AS mont
             AS BIGINT) AS renewed
 FROM s GROUP BY 1, 2
 """
+
+
+def line_lifetime_value(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
+    """Per account over its whole life: successful payments (count and amount), cashback
+    credited to its owner's wallets (count and amount), and vouchers redeemed (count and
+    value). Each fact table is summed per line or per owner before it meets the
+    accounts, so no account is paired with its rows one by one."""
+    pays = (_successful_payments(tables).groupBy(mobile("mobile_no").alias("_m"))
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid")))
+    wallet_owner = (tables["wallet"].filter(F.col("national_id").isNotNull())
+                    .select("wallet_id", "national_id"))
+    cash = (tables["cashback"].filter(F.col("wallet_id").isNotNull())
+            .groupBy("wallet_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_a"))
+            .join(wallet_owner, "wallet_id")
+            .groupBy("national_id").agg(F.sum("_n").alias("cashback_credits"),
+                                        F.sum("_a").alias("cashback_amount")))
+    vouchers = (tables["voucher"].filter(F.col("redeem_date").isNotNull())
+                .groupBy(mobile("mobile_no").alias("_m"))
+                .agg(F.count(F.lit(1)).alias("vouchers_redeemed"),
+                     F.sum("value").alias("voucher_value")))
+    owners = tables["customer_account"].select(mobile("mobile_no").alias("_m"), "national_id")
+    zero = F.lit(0).cast("bigint")
+    return (accounts(tables, requests).join(owners, "_m")
+            .join(pays, "_m", "left").join(vouchers, "_m", "left")
+            .join(cash, "national_id", "left")
+            .select("mobile_no", F.coalesce("payments", zero).alias("payments"), "paid",
+                    F.coalesce("cashback_credits", zero).alias("cashback_credits"),
+                    "cashback_amount",
+                    F.coalesce("vouchers_redeemed", zero).alias("vouchers_redeemed"),
+                    "voucher_value"))
+
+
+LINE_LIFETIME_VALUE_SQL = """
+WITH pays AS (SELECT rtrim(mobile_no) AS m, count(*) AS payments, sum(amount) AS paid
+              FROM payment WHERE lower(trim(status)) = 'successful' GROUP BY 1),
+cash AS (SELECT w.national_id, count(*) AS n, sum(c.amount) AS a
+         FROM cashback c JOIN wallet w ON w.wallet_id = c.wallet_id
+         WHERE w.national_id IS NOT NULL GROUP BY 1),
+v AS (SELECT rtrim(mobile_no) AS m, count(*) AS n, sum(value) AS val
+      FROM voucher WHERE redeem_date IS NOT NULL GROUP BY 1)
+SELECT a.mobile_no, CAST(coalesce(pays.payments, 0) AS BIGINT) AS payments,
+       CAST(pays.paid AS DECIMAL(20,1)) AS paid,
+       CAST(coalesce(cash.n, 0) AS BIGINT) AS cashback_credits,
+       CAST(cash.a AS BIGINT) AS cashback_amount,
+       CAST(coalesce(v.n, 0) AS BIGINT) AS vouchers_redeemed,
+       CAST(v.val AS BIGINT) AS voucher_value
+FROM customer_account a
+LEFT JOIN pays ON pays.m = rtrim(a.mobile_no)
+LEFT JOIN v ON v.m = rtrim(a.mobile_no)
+LEFT JOIN cash ON cash.national_id = a.national_id
+"""

@@ -163,3 +163,7 @@ def run_voucher_redemption_by_shop(spark: SparkSession, root: str) -> DataFrame:
 
 def run_plan_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.plan_churn_by_month(load_tables(spark, root))
+
+
+def run_line_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return reports.line_lifetime_value(load_tables(spark, root))
