@@ -33,3 +33,24 @@ def test_topup_batch_equals_sequential(spark, rows, seqs):
         assert rows_of(together.snapshot(t)[name]) == rows_of(one_by_one[name])
     assert rows_of(together.outcomes) == rows_of(
         spark.createDataFrame(outcomes, together.outcomes.schema))
+
+
+VOUCHERS = [40, 41, 42, 99]
+HOLDERS = ["01000000001", "01000000001 ", "01000000003", None]
+
+redemptions = st.lists(st.tuples(st.sampled_from(HOLDERS), st.sampled_from(VOUCHERS)),
+                       min_size=1, max_size=4)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=redemptions, seqs=st.permutations(list(range(20, 24))))
+def test_redemption_batch_equals_sequential(spark, rows, seqs):
+    batch = spark.createDataFrame([(seqs[i], m, v) for i, (m, v) in enumerate(rows)],
+                                  "request_seq bigint, mobile_no string, voucher_id bigint")
+    t = _tables(spark)
+    together = postings.redeem_vouchers(t, batch, as_of=AS_OF)
+    one_by_one, outcomes = _sequential(postings.redeem_vouchers, t, batch, as_of=AS_OF)
+    for name in ("customer_account", "voucher"):
+        assert rows_of(together.snapshot(t)[name]) == rows_of(one_by_one[name])
+    assert rows_of(together.outcomes) == rows_of(
+        spark.createDataFrame(outcomes, together.outcomes.schema))
