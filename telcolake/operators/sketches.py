@@ -1,4 +1,4 @@
-"""Approximate and ranked summaries of the usage feed.
+"""Approximate, ranked and outlier summaries of the usage feed.
 
 Distinct-line counts use mergeable HLL sketches (exact for small groups, a fraction of
 a percent off for large ones), quantiles use Spark's mergeable quantile summary, and
@@ -71,3 +71,41 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY plan_id
 SELECT plan_id, CAST(rank AS INTEGER) AS rank, mobile_no, total_data FROM ranked
 WHERE rank <= {params.TOP_LINES}
 """
+
+
+# Usage periods above this multiple of the line's own average on the plan are flagged.
+ANOMALY_FACTOR = 5
+
+
+def usage_anomalies(tables: Tables, *, factor: int = ANOMALY_FACTOR) -> DataFrame:
+    """Usage records (copies counted once) whose data use exceeds ``factor`` times the
+    average of the line's records on the same plan. The test data * n > factor * sum is
+    done in whole numbers, so no average is rounded. Each (line, plan) is reduced to its
+    record count and total first; the records then meet that one row."""
+    records = (usage_records(tables)
+               .filter(F.col("plan_id").isNotNull() & F.col("mobile_no").isNotNull()
+                       & F.col("data_consumption").isNotNull())
+               .select(mobile("mobile_no").alias("mobile_no"), "plan_id", "usage_id",
+                       "start_date", "data_consumption"))
+    per_line = (records.groupBy("mobile_no", "plan_id")
+                .agg(F.count(F.lit(1)).alias("records"),
+                     F.sum("data_consumption").alias("total_data")))
+    above = (F.col("data_consumption").cast("decimal(38,0)") * F.col("records")
+             > F.lit(factor) * F.col("total_data").cast("decimal(38,0)"))
+    return (records.join(per_line, ["mobile_no", "plan_id"]).filter(above)
+            .select("mobile_no", "plan_id", "usage_id", "start_date", "data_consumption",
+                    "records", "total_data"))
+
+
+USAGE_ANOMALIES_SQL = f"""
+WITH recs AS (SELECT DISTINCT usage_id, rtrim(mobile_no) AS mobile_no, plan_id, start_date,
+                     data_consumption FROM plan_usage
+              WHERE plan_id IS NOT NULL AND mobile_no IS NOT NULL
+                AND data_consumption IS NOT NULL),
+g AS (SELECT mobile_no, plan_id, count(*) AS records, sum(data_consumption) AS total_data
+      FROM recs GROUP BY 1, 2)
+SELECT r.mobile_no, r.plan_id, r.usage_id, r.start_date, r.data_consumption,
+       CAST(g.records AS BIGINT) AS records, CAST(g.total_data AS BIGINT) AS total_data
+FROM recs r JOIN g USING (mobile_no, plan_id)
+WHERE CAST(r.data_consumption AS HUGEINT) * g.records > {ANOMALY_FACTOR} * g.total_data
+"""

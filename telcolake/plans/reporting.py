@@ -167,3 +167,7 @@ def run_plan_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def run_line_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     return reports.line_lifetime_value(load_tables(spark, root))
+
+
+def run_usage_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.usage_anomalies(load_tables(spark, root))
