@@ -21,7 +21,7 @@ def data_dir(scale: str) -> str:
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral_value() else v.normalize()
+        return v.normalize()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, float):
