@@ -15,7 +15,7 @@ A request that breaks a rule is rejected whole, with the first reason that appli
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +33,13 @@ CASHBACK_RATE = Decimal("0.1")
 
 @dataclass(frozen=True)
 class Posting:
-    """The changed tables of a posting and one outcome row per request."""
+    """The changed tables of a posting and one outcome row per request. ``appended``
+    holds, for a table that only gained rows, just the new rows, so a job can store
+    them beside the existing files instead of rewriting the table."""
 
     tables: dict[str, DataFrame]
     outcomes: DataFrame
+    appended: dict[str, DataFrame] = field(default_factory=dict)
 
     def snapshot(self, before: Tables) -> dict[str, DataFrame]:
         """Every table of the next snapshot: changed ones replaced, others as before."""
@@ -127,10 +130,12 @@ def post_balance_payments(tables: Tables, requests: DataFrame, *,
     accepted = ranked.withColumn(
         "payment_id", (F.lit(base + issued_before) + F.col("_k")).cast("bigint"))
     account = raise_balances(tables["customer_account"], accepted)
-    payment = tables["payment"].unionByName(topup_payment_rows(accepted, as_of))
+    new_payments = topup_payment_rows(accepted, as_of)
+    payment = tables["payment"].unionByName(new_payments)
     outcomes = (checked.join(accepted.select("request_seq", "payment_id"), "request_seq", "left")
                 .select("request_seq", "outcome", "payment_id"))
-    return Posting({"payment": payment, "customer_account": account}, outcomes)
+    return Posting({"payment": payment, "customer_account": account}, outcomes,
+                   {"payment": new_payments})
 
 
 # ---------------------------------------------------------------- plan payments
@@ -178,13 +183,11 @@ def post_plan_payments(tables: Tables, requests: DataFrame, *,
     outcomes = (checked.join(accepted.select("request_seq", "payment_id", "usage_id"),
                              "request_seq", "left")
                 .select("request_seq", "outcome", "payment_id", "usage_id"))
-    return Posting({
-        "payment": tables["payment"].unionByName(_as_declared(new_payments, "payment")),
-        "subscription": subscription,
-        "plan_usage": tables["plan_usage"].unionByName(_as_declared(new_usage, "plan_usage")),
-        "process_payment": tables["process_payment"].unionByName(
-            _as_declared(links, "process_payment")),
-    }, outcomes)
+    appended = {"payment": _as_declared(new_payments, "payment"),
+                "plan_usage": _as_declared(new_usage, "plan_usage"),
+                "process_payment": _as_declared(links, "process_payment")}
+    changed = {name: tables[name].unionByName(rows) for name, rows in appended.items()}
+    return Posting({**changed, "subscription": subscription}, outcomes, appended)
 
 
 # ---------------------------------------------------------------- cashback
@@ -232,9 +235,9 @@ def post_cashback(tables: Tables, requests: DataFrame, *, as_of: dt.datetime = p
                              "request_seq", "left")
                 .select("request_seq", "outcome", "cashback_id",
                         F.col("_w").alias("wallet_id"), "amount"))
-    return Posting({"wallet": wallet,
-                    "cashback": tables["cashback"].unionByName(_as_declared(new_rows, "cashback"))},
-                   outcomes)
+    new_cashback = _as_declared(new_rows, "cashback")
+    return Posting({"wallet": wallet, "cashback": tables["cashback"].unionByName(new_cashback)},
+                   outcomes, {"cashback": new_cashback})
 
 
 # ---------------------------------------------------------------- vouchers

@@ -1,10 +1,11 @@
 """Cascade and rename jobs over a snapshot folder.
 
-Each job reads the snapshot and a batch of keys, and writes the list of changes to
-``<out>/changes.parquet``. When nothing blocks, it also publishes the next snapshot
-under ``<out>`` the same restart-safe way as the posting jobs; when the batch is
-blocked, only the blockers are written and no snapshot is published. The input
-snapshot is never modified.
+Each job reads the snapshot (a folder of tables or a published snapshot) and a batch
+of keys. When nothing blocks, it publishes the next snapshot under ``<out>`` the same
+restart-safe way as the posting jobs, rewriting only the tables the batch changed and
+listing the changes as its ``changes`` table. When the batch is blocked, only the
+blockers are written, to ``<out>/changes.parquet``, and no snapshot is published. The
+input snapshot is never modified.
 """
 
 from __future__ import annotations
@@ -14,21 +15,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from telcolake.operators import cascades
-from telcolake.plans.postings_run import publish
-from telcolake.sources.tables import Tables, load_tables, table_path, write_table
+from telcolake.plans.postings_run import publish, snapshot_layout
+from telcolake.sources.tables import Tables, read_layout, table_path, write_table
 
 
 def _run(spark: SparkSession, snapshot_root: str, keys_path: str, out_root: str,
          operator: Callable[[Tables, DataFrame], cascades.Change]) -> bool:
     """Apply ``operator`` and write its changes; publish the snapshot when not blocked.
     Returns True when a snapshot was published by this call."""
-    tables = load_tables(spark, snapshot_root)
+    base = snapshot_layout(spark, snapshot_root)
+    tables = read_layout(spark, base)
     change = operator(tables, spark.read.parquet(keys_path))
     if not change.tables:
         write_table(change.changes, out_root, "changes")
         return False
-    snapshot = change.snapshot(tables)
-    return publish(spark, out_root, lambda _: {**snapshot, "changes": change.changes})
+
+    def build(attempt_root: str) -> dict[str, list[str]]:
+        layout = {name: list(paths) for name, paths in base.items()}
+        for name, table in change.tables.items():
+            write_table(table, attempt_root, name)
+            layout[name] = [table_path(attempt_root, name)]
+        write_table(change.changes, attempt_root, "changes")
+        return {**layout, "changes": [table_path(attempt_root, "changes")]}
+
+    return publish(spark, out_root, build)
 
 
 def run_delete_profiles(spark: SparkSession, snapshot_root: str, keys_path: str,

@@ -2,10 +2,17 @@
 
 Publishing is restart-safe without deleting anything: each attempt writes into its
 own folder ``<out>/attempt=<id>/``, and the snapshot becomes visible only when the
-one-row marker ``<out>/_published`` naming that attempt is written (a write that fails
-if the marker exists). A restarted job that finds the marker does nothing, so no
-request is applied twice; an attempt that stopped half way is never read. Because a
-posting is a pure function of its inputs, every attempt would publish the same tables.
+manifest ``<out>/_published`` is written (a write that fails if it exists). A
+restarted job that finds the manifest does nothing, so no request is applied twice;
+an attempt that stopped half way is never read. Because a posting is a pure function
+of its inputs, every attempt would publish the same tables.
+
+The manifest lists, per table, the Parquet folders whose rows make it. Tables a day
+does not touch keep the folders of the previous snapshot, and a table that only gains
+rows (payments, usage, payment links, cashback) gets one more folder holding just the
+new rows, so a day never rewrites the usage feed; only tables whose rows change
+(accounts, subscriptions, wallets, vouchers) are written whole. Long chains of folders
+can be compacted by rewriting a table into one folder in a later snapshot.
 """
 
 from __future__ import annotations
@@ -21,7 +28,12 @@ from pyspark.sql import functions as F
 
 from telcolake import params
 from telcolake.operators import postings
-from telcolake.sources.tables import Tables, load_tables, table_path, write_tables
+from telcolake.sources.tables import (
+    Tables,
+    folder_layout,
+    read_layout,
+    table_path,
+)
 
 # Batch kinds of a posting day, in the order they are applied.
 DAY_ORDER = ("topups", "plan_payments", "cashback", "redemptions")
@@ -46,10 +58,9 @@ class DayResult:
     outcomes: DataFrame
 
 
-def _apply(kind: str, tables: Tables, requests: DataFrame,
-           as_of: dt.datetime) -> tuple[dict[str, DataFrame], set[str], DataFrame]:
-    """Apply one batch: the next snapshot, the names of the tables it changed, and the
-    outcomes as (batch, request_seq, outcome)."""
+def _post(kind: str, tables: Tables, requests: DataFrame,
+          as_of: dt.datetime) -> tuple[postings.Posting, DataFrame]:
+    """Post one batch: the posting and its outcomes as (batch, request_seq, outcome)."""
     if kind == "topups":
         p = postings.post_balance_payments(tables, requests, as_of=as_of)
         out = p.outcomes.select("request_seq", "outcome")
@@ -65,8 +76,15 @@ def _apply(kind: str, tables: Tables, requests: DataFrame,
                                 .otherwise(F.lit("not_redeemed")).alias("outcome"))
     else:
         raise ValueError(f"unknown batch kind {kind!r}")
-    return (p.snapshot(tables), set(p.tables),
-            out.select(F.lit(kind).alias("batch"), "request_seq", "outcome"))
+    return p, out.select(F.lit(kind).alias("batch"), "request_seq", "outcome")
+
+
+def _apply(kind: str, tables: Tables, requests: DataFrame,
+           as_of: dt.datetime) -> tuple[dict[str, DataFrame], set[str], DataFrame]:
+    """Apply one batch: the next snapshot, the names of the tables it changed, and the
+    outcomes."""
+    p, out = _post(kind, tables, requests, as_of)
+    return p.snapshot(tables), set(p.tables), out
 
 
 def apply_day(tables: Tables, batches: Mapping[str, DataFrame], *,
@@ -107,33 +125,57 @@ def _marker(out_root: str) -> str:
     return f"{out_root.rstrip('/')}/_published"
 
 
-def published_attempt(spark: SparkSession, out_root: str) -> str | None:
-    """The attempt folder a finished run published under ``out_root``, if any."""
+def _manifest(spark: SparkSession, out_root: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(_marker(out_root)).first()
+        return spark.read.parquet(_marker(out_root))
     except AnalysisException:
         return None
+
+
+def published_attempt(spark: SparkSession, out_root: str) -> str | None:
+    """The attempt that published under ``out_root``, if any."""
+    manifest = _manifest(spark, out_root)
+    row = manifest.select("attempt").first() if manifest is not None else None
     return None if row is None else row["attempt"]
 
 
-def read_published(spark: SparkSession, out_root: str) -> Tables:
-    attempt = published_attempt(spark, out_root)
-    if attempt is None:
+def published_layout(spark: SparkSession, out_root: str) -> dict[str, list[str]] | None:
+    """Table name to Parquet folders of the snapshot published under ``out_root``."""
+    manifest = _manifest(spark, out_root)
+    if manifest is None:
+        return None
+    layout: dict[str, list[str]] = {}
+    for row in manifest.orderBy("table_name", "position").collect():
+        layout.setdefault(row["table_name"], []).append(row["path"])
+    return layout
+
+
+def snapshot_layout(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The layout of a published snapshot, or of a plain folder of tables."""
+    return published_layout(spark, root) or folder_layout(root)
+
+
+def read_published(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    layout = published_layout(spark, out_root)
+    if layout is None:
         raise FileNotFoundError(f"nothing published under {out_root}")
-    return load_tables(spark, f"{out_root.rstrip('/')}/{attempt}")
+    return read_layout(spark, layout)
 
 
 def publish(spark: SparkSession, out_root: str,
-            build: Callable[[str], Mapping[str, DataFrame]]) -> bool:
-    """Run ``build(attempt_root)`` and publish what it returns, unless a snapshot is
-    already published. Returns True when this call published it."""
+            build: Callable[[str], Mapping[str, list[str]]]) -> bool:
+    """Run ``build(attempt_root)``, which writes its tables under ``attempt_root`` and
+    returns the layout of the new snapshot, and publish that layout, unless a snapshot
+    is already published. Returns True when this call published it."""
     if published_attempt(spark, out_root) is not None:
         return False
     attempt = f"attempt={uuid.uuid4().hex}"
-    attempt_root = f"{out_root.rstrip('/')}/{attempt}"
-    write_tables(build(attempt_root), attempt_root)
+    layout = build(f"{out_root.rstrip('/')}/{attempt}")
+    rows = [(attempt, name, i, path) for name, paths in layout.items()
+            for i, path in enumerate(paths)]
     try:
-        spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode(
+        spark.createDataFrame(rows, "attempt string, table_name string, position int, "
+                                    "path string").coalesce(1).write.mode(
             "errorifexists").parquet(_marker(out_root))
     except AnalysisException:
         return False
@@ -143,12 +185,14 @@ def publish(spark: SparkSession, out_root: str,
 def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: str,
                        out_root: str, *, as_of: dt.datetime = params.AS_OF) -> bool:
     """Apply the day's request batches found in ``requests_root`` (``<kind>.parquet``
-    for each kind present) to the snapshot in ``snapshot_root`` and publish the next
-    snapshot, with ``outcomes.parquet`` and ``rejects.parquet`` (batch, request_seq,
-    reason), under ``out_root``. A single kind of posting is a requests folder holding
-    only that kind. Each intermediate table a later batch reads is written inside the
-    attempt folder and re-read, which cuts the lineage."""
-    tables = load_tables(spark, snapshot_root)
+    for each kind present) to the snapshot in ``snapshot_root`` (a folder of tables or
+    a published snapshot) and publish the next snapshot, with ``outcomes`` and
+    ``rejects`` (batch, request_seq, reason), under ``out_root``. A single kind of
+    posting is a requests folder holding only that kind.
+
+    After each batch, its new rows and its rewritten tables are written inside the
+    attempt folder and read back, which cuts the lineage; see the module notes."""
+    base = snapshot_layout(spark, snapshot_root)
     batches = {}
     for kind in DAY_ORDER:
         try:
@@ -156,17 +200,30 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
         except AnalysisException:
             continue
 
-    def build(attempt_root: str) -> Mapping[str, DataFrame]:
-        def settle(kind: str, snapshot: dict[str, DataFrame], names: set[str]) -> Tables:
-            stage = f"{attempt_root}/after_{kind}"
-            write_tables({name: snapshot[name] for name in names}, stage)
-            stored = load_tables(spark, stage, names)
-            return {name: stored[name] if name in names else df
-                    for name, df in snapshot.items()}
-
-        day = apply_day(tables, batches, as_of=as_of, settle=settle)
-        rejects = (day.outcomes.filter(~F.col("outcome").isin(*ACCEPTED_OUTCOMES))
+    def build(attempt_root: str) -> Mapping[str, list[str]]:
+        layout = {name: list(paths) for name, paths in base.items()}
+        current: Tables = read_layout(spark, layout)
+        outcomes = []
+        for kind in DAY_ORDER:
+            if kind not in batches:
+                continue
+            posting, out = _post(kind, current, batches[kind], as_of)
+            for name, table in posting.tables.items():
+                path = table_path(f"{attempt_root}/{kind}", name)
+                if name in posting.appended:
+                    posting.appended[name].write.parquet(path)
+                    layout[name] = layout[name] + [path]
+                else:
+                    table.write.parquet(path)
+                    layout[name] = [path]
+            current = read_layout(spark, layout)
+            out_path = table_path(f"{attempt_root}/{kind}", "outcomes")
+            out.write.parquet(out_path)
+            outcomes.append(out_path)
+        day = spark.read.parquet(*outcomes)
+        rejects = (day.filter(~F.col("outcome").isin(*ACCEPTED_OUTCOMES))
                    .select("batch", "request_seq", F.col("outcome").alias("reason")))
-        return {**day.tables, "outcomes": day.outcomes, "rejects": rejects}
+        rejects.write.parquet(table_path(attempt_root, "rejects"))
+        return {**layout, "outcomes": outcomes, "rejects": [table_path(attempt_root, "rejects")]}
 
     return publish(spark, out_root, build)

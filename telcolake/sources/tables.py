@@ -59,6 +59,26 @@ def load_tables(spark: SparkSession, root: str, names: Iterable[str] | None = No
     return TableFolder(spark, root, names)
 
 
+# A layout names, for each table, the Parquet folders whose rows together make it: a
+# table that only gained rows is its old folders plus one folder of new rows.
+Layout = Mapping[str, list[str]]
+
+
+def folder_layout(root: str, names: Iterable[str] | None = None) -> dict[str, list[str]]:
+    """The layout of a plain snapshot folder: one ``<table>.parquet`` per table."""
+    return {name: [table_path(root, name)] for name in (names or SCHEMAS)}
+
+
+def read_layout(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """Every table of a layout; core and satellite tables with their declared schema."""
+    out = {}
+    for name, paths in layout.items():
+        known = name in SCHEMAS or name in SATELLITE_SCHEMAS
+        reader = spark.read.schema(schema_of(name)) if known else spark.read
+        out[name] = reader.parquet(*paths)
+    return out
+
+
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Write a table into a folder that must not exist yet (nothing is overwritten)."""
     df.write.mode("errorifexists").parquet(table_path(root, name))

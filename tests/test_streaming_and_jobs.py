@@ -75,16 +75,23 @@ def test_daily_run_publishes_once(spark, tmp_path):
     assert not postings_run.run_daily_postings(spark, root, requests_root, out, as_of=AS_OF)
     published = postings_run.read_published(spark, out)
     n_pay = t["payment"].count()
-    accepted = (spark.read.parquet(table_path(
-        f"{out}/{postings_run.published_attempt(spark, out)}", "outcomes"))
-        .filter("batch = 'topups' AND outcome = 'accepted'").count())
+    accepted = (published["outcomes"].filter("batch = 'topups' AND outcome = 'accepted'")
+                .count())
     assert published["payment"].count() == n_pay + accepted
     assert integrity.audit_primary_keys(published, ("payment",)).count() == 0
-    rejects = spark.read.parquet(table_path(
-        f"{out}/{postings_run.published_attempt(spark, out)}", "rejects"))
+    rejects = published["rejects"]
     assert rejects.count() == n_pay - accepted
     assert set(r["reason"] for r in rejects.collect()) <= {"bad_payment_method",
                                                            "unknown_account"}
+    # Only new rows are stored for payments; untouched tables keep their files.
+    layout = postings_run.published_layout(spark, out)
+    assert layout["payment"][0] == table_path(root, "payment") and len(layout["payment"]) == 2
+    assert layout["plan_usage"] == [table_path(root, "plan_usage")]
+    assert layout["customer_account"][0].startswith(out)
+    # The next day can start from the published snapshot.
+    again = str(tmp_path / "day_after")
+    assert postings_run.run_daily_postings(spark, out, requests_root, again, as_of=AS_OF)
+    assert len(postings_run.published_layout(spark, again)["payment"]) == 3
 
 
 def test_cascade_jobs_publish_or_report_blockers(spark, tmp_path):
