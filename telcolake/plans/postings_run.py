@@ -11,8 +11,8 @@ The manifest lists, per table, the Parquet folders whose rows make it. Tables a
 does not touch keep the folders of the previous snapshot, and a table that only gains
 rows (payments, usage, payment links, cashback) gets one more folder holding just the
 new rows, so a day never rewrites the usage feed; only tables whose rows change
-(accounts, subscriptions, wallets, vouchers) are written whole. Long chains of folders
-can be compacted by rewriting a table into one folder in a later snapshot.
+(accounts, subscriptions, wallets, vouchers) are written whole. ``compact_snapshot``
+rewrites a table spread over many folders into one.
 """
 
 from __future__ import annotations
@@ -227,3 +227,23 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
         return {**layout, "outcomes": outcomes, "rejects": [table_path(attempt_root, "rejects")]}
 
     return publish(spark, out_root, build)
+
+
+def compact_snapshot(spark: SparkSession, snapshot_root: str, out_root: str, *,
+                     max_folders: int = 8) -> bool:
+    """Publish under ``out_root`` the same snapshot with every table stored in more than
+    ``max_folders`` folders rewritten into one; other tables keep their folders. The
+    rows are unchanged. Returns True when this call published it."""
+    base = snapshot_layout(spark, snapshot_root)
+    tables = read_layout(spark, base)
+
+    def build(attempt_root: str) -> Mapping[str, list[str]]:
+        layout = {name: list(paths) for name, paths in base.items()}
+        for name, paths in base.items():
+            if len(paths) > max_folders:
+                path = table_path(attempt_root, name)
+                tables[name].write.parquet(path)
+                layout[name] = [path]
+        return layout
+
+    return publish(spark, out_root, build)

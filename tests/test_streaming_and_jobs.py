@@ -92,6 +92,13 @@ def test_daily_run_publishes_once(spark, tmp_path):
     again = str(tmp_path / "day_after")
     assert postings_run.run_daily_postings(spark, out, requests_root, again, as_of=AS_OF)
     assert len(postings_run.published_layout(spark, again)["payment"]) == 3
+    compact = str(tmp_path / "compact")
+    assert postings_run.compact_snapshot(spark, again, compact, max_folders=1)
+    layout = postings_run.published_layout(spark, compact)
+    assert len(layout["payment"]) == 1 and layout["plan_usage"] == [table_path(root, "plan_usage")]
+    before = postings_run.read_published(spark, again)
+    after = postings_run.read_published(spark, compact)
+    assert rows_of(after["payment"]) == rows_of(before["payment"])
 
 
 def test_cascade_jobs_publish_or_report_blockers(spark, tmp_path):
