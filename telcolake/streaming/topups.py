@@ -50,12 +50,18 @@ def _read_log(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
         return None
 
 
-def _accepted_before(spark: SparkSession, out_dir: str, batch_id: int) -> int:
+class OutOfOrderRequests(ValueError):
+    """A micro-batch holds a request_seq at or below one an earlier batch posted."""
+
+
+def _progress_before(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[int, int | None]:
+    """(requests accepted by earlier micro-batches, highest request_seq they posted)."""
     progress = _read_log(spark, out_dir, "progress")
     if progress is None:
-        return 0
-    row = progress.filter(F.col("batch_id") < batch_id).agg(F.sum("accepted")).first()
-    return int(row[0] or 0)
+        return 0, None
+    row = (progress.filter(F.col("batch_id") < batch_id)
+           .agg(F.sum("accepted"), F.max("max_seq")).first())
+    return int(row[0] or 0), (None if row[1] is None else int(row[1]))
 
 
 def post_topup_batch(spark: SparkSession, tables: Tables, requests: DataFrame, batch_id: int,
@@ -64,11 +70,19 @@ def post_topup_batch(spark: SparkSession, tables: Tables, requests: DataFrame, b
     ``id_base`` is the highest payment id of the snapshot (looked up when not given).
 
     The batch's requests and outcomes are cached for the three appends, so the posting
-    is computed once; they are released before the next micro-batch."""
+    is computed once; they are released before the next micro-batch. A batch that goes
+    back to a request_seq at or below one already posted raises OutOfOrderRequests,
+    since its ids could no longer equal those of one batch posting."""
     reqs = requests.select("request_seq", "mobile_no", "amount", "payment_method").persist()
+    accepted_before, last_seq = _progress_before(spark, out_dir, batch_id)
+    first_seq, max_seq = reqs.agg(F.min("request_seq"), F.max("request_seq")).first()
+    if last_seq is not None and first_seq is not None and first_seq <= last_seq:
+        reqs.unpersist()
+        raise OutOfOrderRequests(
+            f"micro-batch {batch_id} starts at request_seq {first_seq}, "
+            f"but {last_seq} was already posted")
     posting = postings.post_balance_payments(
-        tables, reqs, as_of=as_of, id_base=id_base,
-        issued_before=_accepted_before(spark, out_dir, batch_id))
+        tables, reqs, as_of=as_of, id_base=id_base, issued_before=accepted_before)
     tag = F.lit(batch_id).cast("bigint").alias("batch_id")
     outcomes = posting.outcomes.select("*", tag).persist()
     try:
@@ -76,8 +90,9 @@ def post_topup_batch(spark: SparkSession, tables: Tables, requests: DataFrame, b
         accepted = outcomes.filter(F.col("outcome") == postings.ACCEPTED)
         (accepted.select("request_seq", "payment_id", "batch_id").join(reqs, "request_seq")
          .write.mode("append").parquet(_log(out_dir, "payments")))
-        (accepted.agg(F.count(F.lit(1)).alias("accepted")).select(tag, "accepted")
-         .write.mode("append").parquet(_log(out_dir, "progress")))
+        spark.createDataFrame([(batch_id, accepted.count(), max_seq)],
+                              "batch_id bigint, accepted bigint, max_seq bigint").write.mode(
+            "append").parquet(_log(out_dir, "progress"))
     finally:
         outcomes.unpersist()
         reqs.unpersist()

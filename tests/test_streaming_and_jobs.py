@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, data_dir, rows_of
@@ -62,6 +64,18 @@ def test_topup_stream_equals_one_batch(spark, tmp_path):
     assert rows_of(topups.topup_payments(spark, t, out, AS_OF)) == rows_of(batch.tables["payment"])
 
 
+def test_topup_stream_refuses_requests_out_of_order(spark, tmp_path):
+    t = load_tables(spark, data_dir("sf0.001"))
+    schema = "request_seq bigint, mobile_no string, amount decimal(10,1), payment_method string"
+    src, out, ckpt = str(tmp_path / "reqs"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up requests; the second file goes back to an earlier sequence number.
+    spark.createDataFrame([(10, None, None, "cash")], schema).write.mode("append").parquet(src)
+    topups.start_topup_stream(spark, t, src, out, ckpt, files_per_batch=1).awaitTermination()
+    spark.createDataFrame([(5, None, None, "cash")], schema).write.mode("append").parquet(src)
+    with pytest.raises(StreamingQueryException, match="already posted"):
+        topups.start_topup_stream(spark, t, src, out, ckpt, files_per_batch=1).awaitTermination()
+
+
 def test_daily_run_publishes_once(spark, tmp_path):
     root = data_dir("sf0.001")
     t = load_tables(spark, root)
