@@ -41,6 +41,14 @@ def _run(spark: SparkSession, snapshot_root: str, keys_path: str, out_root: str,
     return publish(spark, out_root, build)
 
 
+def run_cascade_delete(spark: SparkSession, snapshot_root: str, table: str, keys_path: str,
+                       out_root: str) -> bool:
+    """Delete the rows of ``table`` whose primary keys are listed (key columns by name)
+    with everything depending on them."""
+    return _run(spark, snapshot_root, keys_path, out_root,
+                lambda tables, keys: cascades.cascade_delete(tables, table, keys))
+
+
 def run_delete_profiles(spark: SparkSession, snapshot_root: str, keys_path: str,
                         out_root: str) -> bool:
     """Delete the profiles listed (``national_id``) with everything depending on them."""

@@ -136,6 +136,13 @@ def test_cascade_jobs_publish_or_report_blockers(spark, tmp_path):
     assert postings_run.published_attempt(spark, blocked_out) is None
     assert {r["table_name"] for r in cascades_run.read_changes(spark, blocked_out)
             .collect()} == {"blocked"}
+    plans = str(tmp_path / "plans")
+    spark.createDataFrame([(17,)], "plan_id bigint").write.parquet(plans)
+    retired = str(tmp_path / "retired")
+    if cascades_run.run_cascade_delete(spark, root, "service_plan", plans, retired):
+        after = postings_run.read_published(spark, retired)
+        assert after["plan_usage"].filter("plan_id = 17").count() == 0
+        assert after["subscription"].filter("plan_id = 17").count() == 0
 
 
 def test_integrity_jobs_write(spark, tmp_path):
