@@ -137,12 +137,14 @@ def test_cascade_jobs_publish_or_report_blockers(spark, tmp_path):
     assert {r["table_name"] for r in cascades_run.read_changes(spark, blocked_out)
             .collect()} == {"blocked"}
     plans = str(tmp_path / "plans")
-    spark.createDataFrame([(17,)], "plan_id bigint").write.parquet(plans)
-    retired = str(tmp_path / "retired")
-    if cascades_run.run_cascade_delete(spark, root, "service_plan", plans, retired):
-        after = postings_run.read_published(spark, retired)
-        assert after["plan_usage"].filter("plan_id = 17").count() == 0
-        assert after["subscription"].filter("plan_id = 17").count() == 0
+    plan = t["service_plan"].agg(F.min("plan_id")).first()[0]
+    spark.createDataFrame([(plan,)], "plan_id bigint").write.parquet(plans)
+    dropped = str(tmp_path / "dropped")
+    assert cascades_run.run_cascade_delete(spark, root, "service_plan", plans, dropped)
+    after = postings_run.read_published(spark, dropped)
+    for name in ("service_plan", "plan_usage", "subscription", "process_payment"):
+        assert after[name].filter(F.col("plan_id") == plan).count() == 0, name
+    assert after["payment"].count() == t["payment"].count()
 
 
 def test_integrity_jobs_write(spark, tmp_path):
