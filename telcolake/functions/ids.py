@@ -33,23 +33,30 @@ def _cut_points(batch: DataFrame, seq: str) -> list[float]:
     return sorted(set(cuts))
 
 
-def _with_range(batch: DataFrame, seq: str) -> DataFrame:
+def _bucketed(batch: DataFrame, seq: str, cuts: list[float]) -> DataFrame:
     """``batch`` with ``_range``, a range index that never decreases as ``seq`` grows."""
-    cuts = _cut_points(batch, seq)
-    if not cuts:
-        return batch.withColumn("_range", F.lit(0.0))
     bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_seq_value",
                             outputCol="_range")
     return bucketizer.transform(batch.withColumn("_seq_value", F.col(seq).cast("double"))) \
         .drop("_seq_value")
 
 
+def _with_range(batch: DataFrame, seq: str) -> DataFrame:
+    """``batch`` with ``_range`` (0 for every row when one range holds the batch)."""
+    cuts = _cut_points(batch, seq)
+    return _bucketed(batch, seq, cuts) if cuts else batch.withColumn("_range", F.lit(0.0))
+
+
 def rank_in_batch(batch: DataFrame, seq: str = "request_seq", out: str = "_k") -> DataFrame:
     """``batch`` with ``out`` = 1 for the smallest ``seq``, 2 for the next, and so on.
 
     ``seq`` must be unique and non-null. The result does not depend on how the batch is
     split or ordered on input."""
-    ranged = _with_range(batch, seq)
+    cuts = _cut_points(batch, seq)
+    if not cuts:
+        # At most ROWS_PER_RANGE requests: one task numbers them all.
+        return batch.withColumn(out, F.row_number().over(Window.orderBy(seq)).cast("bigint"))
+    ranged = _bucketed(batch, seq, cuts)
     # One row per range: about count / ROWS_PER_RANGE rows, so it is safe to broadcast.
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -56,3 +56,31 @@ def test_views_and_audits_are_lazy(spark):
     t = load_tables(spark, data_dir("sf0.001"))
     for df in (views.customer_accounts(t), integrity.audit_domains(t)):
         assert "Scan parquet" in plan_of(df)
+
+
+def test_postings_cascades_and_range_requests_plan_cleanly(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from telcolake.operators import cascades, postings
+
+    t = load_tables(spark, data_dir("sf0.001"))
+    topups = t["payment"].select(F.col("payment_id").alias("request_seq"), "mobile_no",
+                                 "amount", "payment_method")
+    dated = t["customer_account"].select("mobile_no", F.lit(dt.date(2023, 1, 1)).alias("from_date"))
+    wallets = t["wallet"].select("wallet_id", F.lit(dt.date(2023, 1, 1)).alias("from_date"),
+                                 F.lit(dt.date(2024, 1, 1)).alias("to_date"))
+    posting = postings.post_balance_payments(t, topups)
+    frames = [
+        posting.outcomes, posting.tables["customer_account"],
+        cascades.cascade_delete(t, "customer_account", t["customer_account"].select("mobile_no")
+                                .filter("status IS NULL")).changes,
+        reports.account_usage_by_plan(t, dated),
+        reports.wallet_average_transfer(t, wallets),
+        reports.plan_churn_by_month(t),
+    ]
+    for df in frames:
+        plan = plan_of(df)
+        for word in FORBIDDEN:
+            assert word not in plan, word
