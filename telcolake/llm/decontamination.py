@@ -1,13 +1,15 @@
 """Benchmark passages in training documents.
 
-Every benchmark item is cut into windows of ten normalised words. A hash table of the
-windows is broadcast, and one scan looks up every window of every document; a hit counts
-only when the words themselves are equal. A benchmark too large for one broadcast is
-looked up in blocks, one scan each.
+Every benchmark item is cut into windows of ten normalised words, and each window into
+seeds of five. Hash tables of both are broadcast. One scan looks up every sixth seed of
+every document, of which any window holds one, and then the windows around the seeds that
+are known; a hit counts only when the words themselves are equal. A benchmark too large
+for one broadcast is looked up in blocks, one scan each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,17 +29,45 @@ def normal_words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def _windows(words: Column, length: int) -> Column:
-    """Windows of one length as (pos from 1, length, hash)."""
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - (length - 1)))
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _seed(length: int) -> tuple[int, int]:
+    """Words of a seed, and the step at which seeds are looked up in documents.
+
+    Any window of `length` words holds a whole seed that starts at a multiple of the step.
+    """
+    return (length + 1) // 2, length // 2 + 1
+
+
+def _seeds(hashes: Column, length: int) -> Column:
+    """Seeds of a document for windows of one length, as (pos from 1, length, hash)."""
+    size, step = _seed(length)
+    starts = F.when(F.size(hashes) >= length, F.sequence(F.lit(1), F.size(hashes) - (size - 1), F.lit(step)))
     return F.transform(
         F.coalesce(starts, F.array().cast("array<int>")),
         lambda i: F.struct(
-            i.alias("pos"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, i, length)).alias("hash")
+            i.alias("pos"), F.lit(length).alias("length"), _hash_of(hashes, size)(i).alias("hash")
         ),
     )
 
 
+def _hash_of(hashes: Column, size: int) -> Callable[[Column], Column]:
+    return lambda i: F.xxhash64(F.slice(hashes, i, size))
+
+
+def _all_seeds(windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """Distinct seeds (seed_length, seed) at any place of benchmark windows."""
+    hashes = _word_hashes(F.col("window"))
+    every = F.array().cast("array<bigint>")
+    for length in lengths:
+        size, step = _seed(length)
+        own = F.transform(F.sequence(F.lit(1), F.lit(step)), _hash_of(hashes, size))
+        every = F.when(F.size("window") == length, own).otherwise(every)
+    return windows.select(F.size("window").alias("seed_length"), F.explode(every).alias("seed")).distinct()
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Distinct windows (hash, window, items) of all benchmark items.
 
@@ -49,7 +79,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     windows = items.where(F.size("words") > 0).select(
         "item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, size))).alias("window")
     )
-    return windows.groupBy(F.xxhash64("window").alias("hash"), "window").agg(F.collect_set("item_id").alias("items"))
+    return windows.groupBy(F.xxhash64(_word_hashes(F.col("window"))).alias("hash"), "window").agg(F.collect_set("item_id").alias("items"))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -71,17 +101,26 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not sizes:
         return n_words.select("*", empty[0].alias("hit_words"), empty[1].alias("items"))
 
-    looked_up = F.concat(*[_windows(F.col("words"), r["length"]) for r in sizes])
-    scanned = docs.select("doc_id", "words", F.explode(looked_up).alias("at"))
-    same = (F.col("at.hash") == F.col("hash")) & (F.slice("words", F.col("at.pos"), F.col("at.length")) == F.col("window"))
+    lengths = [r["length"] for r in sizes]
+    hashed = docs.withColumn("hashes", _word_hashes(F.col("words")))
+    seeds = F.concat(*[_seeds(F.col("hashes"), length) for length in lengths])
+    seeded = hashed.select("doc_id", "words", "hashes", F.explode(seeds).alias("at"))
+    length = F.col("at.length")
+    first = F.greatest(F.lit(1), F.col("at.pos") - F.floor(length / 2).cast("int"))
+    last = F.least(F.col("at.pos"), F.size("words") - length + 1)
+
+    def found(block: DataFrame) -> DataFrame:
+        """Windows around the seeds that documents share with a block of the benchmark."""
+        known = F.broadcast(_all_seeds(block, lengths))
+        near = seeded.join(known, (F.col("at.hash") == F.col("seed")) & (length == F.col("seed_length")))
+        near = near.select("doc_id", "words", "hashes", length.alias("length"), F.explode(F.sequence(first, last)).alias("pos"))
+        same = (F.xxhash64(F.slice("hashes", F.col("pos"), F.col("length"))) == F.col("hash")) & (
+            F.slice("words", F.col("pos"), F.col("length")) == F.col("window")
+        )
+        return near.join(F.broadcast(block), same).select("doc_id", "pos", "length", "items")
+
     hits = reduce(
-        DataFrame.unionByName,
-        [
-            scanned.join(F.broadcast(windows.where(F.pmod("hash", F.lit(blocks)) == k)), same).select(
-                "doc_id", "at.pos", "at.length", "items"
-            )
-            for k in range(blocks)
-        ],
+        DataFrame.unionByName, [found(windows.where(F.pmod("hash", F.lit(blocks)) == k)) for k in range(blocks)]
     )
     per_doc = hits.groupBy("doc_id").agg(
         F.collect_list(F.sequence("pos", F.col("pos") + F.col("length") - 1)).alias("runs"),
