@@ -111,6 +111,15 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return 1 - differ / F.lit(HASHES * 0.75)
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin, texts in text_slices(batch.column(1)):
+            sets = shingle_sets(texts)
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(texts)), lists], ["id", "shingles"])
+
+
 def _compare(percent: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,24 +185,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = saved(confirmed_links(likely, texts, percent), folder, "links")
     member = components(links, f"{folder}/first")
 
-    # What is still apart from its centre meets all others of the group.
-    label = groups.join(member.toDF("id", "own"), "id", "left").join(
-        member.toDF("centre", "of_centre"), "centre", "left"
-    )
-    label = label.select(
-        "band", "id", F.coalesce("own", "id").alias("own"),
-        F.coalesce("of_centre", "centre").alias("of_centre"),
-    )
-    apart = saved(label.where("own != of_centre"), folder, "apart")
-    open_groups = label.join(apart.select("band").distinct(), "band", "left_semi")
-    left = apart.join(bits, "id").select("band", F.col("id").alias("a"), F.col("own").alias("own_a"), F.col("bits").alias("bits_a"))
-    right = open_groups.join(bits, "id").select("band", F.col("id").alias("b"), F.col("own").alias("own_b"), F.col("bits").alias("bits_b"))
-    close = estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN
-    rest = left.join(right, (left.band == right.band) & (F.col("own_a") != F.col("own_b")) & close)
-    rest = saved(
-        rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), folder, "rest"
-    )
-    more = saved(confirmed_links(rest, texts, percent), folder, "more")
+    more = saved(_links_apart(groups, member, bits, texts, percent), folder, "more")
     member = components(links.unionByName(more), f"{folder}/second")
 
     own = sketches.join(sets, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", "id")
@@ -204,6 +196,36 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def _links_apart(groups: DataFrame, member: DataFrame, bits: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within band groups between sets that are in different components.
+
+    One of the two is in another component than its centre. The full sets are compared
+    within the join, so that only links leave it.
+    """
+    label = groups.join(member.toDF("id", "own"), "id", "left").join(
+        member.toDF("centre", "of_centre"), "centre", "left"
+    )
+    own, of_centre = F.coalesce("own", "id"), F.coalesce("of_centre", "centre")
+    label = label.select("band", "id", own.alias("own"), (own != of_centre).alias("apart"))
+    apart = label.where("apart").drop("apart")
+    others = label.drop("apart").join(apart.select("band").distinct(), "band", "left_semi")
+    sets = texts.mapInArrow(_shingles, "id long, shingles array<long>")
+    left, right = (
+        rows.join(bits, "id").join(sets, "id").select("band", "id", "own", "bits", "shingles").alias(side)
+        for rows, side in ((apart, "a"), (others, "b"))
+    )
+    shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    union = F.size("a.shingles") + F.size("b.shingles") - shared
+    pairs = left.join(
+        right,
+        (F.col("a.band") == F.col("b.band"))
+        & (F.col("a.own") != F.col("b.own"))
+        & (estimated_similarity(F.col("a.bits"), F.col("b.bits")) >= percent / 100 - MARGIN)
+        & (100 * shared >= percent * union),
+    )
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def _likely(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
     both = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
     return both.where(
