@@ -6,8 +6,8 @@ key are candidates; the share of equal low bits, corrected for chance agreement,
 which candidates are compared on their full sets.
 
 Groups of candidates are never paired within themselves. First every set is compared
-with one centre, the smallest id of a band group. After the confirmed links are joined
-into components, only sets outside their centre's component meet the rest of the group.
+with two centres, the smallest and the largest id of band groups. After the confirmed links are joined
+into components, only sets outside the smallest one's component meet the rest of the group.
 """
 
 from __future__ import annotations
@@ -166,7 +166,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     first = sketches.join(sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     keyed = first.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
-    centres = keyed.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n"))
+    centres = keyed.groupBy("band").agg(
+        F.min("id").alias("centre"), F.max("id").alias("last"), F.count("*").alias("n")
+    )
     groups = saved(
         keyed.join(centres.where("n > 1").drop("n"), "band"), folder, "groups"
     )
@@ -179,9 +181,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         docs.join(bits.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), folder, "texts"
     )
 
-    shared = groups.where("id != centre").groupBy("id", "centre").agg(F.count("*").alias("n"))
-    nearest = shared.groupBy("id").agg(F.max_by("centre", F.struct("n", -F.col("centre"))).alias("b"))
-    likely = _likely(nearest.select(F.col("id").alias("a"), "b"), bits, percent)
+    nearest = [_nearest(groups.select("id", F.col(c).alias("centre"))) for c in ("centre", "last")]
+    likely = _likely(nearest[0].unionByName(nearest[1]).distinct(), bits, percent)
     links = saved(confirmed_links(likely, texts, percent), folder, "links")
     member = components(links, f"{folder}/first")
 
@@ -199,7 +200,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 def _links_apart(groups: DataFrame, member: DataFrame, bits: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within band groups between sets that are in different components.
 
-    One of the two is in another component than its centre. The full sets are compared
+    One of the two is in another component than the group's smallest. The full sets are compared
     within the join, so that only links leave it.
     """
     label = groups.join(member.toDF("id", "own"), "id", "left").join(
@@ -226,6 +227,13 @@ def _links_apart(groups: DataFrame, member: DataFrame, bits: DataFrame, texts: D
     return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
+def _nearest(centres: DataFrame) -> DataFrame:
+    """The centre (b) with which each set (a) shares most bands."""
+    shared = centres.where("id != centre").groupBy("id", "centre").agg(F.count("*").alias("n"))
+    best = F.max_by("centre", F.struct("n", -F.col("centre")))
+    return shared.groupBy(F.col("id").alias("a")).agg(best.alias("b"))
+
+
 def _likely(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
     both = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
     return both.where(
