@@ -627,11 +627,16 @@ def _plan_requests(tables: Tables) -> DataFrame:
             .select("mobile_no", "plan_name").dropDuplicates())
 
 
+def _asked_plans(requests: DataFrame) -> DataFrame:
+    """Requested (account, plan name) pairs in the spelling that reports use, once each."""
+    return requests.select(mobile("mobile_no").alias("mobile_no"),
+                           F.lower(F.rtrim("plan_name")).alias("plan_name")).distinct()
+
+
 def remaining_plan_amount(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Per (account, plan name), the unpaid remainder of the account's latest payment on a
     plan of that name; null when it has none."""
-    reqs = requests.select("mobile_no", "plan_name") if requests is not None \
-        else _plan_requests(tables)
+    reqs = _asked_plans(requests) if requests is not None else _plan_requests(tables)
     candidates = (_priced_process_payments(tables)
                   .filter(F.col("_m").isNotNull())
                   .join(_plan_names(tables), "plan_id")
@@ -673,8 +678,7 @@ def extra_plan_amount(tables: Tables, requests: DataFrame | None = None, *,
 
     Without ``own_payments`` the candidates are first reduced to the latest payment per
     plan id (a few dozen rows), so subscribers are never paired with every payment."""
-    reqs = requests.select("mobile_no", "plan_name") if requests is not None \
-        else _plan_requests(tables)
+    reqs = _asked_plans(requests) if requests is not None else _plan_requests(tables)
     priced = _priced_process_payments(tables).filter(F.col("plan_id").isNotNull())
     extra = _extra(F.col("amount"), F.col("price"))
     names = _plan_names(tables)

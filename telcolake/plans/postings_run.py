@@ -197,8 +197,9 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
     for kind in DAY_ORDER:
         try:
             batches[kind] = spark.read.parquet(table_path(requests_root, kind))
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # a batch that is there but can't be read must not be left out
 
     def build(attempt_root: str) -> Mapping[str, list[str]]:
         layout = {name: list(paths) for name, paths in base.items()}

@@ -100,3 +100,13 @@ def test_plan_subscribers_per_requested_day(spark):
     """
     assert_matches_sql(reports.plan_subscribers_on_date(t, plan_requests=reqs), root, sql,
                        {"requests": reqs})
+
+
+def test_plan_amounts_for_requests_in_other_spellings(spark):
+    t = load_tables(spark, data_dir("odd"))
+    for report in (reports.remaining_plan_amount, reports.extra_plan_amount):
+        every = report(t)
+        spelled = every.select(F.concat("mobile_no", F.lit(" ")).alias("mobile_no"),
+                               F.upper("plan_name").alias("plan_name"))
+        asked = report(t, spelled.unionByName(spelled))
+        assert sorted(map(str, asked.collect())) == sorted(map(str, every.collect()))

@@ -47,10 +47,21 @@ def _check(spark, fn, sql):
     assert_matches_sql(fn(t), None, sql, extra)
 
 
-def test_shop_views(spark):
-    _check(spark, views.shop_directory, views.SHOP_DIRECTORY_SQL)
-    _check(spark, views.online_shop_vouchers, views.ONLINE_SHOP_VOUCHERS_SQL)
-    _check(spark, views.physical_shop_vouchers, views.PHYSICAL_SHOP_VOUCHERS_SQL)
+def test_shop_directory(spark):
+    rows = {r.shop_id: r for r in views.shop_directory(_tables(spark)).collect()}
+    assert set(rows) == {1, 2, 3}
+    assert (rows[1].in_person, rows[1].online, rows[1].channels) == (
+        ("street", "9-5"), ("https://one.example", 4), 2)
+    assert (rows[2].name, rows[2].in_person, rows[2].online, rows[2].channels) == ("two", None, None, 0)
+    assert (rows[3].in_person, rows[3].online, rows[3].channels) == (("road", None), None, 1)
+
+
+def test_vouchers_redeemed_at_shops(spark):
+    t = _tables(spark)
+    assert [tuple(r) for r in views.online_shop_vouchers(t).collect()] == [
+        (1, "https://one.example", "one", D1, 70, 5, 1)]
+    assert sorted(tuple(r) for r in views.physical_shop_vouchers(t).collect()) == [
+        (1, "street", "one", D1, 70, 5, 1), (3, "road", "three", None, None, None, None)]
 
 
 def test_tickets(spark):

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -160,3 +161,12 @@ def test_integrity_jobs_write(spark, tmp_path):
                                                 str(tmp_path / "usage_q"))
     again = integrity.dedupe_usage_feed({"plan_usage": deduped})
     assert rows_of(again) == rows_of(deduped)
+
+
+def test_daily_run_refuses_a_batch_it_cannot_read(spark, tmp_path):
+    # An unfinished write, as a stopped job leaves it.
+    (tmp_path / "requests" / f"{postings_run.DAY_ORDER[0]}.parquet" / "_temporary").mkdir(parents=True)
+    with pytest.raises(AnalysisException):
+        postings_run.run_daily_postings(spark, data_dir("odd"), str(tmp_path / "requests"),
+                                        str(tmp_path / "out"), as_of=AS_OF)
+    assert not (tmp_path / "out").exists()
