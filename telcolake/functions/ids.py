@@ -17,46 +17,35 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of requests numbered by one task.
+# Target number of requests numbered by one task, and the fewest ranges of any batch.
 ROWS_PER_RANGE = 1_000_000
+LEAST_RANGES = 4
 
 
 def _cut_points(batch: DataFrame, seq: str) -> list[float]:
     """Approximate quantiles of ``seq`` splitting the batch into ranges of about
     ROWS_PER_RANGE rows (rank error at most a quarter of a range)."""
-    n = batch.count()
-    ranges = max(1, math.ceil(n / ROWS_PER_RANGE))
-    if ranges == 1:
-        return []
+    ranges = max(LEAST_RANGES, math.ceil(batch.count() / ROWS_PER_RANGE))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = batch.stat.approxQuantile(seq, probs, 1 / (4 * ranges))
     return sorted(set(cuts))
 
 
-def _bucketed(batch: DataFrame, seq: str, cuts: list[float]) -> DataFrame:
+def _with_range(batch: DataFrame, seq: str) -> DataFrame:
     """``batch`` with ``_range``, a range index that never decreases as ``seq`` grows."""
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_seq_value",
-                            outputCol="_range")
+    cuts = _cut_points(batch, seq) or [0.0]  # an empty batch has no cut points
+    splits = [-math.inf, *cuts, math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_seq_value", outputCol="_range")
     return bucketizer.transform(batch.withColumn("_seq_value", F.col(seq).cast("double"))) \
         .drop("_seq_value")
 
 
-def _with_range(batch: DataFrame, seq: str) -> DataFrame:
-    """``batch`` with ``_range`` (0 for every row when one range holds the batch)."""
-    cuts = _cut_points(batch, seq)
-    return _bucketed(batch, seq, cuts) if cuts else batch.withColumn("_range", F.lit(0.0))
-
-
 def rank_in_batch(batch: DataFrame, seq: str = "request_seq", out: str = "_k") -> DataFrame:
     """``batch`` with ``out`` = 1 for the smallest ``seq``, 2 for the next, and so on.
 
     ``seq`` must be unique and non-null. The result does not depend on how the batch is
     split or ordered on input."""
-    cuts = _cut_points(batch, seq)
-    if not cuts:
-        # At most ROWS_PER_RANGE requests: one task numbers them all.
-        return batch.withColumn(out, F.row_number().over(Window.orderBy(seq)).cast("bigint"))
-    ranged = _bucketed(batch, seq, cuts)
+    ranged = _with_range(batch, seq)
     # One row per range: about count / ROWS_PER_RANGE rows, so it is safe to broadcast.
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -35,29 +35,44 @@ from telcolake.sources.tables import Tables
 AS_OF_SQL = params.AS_OF.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def accounts(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
-    """Account keys: ``mobile_no`` as stored plus its trimmed form ``_m`` for matching.
+def accounts(tables: Tables, requests: DataFrame | None = None, *columns: str) -> DataFrame:
+    """Account keys: ``mobile_no`` as stored plus its trimmed form ``_m`` for matching,
+    and further ``columns`` of the account.
 
     With ``requests`` (a DataFrame with a ``mobile_no`` column) only those accounts are
     answered."""
-    acc = tables["customer_account"].select("mobile_no", mobile("mobile_no").alias("_m"))
+    acc = tables["customer_account"].select("mobile_no", mobile("mobile_no").alias("_m"), *columns)
     if requests is not None:
         wanted = requests.select(mobile("mobile_no").alias("_m")).dropDuplicates()
         acc = acc.join(wanted, "_m", "left_semi")
     return acc
 
 
+def asked_numbers(tables: Tables, requests: DataFrame | None = None, *columns: str) -> DataFrame:
+    """Like ``accounts``, but requested numbers without an account are answered too, with
+    null ``columns``. For reports that give one value for every number."""
+    acc = accounts(tables, None, *columns)
+    if requests is None:
+        return acc
+    wanted = requests.select(mobile("mobile_no").alias("_m")).dropDuplicates()
+    return (wanted.join(acc, "_m", "left")
+            .withColumn("mobile_no", F.coalesce("mobile_no", "_m")))
+
+
 def _successful_payments(tables: Tables) -> DataFrame:
     return tables["payment"].filter(enum_is("status", "successful"))
 
 
 # ---------------------------------------------------------------- payment vs price
 
-def _priced_process_payments(tables: Tables) -> DataFrame:
-    """process_payment rows with the payment's amount and mobile and the plan's price."""
+def _priced_process_payments(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
+    """process_payment rows, or the distinct (payment_id, plan_id) pairs of ``requests``,
+    with the payment's amount and mobile and the plan's price."""
+    pairs = (tables["process_payment"].select("payment_id", "plan_id") if requests is None
+             else requests.select("payment_id", "plan_id").dropDuplicates())
     pay = tables["payment"].select("payment_id", "amount", mobile("mobile_no").alias("_m"))
     plans = tables["service_plan"].select("plan_id", "price")
-    return (tables["process_payment"].select("payment_id", "plan_id")
+    return (pairs
             .join(pay, "payment_id", "left")
             .join(plans, "plan_id", "left"))
 
@@ -70,9 +85,10 @@ def _extra(amount: F.Column, price: F.Column) -> F.Column:
     return F.when(amount > price, money(amount - price)).otherwise(zero_money())
 
 
-def payment_remaining_balance(tables: Tables) -> DataFrame:
-    """Per processed payment, how much of its plan's price it left unpaid (never null)."""
-    return (_priced_process_payments(tables)
+def payment_remaining_balance(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
+    """Per processed payment, how much of its plan's price it left unpaid (never null).
+    ``requests`` asks for other pairs of payment_id and plan_id; unknown ones give 0."""
+    return (_priced_process_payments(tables, requests)
             .select("payment_id", "plan_id",
                     _remaining(F.col("amount"), F.col("price")).alias("remaining_balance")))
 
@@ -87,9 +103,10 @@ LEFT JOIN service_plan s ON s.plan_id = pp.plan_id
 """
 
 
-def payment_extra_amount(tables: Tables) -> DataFrame:
-    """Per processed payment, how much it paid beyond its plan's price (never null)."""
-    return (_priced_process_payments(tables)
+def payment_extra_amount(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
+    """Per processed payment, how much it paid beyond its plan's price (never null).
+    ``requests`` asks for other pairs of payment_id and plan_id; unknown ones give 0."""
+    return (_priced_process_payments(tables, requests)
             .select("payment_id", "plan_id",
                     _extra(F.col("amount"), F.col("price")).alias("extra_amount")))
 
@@ -190,33 +207,26 @@ def _plan_rows(tables: Tables) -> DataFrame:
     return tables["service_plan"].select(*PLAN_COLUMNS)
 
 
-# Largest plan catalogue the account-by-plan reports accept. The catalogue is a fixed
-# dimension (tens of plans); a larger one means the input is not a plan catalogue.
-MAX_CATALOGUE = 10_000
+# Groups of accounts that each meet their own copy of the plan catalogue.
+ACCOUNT_GROUPS = 64
 
 
-def _product_with_plans(keys: DataFrame, tables: Tables) -> DataFrame:
-    """Each key row paired with every plan of the catalogue.
+def _with_every_plan(keys: DataFrame, tables: Tables) -> DataFrame:
+    """Each account (``_m``) with every plan of the catalogue.
 
-    The catalogue's plan ids (checked to be at most MAX_CATALOGUE) become an array
-    literal that each key row explodes; the plan columns are then attached with a
-    broadcast hash join on plan_id. The work is linear in the keys, which are never
-    shuffled."""
-    ids = [r[0] for r in tables["service_plan"].select("plan_id")
-           .limit(MAX_CATALOGUE + 1).collect()]
-    if len(ids) > MAX_CATALOGUE:
-        raise ValueError(f"plan catalogue has more than {MAX_CATALOGUE} plans")
-    catalogue = F.array(*[F.lit(i).cast("bigint") for i in ids]) if ids else \
-        F.array().cast("array<bigint>")
-    return (keys.withColumn("plan_id", F.explode(catalogue))
-            .join(F.broadcast(_plan_rows(tables)), "plan_id"))
+    The catalogue is repeated once per group of accounts and joined on the group, so
+    Spark may broadcast it while it is small and shuffles both sides evenly if not."""
+    groups = F.sequence(F.lit(0), F.lit(ACCOUNT_GROUPS - 1)).cast("array<bigint>")
+    plans = _plan_rows(tables).withColumn("_group", F.explode(groups))
+    grouped = keys.withColumn("_group", F.pmod(F.xxhash64("_m"), F.lit(ACCOUNT_GROUPS)).cast("bigint"))
+    return grouped.join(plans, "_group").drop("_group")
 
 
 def unsubscribed_plans(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Every plan, for each account that has no subscription at all."""
     subscribed = tables["subscription"].select(mobile("mobile_no").alias("_m"))
-    lonely = accounts(tables, requests).join(subscribed, "_m", "left_anti").select("mobile_no")
-    return _product_with_plans(lonely, tables).select("mobile_no", *PLAN_COLUMNS)
+    lonely = accounts(tables, requests).join(subscribed, "_m", "left_anti")
+    return _with_every_plan(lonely, tables).select("mobile_no", *PLAN_COLUMNS)
 
 
 UNSUBSCRIBED_PLANS_SQL = """
@@ -230,7 +240,7 @@ WHERE NOT EXISTS (SELECT 1 FROM subscription s WHERE rtrim(s.mobile_no) = rtrim(
 def unsubscribed_plans_per_plan(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
     """For each account, every plan it does not subscribe to (any status)."""
     subscribed = tables["subscription"].select(mobile("mobile_no").alias("_m"), "plan_id")
-    pairs = _product_with_plans(accounts(tables, requests), tables)
+    pairs = _with_every_plan(accounts(tables, requests), tables)
     return (pairs.join(subscribed, ["_m", "plan_id"], "left_anti")
             .select("mobile_no", *PLAN_COLUMNS))
 
@@ -456,20 +466,27 @@ def _current_usage(tables: Tables, as_of: dt.datetime) -> DataFrame:
         (F.col("start_date") <= day) & (F.col("end_date") >= F.trunc(day, "month")))
 
 
+# Parts into which the usage of every line is split where a line may hold much of the feed.
+LINE_PARTS = 8
+
+
 def current_month_usage(tables: Tables, requests: DataFrame | None = None, *,
                         as_of: dt.datetime = params.AS_OF) -> DataFrame:
     """Usage running in the month of ``as_of``, repeated once per active subscription of
     the account (whatever its plan).
 
     Active subscriptions are counted per line first; each usage row is then repeated
-    that many times, so no many-to-many join is ever planned."""
+    that many times, so no many-to-many join is ever planned. The usage of one line is
+    spread over LINE_PARTS tasks, each with its own copy of the line's count."""
     active = (tables["subscription"].filter(enum_is("status", "active"))
               .groupBy(mobile("mobile_no").alias("_m"))
               .agg(F.count(F.lit(1)).alias("_n")))
     usage = _current_usage(tables, as_of).select(
-        mobile("mobile_no").alias("_m"), "data_consumption", "minutes_used", "sms_sent")
-    keys = accounts(tables, requests).join(active, "_m")
-    return (usage.join(keys, "_m")
+        mobile("mobile_no").alias("_m"), "data_consumption", "minutes_used", "sms_sent",
+        F.pmod(F.hash("usage_id"), F.lit(LINE_PARTS)).alias("_part"))
+    keys = (accounts(tables, requests).join(active, "_m")
+            .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1)))))
+    return (usage.join(keys, ["_m", "_part"])
             .select("mobile_no", "data_consumption", "minutes_used", "sms_sent",
                     F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
             .drop("_copy"))
@@ -524,8 +541,7 @@ def account_payment_points(tables: Tables, requests: DataFrame | None = None, *,
               .filter(F.col("date_of_payment") >= cutoff)
               .groupBy(mobile("mobile_no").alias("_m"))
               .agg(F.count(F.lit(1)).alias("n")))
-    acc = tables["customer_account"].select(mobile("mobile_no").alias("_m"), "point")
-    keys = accounts(tables, requests).join(acc, "_m")
+    keys = asked_numbers(tables, requests, "point")
     n = F.coalesce("n", F.lit(0).cast("bigint"))
     return (keys.join(counts, "_m", "left")
             .select("mobile_no", n.alias("transactions"),
@@ -557,7 +573,7 @@ def account_payment_points_earned(tables: Tables, requests: DataFrame | None = N
     per_account = (recent.join(earned, "payment_id", "left")
                    .groupBy("_m")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("pts").alias("pts")))
-    return (accounts(tables, requests).join(per_account, "_m", "left")
+    return (asked_numbers(tables, requests).join(per_account, "_m", "left")
             .select("mobile_no", F.coalesce("n", F.lit(0).cast("bigint")).alias("transactions"),
                     F.col("pts").alias("points_earned")))
 
@@ -605,12 +621,13 @@ def largest_successful_payments(tables: Tables, requests: DataFrame | None = Non
 
 
 def payment_on_date(tables: Tables, *, days: DataFrame | None = None) -> DataFrame:
-    """Per day with payments, the highest payment id of that day (any status)."""
+    """Per day with payments, the highest payment id of that day (any status); each of
+    the requested ``days`` (``on_date``) has a row, with a null id if nothing was paid."""
     pay = tables["payment"].filter(F.col("date_of_payment").isNotNull())
     out = pay.groupBy("date_of_payment").agg(F.max("payment_id").alias("payment_id"))
     if days is not None:
-        out = out.join(days.select(F.col("on_date").alias("date_of_payment")).dropDuplicates(),
-                       "date_of_payment", "left_semi")
+        wanted = days.select(F.col("on_date").alias("date_of_payment")).dropDuplicates()
+        out = wanted.join(out, "date_of_payment", "left")
     return out
 
 
@@ -760,10 +777,8 @@ def wallet_average_transfer(tables: Tables, requests: DataFrame | None = None, *
             .groupBy(F.col("wallet_id1").alias("wallet_id"))
             .agg((F.sum("amount") * 100).cast("bigint").alias("_c"),
                  F.count("amount").alias("_n")))
-    wallets = tables["wallet"].select("wallet_id")
-    if requests is not None:
-        wallets = wallets.join(requests.select("wallet_id").dropDuplicates(), "wallet_id",
-                               "left_semi")
+    wallets = (tables["wallet"].select("wallet_id") if requests is None
+               else requests.select("wallet_id").dropDuplicates())
     return (wallets.join(sent, "wallet_id", "left")
             .select("wallet_id", _mean_in_cents().alias("average_transfer")))
 
@@ -812,7 +827,7 @@ def mobile_has_wallet(tables: Tables, requests: DataFrame | None = None) -> Data
     carried = (tables["wallet"].filter(F.col("mobile_no").isNotNull())
                .select(mobile("mobile_no").alias("_m")).dropDuplicates()
                .withColumn("_hit", F.lit(True)))
-    return (accounts(tables, requests).join(carried, "_m", "left")
+    return (asked_numbers(tables, requests).join(carried, "_m", "left")
             .select("mobile_no", F.coalesce("_hit", F.lit(False)).alias("has_wallet")))
 
 
@@ -857,7 +872,7 @@ def highest_voucher(tables: Tables, requests: DataFrame | None = None) -> DataFr
     best = (tables["voucher"].filter(F.col("mobile_no").isNotNull())
             .groupBy(mobile("mobile_no").alias("_m"))
             .agg(F.max_by("voucher_id", order).alias("voucher_id")))
-    return accounts(tables, requests).join(best, "_m", "left").select("mobile_no", "voucher_id")
+    return asked_numbers(tables, requests).join(best, "_m", "left").select("mobile_no", "voucher_id")
 
 
 HIGHEST_VOUCHER_SQL = """
@@ -868,16 +883,21 @@ FROM customer_account a
 """
 
 
-def wallet_plan_cashback(tables: Tables) -> DataFrame:
+def wallet_plan_cashback(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Cashback credited to each wallet from benefits each plan provides; a benefit
-    provided by two plans counts for both."""
+    provided by two plans counts for both. Each requested pair of wallet_id and plan_id
+    has a row, with a null amount if there was no such cashback."""
     links = tables["plan_provides_benefits"].select("benefit_id", "plan_id").dropDuplicates()
     cash = (tables["cashback"].filter(F.col("wallet_id").isNotNull())
             .groupBy("wallet_id", "benefit_id").agg(F.sum("amount").alias("amount")))
-    return (cash.join(links, "benefit_id")
-            .filter(F.col("plan_id").isNotNull())
-            .groupBy("wallet_id", "plan_id")
-            .agg(F.sum("amount").alias("cashback_amount")))
+    out = (cash.join(links, "benefit_id")
+           .filter(F.col("plan_id").isNotNull())
+           .groupBy("wallet_id", "plan_id")
+           .agg(F.sum("amount").alias("cashback_amount")))
+    if requests is None:
+        return out
+    wanted = requests.select("wallet_id", "plan_id").dropDuplicates()
+    return wanted.join(out, ["wallet_id", "plan_id"], "left")
 
 
 WALLET_PLAN_CASHBACK_SQL = """
@@ -910,10 +930,8 @@ WHERE o.sms_offered > 0
 def unresolved_ticket_count(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Per profile, support tickets across its accounts whose status is known and not
     Resolved (any spelling)."""
-    profiles = tables["customer_profile"].select("national_id")
-    if requests is not None:
-        profiles = profiles.join(requests.select("national_id").dropDuplicates(), "national_id",
-                                 "left_semi")
+    profiles = (tables["customer_profile"].select("national_id") if requests is None
+                else requests.select("national_id").dropDuplicates())
     open_per_line = (tables["technical_support_ticket"]
                      .filter(F.col("status").isNotNull() & ~enum_is("status", "Resolved"))
                      .groupBy(mobile("mobile_no").alias("_m"))
@@ -994,10 +1012,9 @@ def dormant_lines(tables: Tables, requests: DataFrame | None = None, *,
     last_pay = (tables["payment"].filter(F.col("date_of_payment").isNotNull())
                 .groupBy(mobile("mobile_no").alias("_m"))
                 .agg(F.max("date_of_payment").alias("last_payment_date")))
-    acc = tables["customer_account"].select(mobile("mobile_no").alias("_m"), "balance")
     quiet = ((F.col("last_usage_date").isNull() | (F.col("last_usage_date") < day))
              & (F.col("last_payment_date").isNull() | (F.col("last_payment_date") < day)))
-    return (accounts(tables, requests).join(acc, "_m")
+    return (accounts(tables, requests, "balance")
             .join(last_use, "_m", "left").join(last_pay, "_m", "left")
             .filter(quiet)
             .select("mobile_no", "balance", "last_usage_date", "last_payment_date"))
@@ -1178,9 +1195,8 @@ def line_lifetime_value(tables: Tables, requests: DataFrame | None = None) -> Da
                 .groupBy(mobile("mobile_no").alias("_m"))
                 .agg(F.count(F.lit(1)).alias("vouchers_redeemed"),
                      F.sum("value").alias("voucher_value")))
-    owners = tables["customer_account"].select(mobile("mobile_no").alias("_m"), "national_id")
     zero = F.lit(0).cast("bigint")
-    return (accounts(tables, requests).join(owners, "_m")
+    return (accounts(tables, requests, "national_id")
             .join(pays, "_m", "left").join(vouchers, "_m", "left")
             .join(cash, "national_id", "left")
             .select("mobile_no", F.coalesce("payments", zero).alias("payments"), "paid",

@@ -35,6 +35,11 @@ def test_numbering_splits_a_dense_cluster_evenly(spark, monkeypatch):
     assert got == {s: k for k, s in enumerate(sorted(seqs), start=1)}
 
 
+def test_small_batches_are_numbered_in_parallel_too(spark):
+    batch = spark.createDataFrame([(s,) for s in range(100)], "request_seq bigint")
+    assert ids._with_range(batch, "request_seq").select("_range").distinct().count() > 1
+
+
 def test_numbering_empty_table_and_batch(spark):
     empty = spark.createDataFrame([], "payment_id bigint")
     batch = spark.createDataFrame([(3,), (1,)], "request_seq bigint")

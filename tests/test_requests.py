@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from helpers import assert_matches_sql, data_dir
+from helpers import assert_matches_sql, data_dir, frame
 from telcolake.operators import reports
 from telcolake.sources.tables import load_tables
 
@@ -110,3 +110,44 @@ def test_plan_amounts_for_requests_in_other_spellings(spark):
                                F.upper("plan_name").alias("plan_name"))
         asked = report(t, spelled.unionByName(spelled))
         assert sorted(map(str, asked.collect())) == sorted(map(str, every.collect()))
+
+
+def test_every_requested_key_has_one_answer(spark):
+    t = load_tables(spark, data_dir("odd"))
+    t = {name: t[name] for name in t} | {
+        "technical_support_ticket": frame(spark, "technical_support_ticket", []),
+        "plan_provides_benefits": frame(spark, "plan_provides_benefits", []),
+    }
+
+    def ask(rows, schema):
+        # Keys that no table holds, each asked for twice.
+        return spark.createDataFrame(rows * 2, schema)
+
+    number = ask([("09999999999 ",)], "mobile_no string")
+    day = dt.date(1999, 1, 1)
+    answers = [
+        (reports.account_payment_points(t, number), ("09999999999", 0, None)),
+        (reports.mobile_has_wallet(t, number), ("09999999999", False)),
+        (reports.highest_voucher(t, number), ("09999999999", None)),
+        (reports.wallet_average_transfer(t, ask([(-5,)], "wallet_id bigint")), (-5, None)),
+        (reports.unresolved_ticket_count(t, ask([(-5,)], "national_id bigint")), (-5, 0)),
+        (reports.payment_on_date(t, days=ask([(day,)], "on_date date")), (day, None)),
+        (reports.payment_remaining_balance(t, ask([(-5, -6)], "payment_id bigint, plan_id bigint")), (-5, -6, 0)),
+        (reports.payment_extra_amount(t, ask([(-5, -6)], "payment_id bigint, plan_id bigint")), (-5, -6, 0)),
+        (reports.wallet_plan_cashback(t, ask([(-5, -6)], "wallet_id bigint, plan_id bigint")), (-5, -6, None)),
+    ]
+    for found, expected in answers:
+        assert [tuple(r) for r in found.collect()] == [expected]
+
+
+def test_any_size_of_plan_catalogue(spark):
+    # Made-up plans, more than any operator sells.
+    t = load_tables(spark, data_dir("odd"))
+    plans = spark.range(12_000).withColumnRenamed("id", "plan_id")
+    names = [f for f in t["service_plan"].schema if f.name != "plan_id"]
+    plans = plans.select("plan_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in names])
+    number = t["customer_account"].filter("mobile_no is not null").select("mobile_no").distinct().limit(1)
+    tables = {name: t[name] for name in t} | {
+        "service_plan": plans.select(*t["service_plan"].columns), "subscription": t["subscription"].limit(0)}
+    found = reports.unsubscribed_plans(tables, number)
+    assert found.select("plan_id").distinct().count() == 12_000
