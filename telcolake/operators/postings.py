@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from telcolake import params
 from telcolake.functions.columns import as_of_date, canonical_enum, enum_in, enum_is, key_text, mobile
-from telcolake.functions.ids import highest_id, rank_in_batch, with_next_id
+from telcolake.functions.ids import rank_in_batch, with_next_id
 from telcolake.schema import MONEY1, MONEY2, PAYMENT_METHODS, SCHEMAS
 from telcolake.sources.tables import Tables
 
@@ -110,25 +110,31 @@ def raise_balances(accounts: DataFrame, accepted: DataFrame) -> DataFrame:
     return _apply_delta(accounts, mobile("mobile_no"), deltas, "balance", MONEY1)
 
 
+def check_topups(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Top-up requests with their ``outcome``: accepted, ``bad_payment_method`` (a method
+    other than cash or credit) or ``unknown_account``. No request affects another's."""
+    columns = ["request_seq", "mobile_no", "amount", "payment_method"]
+    reason = _first_reason((_method_ok(), "bad_payment_method"),
+                           (F.col("_account"), "unknown_account"))
+    return (_with_account_check(requests.select(*columns), tables)
+            .select(*columns, reason.alias("outcome")))
+
+
 def post_balance_payments(tables: Tables, requests: DataFrame, *,
-                          as_of: dt.datetime = params.AS_OF, issued_before: int = 0,
-                          id_base: int | None = None) -> Posting:
+                          as_of: dt.datetime = params.AS_OF) -> Posting:
     """Record each top-up as a successful payment dated the day of ``as_of`` and raise
     the account balance by the sum of its accepted amounts.
 
-    Requests: request_seq, mobile_no, amount, payment_method. Rejects:
-    ``bad_payment_method`` (a method other than cash or credit), ``unknown_account``.
-    ``id_base`` is the highest payment id of the table when the caller already knows it
-    (a stream computes it once); ``issued_before`` counts ids issued past it by earlier
-    batches of a stream."""
-    checked = (_with_account_check(requests.select("request_seq", "mobile_no", "amount",
-                                                   "payment_method"), tables)
-               .withColumn("outcome", _first_reason((_method_ok(), "bad_payment_method"),
-                                                    (F.col("_account"), "unknown_account"))))
-    ranked = rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED))
-    base = highest_id(tables["payment"], "payment_id") if id_base is None else id_base
-    accepted = ranked.withColumn(
-        "payment_id", (F.lit(base + issued_before) + F.col("_k")).cast("bigint"))
+    Requests: request_seq, mobile_no, amount, payment_method. Rejects are those of
+    ``check_topups``."""
+    return book_topups(tables, check_topups(tables, requests), as_of=as_of)
+
+
+def book_topups(tables: Tables, checked: DataFrame, *,
+                as_of: dt.datetime = params.AS_OF) -> Posting:
+    """Post requests that ``check_topups`` has checked."""
+    accepted = with_next_id(rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED)),
+                            tables["payment"], "payment_id")
     account = raise_balances(tables["customer_account"], accepted)
     new_payments = topup_payment_rows(accepted, as_of)
     payment = tables["payment"].unionByName(new_payments)

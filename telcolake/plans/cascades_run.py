@@ -4,8 +4,8 @@ Each job reads the snapshot (a folder of tables or a published snapshot) and a b
 of keys. When nothing blocks, it publishes the next snapshot under ``<out>`` the same
 restart-safe way as the posting jobs, rewriting only the tables the batch changed and
 listing the changes as its ``changes`` table. When the batch is blocked, only the
-blockers are written, to ``<out>/changes.parquet``, and no snapshot is published. The
-input snapshot is never modified.
+blockers are written, for ``read_changes``, and no snapshot is published; the job can be
+run again once they are gone. The input snapshot is never modified.
 """
 
 from __future__ import annotations
@@ -15,9 +15,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from telcolake.operators import cascades
-from telcolake.plans.postings_run import publish, snapshot_layout
+from telcolake.plans.postings_run import (
+    new_attempt,
+    publish,
+    read_manifest,
+    snapshot_layout,
+    write_manifest,
+)
 from telcolake.sources.tables import Tables, read_layout, table_path, write_table
 
+BLOCKED = "_blocked"
+
 
 def _run(spark: SparkSession, snapshot_root: str, keys_path: str, out_root: str,
          operator: Callable[[Tables, DataFrame], cascades.Change]) -> bool:
@@ -27,7 +35,11 @@ def _run(spark: SparkSession, snapshot_root: str, keys_path: str, out_root: str,
     tables = read_layout(spark, base)
     change = operator(tables, spark.read.parquet(keys_path))
     if not change.tables:
-        write_table(change.changes, out_root, "changes")
+        attempt = new_attempt()
+        folder = f"{out_root.rstrip('/')}/{attempt}"
+        write_table(change.changes, folder, "changes")
+        write_manifest(spark, out_root, BLOCKED, attempt,
+                       {"changes": [table_path(folder, "changes")]})
         return False
 
     def build(attempt_root: str) -> dict[str, list[str]]:
@@ -69,5 +81,8 @@ def run_rename_national_ids(spark: SparkSession, snapshot_root: str, pairs_path:
 
 
 def read_changes(spark: SparkSession, out_root: str) -> DataFrame:
-    """The change list of a blocked run (the published snapshot carries its own)."""
-    return spark.read.parquet(table_path(out_root, "changes"))
+    """What blocked the latest blocked run (a published snapshot carries its own changes)."""
+    found = read_manifest(spark, out_root, BLOCKED, latest=True)
+    if found is None:
+        raise FileNotFoundError(f"no blocked run under {out_root}")
+    return spark.read.parquet(*found[1]["changes"])

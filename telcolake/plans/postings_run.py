@@ -1,11 +1,12 @@
 """Posting jobs: apply request batches to a snapshot and publish the next snapshot.
 
-Publishing is restart-safe without deleting anything: each attempt writes into its
-own folder ``<out>/attempt=<id>/``, and the snapshot becomes visible only when the
-manifest ``<out>/_published`` is written (a write that fails if it exists). A
-restarted job that finds the manifest does nothing, so no request is applied twice;
-an attempt that stopped half way is never read. Because a posting is a pure function
-of its inputs, every attempt would publish the same tables.
+Publishing is restart-safe without deleting anything: each attempt writes its tables
+into its own folder ``<out>/attempt=<id>/`` and then its own manifest below
+``<out>/_published/``. The first complete manifest is the snapshot. An attempt that
+stopped half way, even while writing its manifest, is never read and blocks no other.
+A job that finds a published snapshot does nothing, so no request is applied twice.
+Of two attempts at the same time one counts; both wrote the same tables, because a
+posting is a pure function of its inputs.
 
 The manifest lists, per table, the Parquet folders whose rows make it. Tables a day
 does not touch keep the folders of the previous snapshot, and a table that only gains
@@ -22,7 +23,6 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ from telcolake.operators import postings
 from telcolake.sources.tables import (
     Tables,
     folder_layout,
+    read_if_there,
     read_layout,
     table_path,
 )
@@ -121,33 +122,52 @@ def checkpointed(kind: str, snapshot: dict[str, DataFrame], names: set[str]) ->
 
 # ---------------------------------------------------------------- publishing
 
-def _marker(out_root: str) -> str:
-    return f"{out_root.rstrip('/')}/_published"
+PUBLISHED = "_published"
+MANIFEST_SCHEMA = "attempt string, table_name string, position int, path string"
 
 
-def _manifest(spark: SparkSession, out_root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_marker(out_root))
-    except AnalysisException:
+def new_attempt() -> str:
+    return f"attempt={uuid.uuid4().hex}"
+
+
+def write_manifest(spark: SparkSession, out_root: str, kind: str, attempt: str,
+                   layout: Mapping[str, list[str]]) -> None:
+    """Record the tables an attempt wrote, in one file that appears whole or not at all."""
+    rows = [(attempt, name, i, path) for name, paths in layout.items()
+            for i, path in enumerate(paths)]
+    (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+     .write.parquet(f"{out_root.rstrip('/')}/{kind}/{attempt}"))
+
+
+def read_manifest(spark: SparkSession, out_root: str, kind: str, *,
+                  latest: bool = False) -> tuple[str, dict[str, list[str]]] | None:
+    """The attempt whose manifest was written first (or ``latest``) and its layout; None
+    when no manifest is complete."""
+    manifests = read_if_there(spark, f"{out_root.rstrip('/')}/{kind}", MANIFEST_SCHEMA,
+                              recursiveFileLookup="true")
+    if manifests is None:
         return None
+    # One row per table folder and attempt.
+    rows = manifests.select("*", F.col("_metadata.file_modification_time").alias("at")).collect()
+    if not rows:
+        return None
+    attempt = (max if latest else min)((r["at"], r["attempt"]) for r in rows)[1]
+    layout: dict[str, list[str]] = {}
+    for row in sorted((r for r in rows if r["attempt"] == attempt), key=lambda r: r["position"]):
+        layout.setdefault(row["table_name"], []).append(row["path"])
+    return attempt, layout
 
 
 def published_attempt(spark: SparkSession, out_root: str) -> str | None:
     """The attempt that published under ``out_root``, if any."""
-    manifest = _manifest(spark, out_root)
-    row = manifest.select("attempt").first() if manifest is not None else None
-    return None if row is None else row["attempt"]
+    found = read_manifest(spark, out_root, PUBLISHED)
+    return found[0] if found else None
 
 
 def published_layout(spark: SparkSession, out_root: str) -> dict[str, list[str]] | None:
     """Table name to Parquet folders of the snapshot published under ``out_root``."""
-    manifest = _manifest(spark, out_root)
-    if manifest is None:
-        return None
-    layout: dict[str, list[str]] = {}
-    for row in manifest.orderBy("table_name", "position").collect():
-        layout.setdefault(row["table_name"], []).append(row["path"])
-    return layout
+    found = read_manifest(spark, out_root, PUBLISHED)
+    return found[1] if found else None
 
 
 def snapshot_layout(spark: SparkSession, root: str) -> dict[str, list[str]]:
@@ -169,17 +189,10 @@ def publish(spark: SparkSession, out_root: str,
     is already published. Returns True when this call published it."""
     if published_attempt(spark, out_root) is not None:
         return False
-    attempt = f"attempt={uuid.uuid4().hex}"
+    attempt = new_attempt()
     layout = build(f"{out_root.rstrip('/')}/{attempt}")
-    rows = [(attempt, name, i, path) for name, paths in layout.items()
-            for i, path in enumerate(paths)]
-    try:
-        spark.createDataFrame(rows, "attempt string, table_name string, position int, "
-                                    "path string").coalesce(1).write.mode(
-            "errorifexists").parquet(_marker(out_root))
-    except AnalysisException:
-        return False
-    return True
+    write_manifest(spark, out_root, PUBLISHED, attempt, layout)
+    return published_attempt(spark, out_root) == attempt
 
 
 def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: str,
@@ -193,13 +206,8 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
     After each batch, its new rows and its rewritten tables are written inside the
     attempt folder and read back, which cuts the lineage; see the module notes."""
     base = snapshot_layout(spark, snapshot_root)
-    batches = {}
-    for kind in DAY_ORDER:
-        try:
-            batches[kind] = spark.read.parquet(table_path(requests_root, kind))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise  # a batch that is there but can't be read must not be left out
+    found = {kind: read_if_there(spark, table_path(requests_root, kind)) for kind in DAY_ORDER}
+    batches = {kind: batch for kind, batch in found.items() if batch is not None}
 
     def build(attempt_root: str) -> Mapping[str, list[str]]:
         layout = {name: list(paths) for name, paths in base.items()}

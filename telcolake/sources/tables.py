@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -79,6 +80,19 @@ def read_layout(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return out
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None,
+                  **options: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None when there is no such path. A path that is
+    there but can't be read raises an error."""
+    reader = spark.read.options(**options)
+    try:
+        return (reader.schema(schema) if schema else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Write a table into a folder that must not exist yet (nothing is overwritten)."""
     df.write.mode("errorifexists").parquet(table_path(root, name))

@@ -1,34 +1,25 @@
-"""Balance top-ups posted as they arrive on a request stream, each exactly once.
-
-Every micro-batch is posted with the same rules as ``post_balance_payments``. What
-carries over between micro-batches is one number, how many requests were accepted
-before, and it is read from a small progress log the job itself appends, so the
-payment ids continue where the previous batch stopped. Requests are expected in
-``request_seq`` order across micro-batches (as a sequenced request feed delivers
-them); then the outcomes, payment ids and balances equal one batch posting of all
-requests, however the stream is split.
-
-Three logs are appended per micro-batch, each row tagged with the batch id: the
-outcomes, the accepted requests with their payment ids, and the accepted count. The
-payment and account tables are derived from the second log. A micro-batch replayed after a failure
-is computed from the same input and the same earlier progress, so it appends
-identical rows, and readers collapse them with ``distinct``. The stream checkpoint
-records which micro-batches are done, so a restart resumes without skipping or
-repeating requests.
+"""Balance top-ups checked as they arrive on a request stream, each posted exactly once.
+
+Every micro-batch is checked with the rules of ``post_balance_payments`` and appended to
+a log with its outcomes. Payment ids follow ``request_seq`` over all requests, so they are
+given when the log is read: the result equals one batch posting of everything that has
+arrived, in whatever order and micro-batches it came. A later request with a lower number
+shifts the ids after it; publish a day's payments once its requests are complete.
+
+A micro-batch replayed after a failure appends identical rows, which the reader
+collapses. The stream checkpoint records which micro-batches are done, so a restart
+neither skips nor repeats requests.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from telcolake import params
-from telcolake.functions.ids import highest_id
 from telcolake.operators import postings
 from telcolake.schema import MONEY1
 from telcolake.sources.tables import Tables
@@ -39,102 +30,34 @@ REQUEST_SCHEMA = StructType([
 ])
 
 
-def _log(out_dir: str, name: str) -> str:
-    return f"{out_dir.rstrip('/')}/{name}"
-
-
-def _read_log(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_log(out_dir, name)).distinct()
-    except AnalysisException:
-        return None
-
-
-class OutOfOrderRequests(ValueError):
-    """A micro-batch holds a request_seq at or below one an earlier batch posted."""
-
-
-def _progress_before(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[int, int | None]:
-    """(requests accepted by earlier micro-batches, highest request_seq they posted)."""
-    progress = _read_log(spark, out_dir, "progress")
-    if progress is None:
-        return 0, None
-    row = (progress.filter(F.col("batch_id") < batch_id)
-           .agg(F.sum("accepted"), F.max("max_seq")).first())
-    return int(row[0] or 0), (None if row[1] is None else int(row[1]))
-
-
-def post_topup_batch(spark: SparkSession, tables: Tables, requests: DataFrame, batch_id: int,
-                     out_dir: str, as_of: dt.datetime, id_base: int | None = None) -> None:
-    """Post one micro-batch and append its outcomes, accepted requests and progress.
-    ``id_base`` is the highest payment id of the snapshot (looked up when not given).
-
-    The batch's requests and outcomes are cached for the three appends, so the posting
-    is computed once; they are released before the next micro-batch. A batch that goes
-    back to a request_seq at or below one already posted raises OutOfOrderRequests,
-    since its ids could no longer equal those of one batch posting."""
-    reqs = requests.select("request_seq", "mobile_no", "amount", "payment_method").persist()
-    accepted_before, last_seq = _progress_before(spark, out_dir, batch_id)
-    first_seq, max_seq = reqs.agg(F.min("request_seq"), F.max("request_seq")).first()
-    if last_seq is not None and first_seq is not None and first_seq <= last_seq:
-        reqs.unpersist()
-        raise OutOfOrderRequests(
-            f"micro-batch {batch_id} starts at request_seq {first_seq}, "
-            f"but {last_seq} was already posted")
-    posting = postings.post_balance_payments(
-        tables, reqs, as_of=as_of, id_base=id_base, issued_before=accepted_before)
-    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-    outcomes = posting.outcomes.select("*", tag).persist()
-    try:
-        outcomes.write.mode("append").parquet(_log(out_dir, "outcomes"))
-        accepted = outcomes.filter(F.col("outcome") == postings.ACCEPTED)
-        (accepted.select("request_seq", "payment_id", "batch_id").join(reqs, "request_seq")
-         .write.mode("append").parquet(_log(out_dir, "payments")))
-        spark.createDataFrame([(batch_id, accepted.count(), max_seq)],
-                              "batch_id bigint, accepted bigint, max_seq bigint").write.mode(
-            "append").parquet(_log(out_dir, "progress"))
-    finally:
-        outcomes.unpersist()
-        reqs.unpersist()
-
-
-def start_topup_stream(spark: SparkSession, tables: Tables, source_dir: str, out_dir: str,
-                       checkpoint_dir: str, *, as_of: dt.datetime = params.AS_OF,
-                       files_per_batch: int | None = None,
+LOG_SCHEMA = StructType([*REQUEST_SCHEMA, StructField("outcome", StringType())])
+
+
+def log_topups(tables: Tables, requests: DataFrame, log_dir: str) -> None:
+    """Check one micro-batch and append it to the log."""
+    postings.check_topups(tables, requests).write.mode("append").parquet(log_dir)
+
+
+def start_topup_stream(spark: SparkSession, tables: Tables, source_dir: str, log_dir: str,
+                       checkpoint_dir: str, *, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Start posting the request files arriving in ``source_dir``. The snapshot's highest
-    payment id is read once here, not once per micro-batch."""
-    id_base = highest_id(tables["payment"], "payment_id")
+    """Start checking the request files that arrive in ``source_dir``."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
 
-    def post(batch: DataFrame, batch_id: int) -> None:
-        post_topup_batch(spark, tables, batch, batch_id, out_dir, as_of, id_base)
+    def log(batch: DataFrame, batch_id: int) -> None:
+        log_topups(tables, batch, log_dir)
 
-    writer = stream.writeStream.foreachBatch(post).option("checkpointLocation", checkpoint_dir)
+    writer = (reader.parquet(source_dir).writeStream.foreachBatch(log)
+              .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_topup_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per request: request_seq, outcome, payment_id."""
-    return (spark.read.parquet(_log(out_dir, "outcomes"))
-            .select("request_seq", "outcome", "payment_id").distinct())
-
-
-def topup_balances(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
-    """The account table with every posted top-up applied to its balance."""
-    payments = spark.read.parquet(_log(out_dir, "payments")).drop("batch_id").distinct()
-    return postings.raise_balances(tables["customer_account"], payments)
-
-
-def topup_payments(spark: SparkSession, tables: Tables, out_dir: str,
-                   as_of: dt.datetime = params.AS_OF) -> DataFrame:
-    """The payment table with every posted top-up recorded."""
-    payments = spark.read.parquet(_log(out_dir, "payments")).drop("batch_id").distinct()
-    return tables["payment"].unionByName(postings.topup_payment_rows(payments, as_of)
-                                         .select(*tables["payment"].columns))
-
+def posted_topups(spark: SparkSession, tables: Tables, log_dir: str, *,
+                  as_of: dt.datetime = params.AS_OF) -> postings.Posting:
+    """The posting of all requests logged so far: changed tables and outcomes."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_dir).distinct()
+    return postings.book_topups(tables, log, as_of=as_of)

@@ -26,15 +26,16 @@ KEY = ["mobile_no", "plan_id"]
 TOTALS = ["records", "total_data", "total_minutes", "total_sms"]
 
 
-def usage_stream(spark: SparkSession, source_dir: str, *, glob: str | None = None,
+def usage_stream(spark: SparkSession, source: str, *,
                  files_per_batch: int | None = None) -> DataFrame:
-    """The usage feed in ``source_dir`` as a stream with the declared schema."""
+    """The usage feed as a stream with the declared schema. ``source`` is a folder of
+    Parquet files, which may still grow, or a single file."""
     reader = spark.readStream.schema(SCHEMAS["plan_usage"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    # Streams take a single file only as a match of a pattern; this one matches `source` alone.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def running_totals(usage: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
-def start_usage_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       *, glob: str | None = None, files_per_batch: int | None = None,
+def start_usage_totals(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
+                       *, files_per_batch: int | None = None,
                        available_now: bool = True, rocksdb: bool = True) -> StreamingQuery:
     """Start the stream; updated totals are appended to ``out_dir`` with ``batch_id``.
 
@@ -63,8 +64,7 @@ def start_usage_totals(spark: SparkSession, source_dir: str, out_dir: str, check
     across restarts."""
     if rocksdb:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    totals = running_totals(usage_stream(spark, source_dir, glob=glob,
-                                         files_per_batch=files_per_batch))
+    totals = running_totals(usage_stream(spark, source, files_per_batch=files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(

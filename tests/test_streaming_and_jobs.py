@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, data_dir, rows_of
@@ -42,39 +41,59 @@ def test_usage_totals_survive_restart(spark, tmp_path):
                        usage_totals.STREAM_USAGE_TOTALS_SQL)
 
 
-def test_topup_stream_equals_one_batch(spark, tmp_path):
+def test_usage_totals_of_a_table_in_one_or_several_files(spark, tmp_path):
+    root = data_dir("sf0.001")
+    folder = str(tmp_path / "copy")
+    load_tables(spark, root)["plan_usage"].repartition(3).write.parquet(table_path(folder, "plan_usage"))
+    for i, source in enumerate((root, folder)):
+        out = str(tmp_path / f"totals-{i}")
+        usage_totals.start_usage_totals(spark, table_path(source, "plan_usage"), out,
+                                        str(tmp_path / f"ckpt-{i}")).awaitTermination()
+        assert_matches_sql(usage_totals.read_usage_totals(spark, out), root,
+                           usage_totals.STREAM_USAGE_TOTALS_SQL)
+
+
+def test_topup_stream_equals_one_batch_in_any_order(spark, tmp_path):
     root = data_dir("sf0.001")
     t = load_tables(spark, root)
     reqs = t["payment"].select(F.col("payment_id").alias("request_seq"), "mobile_no", "amount",
                                "payment_method").orderBy("request_seq")
-    src, out, ckpt = str(tmp_path / "reqs"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    chunks = _split_in_file_order(reqs.coalesce(1), 3)
-    chunks[0].coalesce(1).write.mode("append").parquet(src)
-    topups.start_topup_stream(spark, t, src, out, ckpt, as_of=AS_OF,
-                              files_per_batch=1).awaitTermination()
+    src, log, ckpt = str(tmp_path / "reqs"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    last, middle, first = _split_in_file_order(reqs.coalesce(1), 3)[::-1]
+    last.coalesce(1).write.mode("append").parquet(src)
+    topups.start_topup_stream(spark, t, src, log, ckpt, files_per_batch=1).awaitTermination()
     # The first micro-batch is replayed by hand, as after a failure before its commit.
-    topups.post_topup_batch(spark, t, spark.read.parquet(src), 0, out, AS_OF)
-    for chunk in chunks[1:]:
-        chunk.coalesce(1).write.mode("append").parquet(src)
-    topups.start_topup_stream(spark, t, src, out, ckpt, as_of=AS_OF,
-                              files_per_batch=1).awaitTermination()
+    topups.log_topups(t, spark.read.parquet(src), log)
+    # The rest comes out of order, odd numbers of one part with even ones of the other.
+    odd = F.col("request_seq") % 2 == 1
+    for part in (first.filter(odd).unionByName(middle.filter(~odd)),
+                 first.filter(~odd).unionByName(middle.filter(odd))):
+        part.coalesce(1).write.mode("append").parquet(src)
+    topups.start_topup_stream(spark, t, src, log, ckpt, files_per_batch=1).awaitTermination()
     batch = postings.post_balance_payments(t, reqs, as_of=AS_OF)
-    assert rows_of(topups.read_topup_outcomes(spark, out)) == rows_of(batch.outcomes)
-    assert rows_of(topups.topup_balances(spark, t, out)) == rows_of(
-        batch.tables["customer_account"])
-    assert rows_of(topups.topup_payments(spark, t, out, AS_OF)) == rows_of(batch.tables["payment"])
+    stream = topups.posted_topups(spark, t, log, as_of=AS_OF)
+    assert rows_of(stream.outcomes) == rows_of(batch.outcomes)
+    for name in ("customer_account", "payment"):
+        assert rows_of(stream.tables[name]) == rows_of(batch.tables[name])
+
+
+def test_publishing_after_a_stop_and_with_two_attempts(spark, tmp_path):
+    out = str(tmp_path / "next")
+    # A stop while a manifest was written leaves only its unfinished files.
+    (tmp_path / "next" / "_published" / "attempt=stopped" / "_temporary").mkdir(parents=True)
+
+    def build(folder):
+        spark.range(3).write.parquet(table_path(folder, "numbers"))
+        return {"numbers": [table_path(folder, "numbers")]}
 
+    def build_while_another_publishes(folder):
+        assert postings_run.publish(spark, out, build)
+        return build(folder)
 
-def test_topup_stream_refuses_requests_out_of_order(spark, tmp_path):
-    t = load_tables(spark, data_dir("sf0.001"))
-    schema = "request_seq bigint, mobile_no string, amount decimal(10,1), payment_method string"
-    src, out, ckpt = str(tmp_path / "reqs"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    # Made-up requests; the second file goes back to an earlier sequence number.
-    spark.createDataFrame([(10, None, None, "cash")], schema).write.mode("append").parquet(src)
-    topups.start_topup_stream(spark, t, src, out, ckpt, files_per_batch=1).awaitTermination()
-    spark.createDataFrame([(5, None, None, "cash")], schema).write.mode("append").parquet(src)
-    with pytest.raises(StreamingQueryException, match="already posted"):
-        topups.start_topup_stream(spark, t, src, out, ckpt, files_per_batch=1).awaitTermination()
+    assert postings_run.published_layout(spark, out) is None
+    assert not postings_run.publish(spark, out, build_while_another_publishes)
+    assert postings_run.read_published(spark, out)["numbers"].count() == 3
+    assert not postings_run.publish(spark, out, build)
 
 
 def test_daily_run_publishes_once(spark, tmp_path):
@@ -133,7 +152,8 @@ def test_cascade_jobs_publish_or_report_blockers(spark, tmp_path):
     spark.createDataFrame([(first, first), (second, first)],
                           "old_mobile_no string, new_mobile_no string").write.parquet(clash)
     blocked_out = str(tmp_path / "blocked")
-    assert not cascades_run.run_rename_mobile_numbers(spark, root, clash, blocked_out)
+    for _ in range(2):  # a blocked batch can be run again
+        assert not cascades_run.run_rename_mobile_numbers(spark, root, clash, blocked_out)
     assert postings_run.published_attempt(spark, blocked_out) is None
     assert {r["table_name"] for r in cascades_run.read_changes(spark, blocked_out)
             .collect()} == {"blocked"}
