@@ -162,20 +162,23 @@ def audit_primary_keys(tables: Tables, names: tuple[str, ...] = CORE_TABLES) ->
 
 def audit_foreign_keys(tables: Tables) -> DataFrame:
     """Per reference, every non-null child value with no parent row and the number of
-    child rows holding it. Child values are counted before they meet the parent keys."""
-    frames = []
+    child rows holding it. Child values are counted before they meet the parent keys, those
+    of all references to one parent together."""
+    children: dict[tuple[str, str], list[DataFrame]] = {}
     for ref in REFERENCES:
-        if ref.child not in tables or ref.parent not in tables:
-            continue
-        child = (tables[ref.child].select(_key_col(ref.child, ref.column).alias("_v"))
-                 .filter(F.col("_v").isNotNull())
-                 .groupBy("_v").agg(F.count(F.lit(1)).alias("row_count")))
-        parent = (tables[ref.parent]
-                  .select(_key_col(ref.parent, ref.parent_column).alias("_v"))
-                  .filter(F.col("_v").isNotNull()))
-        frames.append(child.join(parent, "_v", "left_anti").select(
-            F.lit(ref.child).alias("table_name"), F.lit(ref.column).alias("column_name"),
-            F.col("_v").cast("string").alias("value"), "row_count"))
+        if ref.child in tables and ref.parent in tables:
+            values = tables[ref.child].select(
+                F.lit(ref.child).alias("table_name"), F.lit(ref.column).alias("column_name"),
+                _key_col(ref.child, ref.column).alias("_v"))
+            children.setdefault((ref.parent, ref.parent_column), []).append(values)
+    frames = []
+    for (parent, column), values in children.items():
+        counted = (_union_all(values).filter(F.col("_v").isNotNull())
+                   .groupBy("table_name", "column_name", "_v")
+                   .agg(F.count(F.lit(1)).alias("row_count")))
+        known = tables[parent].select(_key_col(parent, column).alias("_v"))
+        frames.append(counted.join(known, "_v", "left_anti").select(
+            "table_name", "column_name", F.col("_v").cast("string").alias("value"), "row_count"))
     return _union_all(frames)
 
 

@@ -1,6 +1,7 @@
 """Integrity jobs over a snapshot folder: conforming raw tables, audits, and the usage
-feed deduplication. ``run_*`` functions return one lazy report; ``write_*`` jobs also
-persist their tables into folders that must not exist yet.
+feed deduplication. ``write_*`` jobs write their tables into folders that must not exist
+yet; the ``run_*`` function of such a job takes new folders below the session's
+checkpoint folder. The other ``run_*`` functions return one lazy report.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from telcolake.operators import integrity
 from telcolake.schema import CORE_TABLES
 from telcolake.sources.tables import load_tables, table_path, write_table
+from telcolake.sources.work import run_folder
 
 
 def run_conform_tables(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.conform_counts(load_tables(spark, root))
+    """Rows read, written and rejected per table by ``write_conformed``."""
+    folder = run_folder(spark, "conformed")
+    return write_conformed(spark, root, f"{folder}/tables", f"{folder}/quarantine")
 
 
 def run_audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -30,11 +34,14 @@ def run_audit_domains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.integrity_report(load_tables(spark, root))
+    """The summary that ``write_integrity_report`` writes beside the detailed findings."""
+    return write_integrity_report(spark, root, run_folder(spark, "integrity"))
 
 
 def run_dedupe_usage_feed(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.dedupe_usage_feed(load_tables(spark, root))
+    """The usage table that ``write_deduped_usage`` writes."""
+    folder = run_folder(spark, "usage")
+    return write_deduped_usage(spark, root, f"{folder}/tables", f"{folder}/quarantine")
 
 
 def write_conformed(spark: SparkSession, raw_root: str, out_root: str,

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,90 +34,63 @@ from telcolake.sources.tables import (
     read_if_there,
     read_layout,
     table_path,
+    write_table,
 )
 
+# How each kind of request batch is posted.
+POSTINGS: dict[str, Callable[..., postings.Posting]] = {
+    "topups": postings.post_balance_payments,
+    "plan_payments": postings.post_plan_payments,
+    "plan_payments_per_plan": partial(postings.post_plan_payments, per_plan=True),
+    "cashback": postings.post_cashback,
+    "cashback_strict": partial(postings.post_cashback, strict=True),
+    "redemptions": postings.redeem_vouchers,
+    "unexpired_redemptions": partial(postings.redeem_vouchers, check_expiry=True),
+}
+# The same for kinds whose result does not depend on the day.
+UNDATED_POSTINGS: dict[str, Callable[[Tables, DataFrame], postings.Posting]] = {
+    "point_recomputations": postings.recompute_account_points,
+    "benefit_removals": postings.remove_plan_benefits,
+}
+
 # Batch kinds of a posting day, in the order they are applied.
 DAY_ORDER = ("topups", "plan_payments", "cashback", "redemptions")
 
 # Outcomes that are not rejections.
-ACCEPTED_OUTCOMES = ("accepted", "redeemed", "not_redeemed")
-
-# Tables each kind of batch reads; after a batch, only changed tables that a later
-# batch reads need to be settled.
-READS = {
-    "topups": {"customer_account", "payment"},
-    "plan_payments": {"customer_account", "service_plan", "payment", "subscription",
-                      "plan_usage", "process_payment"},
-    "cashback": {"customer_account", "payment", "wallet", "benefits", "cashback"},
-    "redemptions": {"customer_account", "voucher"},
-}
+ACCEPTED_OUTCOMES = (postings.ACCEPTED, "redeemed", "not_redeemed")
+
+
+def _post(kind: str, tables: Tables, requests: DataFrame, as_of: dt.datetime) -> postings.Posting:
+    if kind in UNDATED_POSTINGS:
+        return UNDATED_POSTINGS[kind](tables, requests)
+    return POSTINGS[kind](tables, requests, as_of=as_of)
+
+
+def _day_outcomes(kind: str, outcomes: DataFrame) -> DataFrame:
+    """Outcomes of any kind of a posting day as (batch, request_seq, outcome)."""
+    outcome = F.col("outcome") if "outcome" in outcomes.columns else F.when(
+        F.col("redeemed"), F.lit("redeemed")).otherwise(F.lit("not_redeemed"))
+    return outcomes.select(F.lit(kind).alias("batch"), "request_seq", outcome.alias("outcome"))
+
+
+def _write_posting(posting: postings.Posting, layout: Mapping[str, list[str]],
+                   folder: str) -> dict[str, list[str]]:
+    """Write the tables that a posting changed below ``folder``, of tables that only gained
+    rows just these. Returns the layout of the next snapshot."""
+    after = {name: list(paths) for name, paths in layout.items()}
+    for name, table in posting.tables.items():
+        write_table(posting.appended.get(name, table), folder, name)
+        kept = after[name] if name in posting.appended else []
+        after[name] = [*kept, table_path(folder, name)]
+    return after
 
 
-@dataclass(frozen=True)
-class DayResult:
-    tables: dict[str, DataFrame]
-    outcomes: DataFrame
-
-
-def _post(kind: str, tables: Tables, requests: DataFrame,
-          as_of: dt.datetime) -> tuple[postings.Posting, DataFrame]:
-    """Post one batch: the posting and its outcomes as (batch, request_seq, outcome)."""
-    if kind == "topups":
-        p = postings.post_balance_payments(tables, requests, as_of=as_of)
-        out = p.outcomes.select("request_seq", "outcome")
-    elif kind == "plan_payments":
-        p = postings.post_plan_payments(tables, requests, as_of=as_of)
-        out = p.outcomes.select("request_seq", "outcome")
-    elif kind == "cashback":
-        p = postings.post_cashback(tables, requests, as_of=as_of)
-        out = p.outcomes.select("request_seq", "outcome")
-    elif kind == "redemptions":
-        p = postings.redeem_vouchers(tables, requests, as_of=as_of)
-        out = p.outcomes.select("request_seq", F.when(F.col("redeemed"), F.lit("redeemed"))
-                                .otherwise(F.lit("not_redeemed")).alias("outcome"))
-    else:
-        raise ValueError(f"unknown batch kind {kind!r}")
-    return p, out.select(F.lit(kind).alias("batch"), "request_seq", "outcome")
-
-
-def _apply(kind: str, tables: Tables, requests: DataFrame,
-           as_of: dt.datetime) -> tuple[dict[str, DataFrame], set[str], DataFrame]:
-    """Apply one batch: the next snapshot, the names of the tables it changed, and the
-    outcomes."""
-    p, out = _post(kind, tables, requests, as_of)
-    return p.snapshot(tables), set(p.tables), out
-
-
-def apply_day(tables: Tables, batches: Mapping[str, DataFrame], *,
-              as_of: dt.datetime = params.AS_OF,
-              settle: Callable[[str, dict[str, DataFrame], set[str]], Tables] | None = None
-              ) -> DayResult:
-    """Apply the day's batches (top-ups, plan payments, cashback, redemptions; any may be
-    missing) in that order, each to the snapshot the previous one produced.
-
-    ``settle(kind, snapshot, names)`` may persist the named tables after each batch and
-    return the snapshot with them re-read (see ``checkpointed``), so later batches start
-    from stored tables instead of recomputing the earlier ones. It is given the tables
-    the batch changed that a later batch reads."""
-    current: Tables = tables
-    outcomes = []
-    kinds = [k for k in DAY_ORDER if k in batches]
-    for i, kind in enumerate(kinds):
-        snapshot, changed, out = _apply(kind, current, batches[kind], as_of)
-        later = set().union(*[READS[k] for k in kinds[i + 1:]])
-        current = settle(kind, snapshot, changed & later) if settle and changed & later \
-            else snapshot
-        outcomes.append(out)
-    result = outcomes[0]
-    for o in outcomes[1:]:
-        result = result.unionByName(o)
-    return DayResult(dict(current), result)
-
-
-def checkpointed(kind: str, snapshot: dict[str, DataFrame], names: set[str]) -> Tables:
-    """Settle a snapshot by checkpointing the named tables into the session's
-    checkpoint folder (which must be set, on shared storage)."""
-    return {name: df.checkpoint() if name in names else df for name, df in snapshot.items()}
+def _write_rejects(outcomes: DataFrame, folder: str) -> str:
+    """Write the requests that were not accepted, with the reason; returns the path."""
+    rejects = (outcomes.filter(~F.col("outcome").isin(*ACCEPTED_OUTCOMES))
+               .withColumnRenamed("outcome", "reason"))
+    write_table(rejects, folder, "rejects")
+    return table_path(folder, "rejects")
 
 
 # ---------------------------------------------------------------- publishing
@@ -195,13 +168,35 @@ def publish(spark: SparkSession, out_root: str,
     return published_attempt(spark, out_root) == attempt
 
 
+def run_posting(spark: SparkSession, kind: str, snapshot_root: str, requests_path: str,
+                out_root: str, *, as_of: dt.datetime = params.AS_OF) -> bool:
+    """Apply one batch of requests, of any kind in ``POSTINGS`` or ``UNDATED_POSTINGS``, to
+    a snapshot (a folder of tables or a published snapshot) and publish the next snapshot
+    under ``out_root``, with the posting's ``outcomes`` and, for kinds that reject
+    requests, ``rejects`` (request_seq, reason). Returns True when this call published."""
+    base = snapshot_layout(spark, snapshot_root)
+    base = {name: paths for name, paths in base.items() if name not in ("outcomes", "rejects")}
+    requests = spark.read.parquet(requests_path)
+
+    def build(attempt_root: str) -> Mapping[str, list[str]]:
+        posting = _post(kind, read_layout(spark, base), requests, as_of)
+        layout = _write_posting(posting, base, attempt_root)
+        write_table(posting.outcomes, attempt_root, "outcomes")
+        layout["outcomes"] = [table_path(attempt_root, "outcomes")]
+        outcomes = spark.read.parquet(*layout["outcomes"])
+        if "outcome" in outcomes.columns:
+            layout["rejects"] = [_write_rejects(outcomes.select("request_seq", "outcome"), attempt_root)]
+        return layout
+
+    return publish(spark, out_root, build)
+
+
 def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: str,
                        out_root: str, *, as_of: dt.datetime = params.AS_OF) -> bool:
     """Apply the day's request batches found in ``requests_root`` (``<kind>.parquet``
     for each kind present) to the snapshot in ``snapshot_root`` (a folder of tables or
     a published snapshot) and publish the next snapshot, with ``outcomes`` and
-    ``rejects`` (batch, request_seq, reason), under ``out_root``. A single kind of
-    posting is a requests folder holding only that kind.
+    ``rejects`` (batch, request_seq, reason), under ``out_root``.
 
     After each batch, its new rows and its rewritten tables are written inside the
     attempt folder and read back, which cuts the lineage; see the module notes."""
@@ -210,30 +205,15 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
     batches = {kind: batch for kind, batch in found.items() if batch is not None}
 
     def build(attempt_root: str) -> Mapping[str, list[str]]:
-        layout = {name: list(paths) for name, paths in base.items()}
-        current: Tables = read_layout(spark, layout)
-        outcomes = []
-        for kind in DAY_ORDER:
-            if kind not in batches:
-                continue
-            posting, out = _post(kind, current, batches[kind], as_of)
-            for name, table in posting.tables.items():
-                path = table_path(f"{attempt_root}/{kind}", name)
-                if name in posting.appended:
-                    posting.appended[name].write.parquet(path)
-                    layout[name] = layout[name] + [path]
-                else:
-                    table.write.parquet(path)
-                    layout[name] = [path]
-            current = read_layout(spark, layout)
-            out_path = table_path(f"{attempt_root}/{kind}", "outcomes")
-            out.write.parquet(out_path)
-            outcomes.append(out_path)
-        day = spark.read.parquet(*outcomes)
-        rejects = (day.filter(~F.col("outcome").isin(*ACCEPTED_OUTCOMES))
-                   .select("batch", "request_seq", F.col("outcome").alias("reason")))
-        rejects.write.parquet(table_path(attempt_root, "rejects"))
-        return {**layout, "outcomes": outcomes, "rejects": [table_path(attempt_root, "rejects")]}
+        layout, outcomes = base, []
+        for kind, batch in batches.items():
+            posting = _post(kind, read_layout(spark, layout), batch, as_of)
+            folder = f"{attempt_root}/{kind}"
+            layout = _write_posting(posting, layout, folder)
+            write_table(_day_outcomes(kind, posting.outcomes), folder, "outcomes")
+            outcomes.append(table_path(folder, "outcomes"))
+        rejects = _write_rejects(spark.read.parquet(*outcomes), attempt_root)
+        return {**layout, "outcomes": outcomes, "rejects": [rejects]}
 
     return publish(spark, out_root, build)
 

@@ -135,6 +135,32 @@ def test_daily_run_publishes_once(spark, tmp_path):
     assert rows_of(after["payment"]) == rows_of(before["payment"])
 
 
+@pytest.mark.parametrize("kind", ["plan_payments_per_plan", "cashback_strict", "unexpired_redemptions"])
+def test_single_postings_publish_what_the_operator_returns(spark, tmp_path, kind):
+    root, out, path = data_dir("sf0.001"), str(tmp_path / "next"), str(tmp_path / "requests")
+    t = load_tables(spark, root)
+    # Requests made up for the test: every payment and voucher asked for once more.
+    requests = (t["payment"].join(t["process_payment"], "payment_id", "left")
+                .select(F.col("payment_id").alias("request_seq"), "payment_id", "mobile_no", "amount",
+                        "payment_method", "plan_id", F.col("payment_id").alias("voucher_id"),
+                        (F.col("payment_id") % 50).alias("benefit_id")))
+    requests.write.parquet(path)
+    expected = postings_run.POSTINGS[kind](t, requests, as_of=AS_OF)
+    stopped = tmp_path / "next" / "attempt=stopped" / "payment.parquet"  # as a stop leaves it
+    stopped.mkdir(parents=True)
+    assert postings_run.run_posting(spark, kind, root, path, out, as_of=AS_OF)
+    assert not postings_run.run_posting(spark, kind, root, path, out, as_of=AS_OF)
+    published = postings_run.read_published(spark, out)
+    assert rows_of(published["outcomes"]) == rows_of(expected.outcomes)
+    for name, table in expected.tables.items():
+        assert rows_of(published[name]) == rows_of(table), name
+    if kind == "unexpired_redemptions":
+        assert "rejects" not in published
+    else:
+        rejected = expected.outcomes.filter("outcome != 'accepted'").select("request_seq", "outcome")
+        assert rows_of(published["rejects"]) == rows_of(rejected)
+
+
 def test_cascade_jobs_publish_or_report_blockers(spark, tmp_path):
     root = data_dir("sf0.001")
     t = load_tables(spark, root)
@@ -172,11 +198,11 @@ def test_integrity_jobs_write(spark, tmp_path):
     root = data_dir("odd")
     counts = integrity_run.write_conformed(spark, root, str(tmp_path / "typed"),
                                            str(tmp_path / "quarantine"))
-    assert rows_of(counts) == rows_of(integrity_run.run_conform_tables(spark, root))
+    assert rows_of(counts) == rows_of(integrity.conform_counts(load_tables(spark, root)))
     typed = load_tables(spark, str(tmp_path / "typed"))
     assert integrity.audit_primary_keys(typed).count() == 0
     summary = integrity_run.write_integrity_report(spark, root, str(tmp_path / "audit"))
-    assert rows_of(summary) == rows_of(integrity_run.run_integrity_report(spark, root))
+    assert rows_of(summary) == rows_of(integrity.integrity_report(load_tables(spark, root)))
     deduped = integrity_run.write_deduped_usage(spark, root, str(tmp_path / "usage"),
                                                 str(tmp_path / "usage_q"))
     again = integrity.dedupe_usage_feed({"plan_usage": deduped})
