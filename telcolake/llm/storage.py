@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from telcolake.sources.work import run_folder
+
 
 def work_folder(spark: SparkSession) -> str:
     """A new folder name below the session's shared checkpoint folder.
 
-    The folder comes from `spark.checkpoint.dir`. Only a session that runs in one
-    process may leave it unset; it then gets a temporary folder. Tables left there are
-    scratch data: keep them until the results that read them are written.
+    Tables left there are scratch data: keep them until the results that read them are
+    written.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    root = root or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+    return run_folder(spark, "texts")
 
 
 def saved(frame: DataFrame, folder: str, name: str) -> DataFrame:
