@@ -8,8 +8,9 @@ own children in the next level. Words are the first level: the high bits of a wo
 are its parent, the low bits the child.
 
 Levels are cut into pieces, one file each in the shared folder, which executors map into
-memory. Pairs and triples seen once are left out; their share goes to the shorter
-history, as in Witten and Bell's smoothing. Probabilities are kept as one of 256 values.
+memory. Pairs and triples of every count are held. What a history leaves to words not seen
+after it goes to the shorter history, as in Witten and Bell's smoothing. Probabilities are
+kept as one of 256 values.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ from pyspark.sql import functions as F
 from telcolake.llm.storage import file_system, saved, work_folder
 from telcolake.llm.text_arrays import span_hashes, split_words, text_slices
 
-#: Least times a pair or triple must occur to get a probability of its own.
-LEAST_COUNT = 2
 #: N-grams in one file, about.
 PIECE = 2_000_000
 CODES = 256
@@ -154,35 +153,30 @@ class Level:
 
 
 def _write_pieces(child_bits: int, folder: str, shares: bool):
-    """Write the nodes (parent, total, kinds, children) of each partition as one file."""
+    """Write the counts (key, n) of each partition as one file.
+
+    A key is the parent, then the child in `child_bits` bits. All children of a parent are
+    in the same partition.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [
-            (
-                batch.column("parent").to_numpy(),
-                batch.column("total").to_numpy(),
-                batch.column("kinds").to_numpy(),
-                np.diff(batch.column("children").offsets.to_numpy()),
-                batch.column("children").flatten().field("child").to_numpy(),
-                batch.column("children").flatten().field("n").to_numpy(),
-            )
-            for batch in batches
-            if batch.num_rows
-        ]
+        parts = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches if batch.num_rows]
         if not parts:
             return
-        parent, total, kinds, sizes, child, n = map(np.concatenate, zip(*parts, strict=True))
+        key, values = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(key)
+        key, values = key[order], values[order]
+        parent, child = key >> child_bits, key & ((1 << child_bits) - 1)
         own = parent - parent[0]
-        order = np.lexsort((child, np.repeat(own, sizes)))
-        held = np.zeros(own[-1] + 2, np.int64)
-        held[own + 1] = sizes
+        held = np.bincount(own + 1)
         rest = np.full(own[-1] + 1, CODES - 1, np.uint8)
-        values = n
         if shares:
-            kept = np.add.reduceat(n, np.cumsum(sizes) - sizes)
-            rest[own] = _code(1 - kept / (total + kinds))
-            values = _code(n / np.repeat(total + kinds, sizes))
-        arrays = {"children": packed(child[order], child_bits), "values": values[order], "rest": rest}
+            begin = np.flatnonzero(np.diff(own, prepend=-1))
+            kinds = held[own[begin] + 1]
+            total = np.add.reduceat(values, begin) + kinds
+            rest[own[begin]] = _code(kinds / total)
+            values = _code(values / np.repeat(total, kinds))
+        arrays = {"children": packed(child, child_bits), "values": values, "rest": rest}
         arrays |= Monotone.arrays(np.cumsum(held), "pointers")
         file = f"{folder}/{uuid.uuid4().hex}.npz"  # a repeated task writes a file of its own
         system, path = file_system(file)
@@ -224,22 +218,13 @@ def mapped(file: str) -> dict[str, np.ndarray]:
     return arrays
 
 
-def _level(nodes: DataFrame, size: int, child_bits: int, folder: str, shares: bool) -> Level:
-    parts = nodes.repartitionByRange(size // PIECE + 1, "parent").sortWithinPartitions("parent")
+def _level(counts: DataFrame, size: int, child_bits: int, folder: str, shares: bool) -> Level:
+    parts = counts.repartitionByRange(size // PIECE + 1, F.shiftright("key", child_bits))
     write = _write_pieces(child_bits, folder, shares)
     # One row for each file.
     rows = sorted(parts.mapInArrow(write, "parent long, n long, file string").collect())
-    counts = np.array([r.n for r in rows], np.int64)
-    return Level(child_bits, np.array([r.parent for r in rows], np.int64), np.cumsum(counts) - counts, [r.file for r in rows])
-
-
-def _nodes(counts: DataFrame, least: int) -> DataFrame:
-    """Rows (parent, total, kinds, children) from counts (parent, child, n)."""
-    child = F.when(F.col("n") >= least, F.struct("child", "n"))
-    nodes = counts.groupBy("parent").agg(
-        F.sum("n").alias("total"), F.count("*").alias("kinds"), F.collect_list(child).alias("children")
-    )
-    return nodes.where(F.size("children") > 0)
+    numbers = np.array([r.n for r in rows], np.int64)
+    return Level(child_bits, np.array([r.parent for r in rows], np.int64), np.cumsum(numbers) - numbers, [r.file for r in rows])
 
 
 @dataclass
@@ -320,36 +305,26 @@ def learn_ngrams(docs: DataFrame) -> NgramModel:
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # About four words share the high bits of their hash.
     hash_bits = 63 - max(1, kinds.bit_length() - 2)
-    split = words.select(
-        F.shiftright("key", hash_bits).alias("parent"), F.col("key").bitwiseAND((1 << hash_bits) - 1).alias("child"), "n"
-    )
-    model = NgramModel(tokens, kinds, hash_bits, [_level(_nodes(split, 1), kinds, hash_bits, f"{folder}/level-1", False)])
+    model = NgramModel(tokens, kinds, hash_bits, [_level(words, kinds, hash_bits, f"{folder}/level-1", False)])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     bits = model.kind_bits
 
     def pairs(t: Tokens) -> np.ndarray:
-        number, count = shared.value.words(t)
-        number = np.where(count >= LEAST_COUNT, number, -1)
-        before = _shifted(number, t, 1)
-        both = (before >= 0) & (number >= 0)
-        return (before[both] << bits) + number[both]
+        number, _ = shared.value.words(t)
+        follows = t.position >= 1
+        return (_shifted(number, t, 1)[follows] << bits) + number[follows]
 
     def triples(t: Tokens) -> np.ndarray:
         number, _ = with_pairs.value.words(t)
         pair, _, _ = with_pairs.value.longer(1, _shifted(number, t, 1), number)
-        before = _shifted(pair, t, 1)
-        both = (before >= 0) & (pair >= 0)
-        return (before[both] << bits) + number[both]
+        follows = t.position >= 2
+        return (_shifted(pair, t, 1)[follows] << bits) + number[follows]
 
     for name, keys in (("pairs", pairs), ("triples", triples)):
         if name == "triples":
             with_pairs = docs.sparkSession.sparkContext.broadcast(model)
-        counts = _count(docs, keys).select(
-            F.shiftright("key", bits).alias("parent"), F.col("key").bitwiseAND((1 << bits) - 1).alias("child"), "n"
-        )
-        nodes = saved(_nodes(counts, LEAST_COUNT), folder, name)
-        size = nodes.agg(F.coalesce(F.sum(F.size("children")), F.lit(0))).first()[0]
-        level = _level(nodes, size, bits, f"{folder}/{name}-level", True)
+        counts = saved(_count(docs, keys), folder, name)
+        level = _level(counts, counts.count(), bits, f"{folder}/{name}-level", True)
         model = NgramModel(tokens, kinds, hash_bits, [*model.levels, level])
     return model
 
