@@ -3,7 +3,7 @@
 Each distinct shingle set gets 240 minima. Groups of five minima form 48 band keys, and
 the two low bits of every minimum are packed into a signature. Sets that share a band
 key are candidates; the share of equal low bits, corrected for chance agreement, decides
-which candidates are compared on their full sets.
+which candidates are compared on their full sets. Small sets are always compared in full.
 
 Groups of candidates are never paired within themselves. First every set is compared
 with two centres, the smallest and the largest id of band groups. After the confirmed links are joined
@@ -28,6 +28,8 @@ BANDS, ROWS = 48, 5
 HASHES = BANDS * ROWS
 #: Estimates this far below the threshold are five standard errors off.
 MARGIN = 0.17
+#: Sets with fewer shingles have too few different minima for the estimate's error to hold.
+SMALL_SET = 50
 PAIRS_AT_ONCE = 256
 _rng = np.random.default_rng(7)
 _MULTIPLY = _rng.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -111,6 +113,13 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return 1 - differ / F.lit(HASHES * 0.75)
 
 
+def _may_link(a: Column, b: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether sets of `n_a` and `n_b` shingles with signatures `a` and `b` need the full comparison."""
+    smaller = F.least(n_a, n_b)
+    likely = (smaller < SMALL_SET) | (estimated_similarity(a, b) >= percent / 100 - MARGIN)
+    return (100 * smaller >= percent * F.greatest(n_a, n_b)) & likely
+
+
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, texts in text_slices(batch.column(1)):
@@ -173,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         keyed.join(centres.where("n > 1").drop("n"), "band"), folder, "groups"
     )
     bits = saved(
-        first.select(F.col("doc_id").alias("id"), "bits").join(groups.select("id").distinct(), "id"),
+        first.select(F.col("doc_id").alias("id"), "bits", "n_shingles").join(groups.select("id").distinct(), "id"),
         folder,
         "bits",
     )
@@ -212,7 +221,7 @@ def _links_apart(groups: DataFrame, member: DataFrame, bits: DataFrame, texts: D
     others = label.drop("apart").join(apart.select("band").distinct(), "band", "left_semi")
     sets = texts.mapInArrow(_shingles, "id long, shingles array<long>")
     left, right = (
-        rows.join(bits, "id").join(sets, "id").select("band", "id", "own", "bits", "shingles").alias(side)
+        rows.join(bits, "id").join(sets, "id").select("band", "id", "own", "bits", "n_shingles", "shingles").alias(side)
         for rows, side in ((apart, "a"), (others, "b"))
     )
     shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
@@ -221,7 +230,7 @@ def _links_apart(groups: DataFrame, member: DataFrame, bits: DataFrame, texts: D
         right,
         (F.col("a.band") == F.col("b.band"))
         & (F.col("a.own") != F.col("b.own"))
-        & (estimated_similarity(F.col("a.bits"), F.col("b.bits")) >= percent / 100 - MARGIN)
+        & _may_link(*(F.col(f"{side}.{c}") for c in ("bits", "n_shingles") for side in "ab"), percent)
         & (100 * shared >= percent * union),
     )
     return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
@@ -235,10 +244,8 @@ def _nearest(centres: DataFrame) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
-    both = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-    return both.where(
-        estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN
-    ).select("a", "b")
+    both = pairs.join(bits.toDF("a", "bits_a", "n_a"), "a").join(bits.toDF("b", "bits_b", "n_b"), "b")
+    return both.where(_may_link(*map(F.col, ("bits_a", "bits_b", "n_a", "n_b")), percent)).select("a", "b")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
