@@ -33,7 +33,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left."""
     cut = line_dedup.drop_repeated_lines(docs)
-    left = cut.where("n_removed = 0 or n_removed < n_lines")
+    left = cut.where("n_removed = 0 or text != ''")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
