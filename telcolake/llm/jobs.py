@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolake.llm import byte_pairs, decontamination, exact_duplicates, languages, line_dedup
-from telcolake.llm import near_duplicates, ngram_model, page_text, quality, sharding
+from telcolake.llm import filter_audit, near_duplicates, ngram_model, page_text, quality, sharding, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +101,19 @@ def run_language_model(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def run_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of application."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return filter_audit.audit_filters(docs.withColumn("part", F.coalesce("source", F.lit(""))), labels)
+
+
+def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's tokens, as read back from compressed files."""
+    pairs = byte_pairs.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = _table(spark, folder, "documents")
+    files = token_files.write_tokens(docs, token_files.LibraryPairs(pairs.vocabulary), end=2)
+    return token_files.read_tokens(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )

@@ -15,8 +15,6 @@ kept as one of 256 values.
 
 from __future__ import annotations
 
-import io
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -27,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telcolake.llm.storage import file_system, saved, work_folder
+from telcolake.llm.storage import mapped, saved, work_folder, write_arrays
 from telcolake.llm.text_arrays import span_hashes, split_words, text_slices
 
 #: N-grams in one file, about.
@@ -179,45 +177,13 @@ def _write_pieces(child_bits: int, folder: str, shares: bool):
         arrays = {"children": packed(child, child_bits), "values": values, "rest": rest}
         arrays |= Monotone.arrays(np.cumsum(held), "pointers")
         file = f"{folder}/{uuid.uuid4().hex}.npz"  # a repeated task writes a file of its own
-        system, path = file_system(file)
-        system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(path) as out:
-            _save(out, arrays)
+        write_arrays(file, arrays)
         columns = [pa.array([int(parent[0])]), pa.array([len(child)]), pa.array([file])]
         yield pa.RecordBatch.from_arrays(columns, ["parent", "n", "file"])
 
     return write
 
 
-def _save(out: io.IOBase, arrays: dict[str, np.ndarray]) -> None:
-    """A directory of names, types and lengths, then each array at a multiple of 8 bytes."""
-    head = ";".join(f"{k},{v.dtype.str},{len(v)}" for k, v in arrays.items()).encode()
-    out.write(len(head).to_bytes(8, "little") + head + bytes(-len(head) % 8))
-    for v in arrays.values():
-        out.write(v.tobytes() + bytes(-v.nbytes % 8))
-
-
-def mapped(file: str) -> dict[str, np.ndarray]:
-    """Map the arrays of a file into memory; one in remote storage is copied first."""
-    system, path = file_system(file)
-    if system.type_name == "local":
-        data = np.memmap(path, np.uint8, "r")
-    else:
-        with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as source:  # gone once unmapped
-            while block := source.read(1 << 24):
-                copy.write(block)
-            copy.flush()
-            data = np.memmap(copy, np.uint8, "r")
-    size = int(data[:8].view("<i8")[0])
-    at, arrays = 8 + size + -size % 8, {}
-    for entry in data[8 : 8 + size].tobytes().decode().split(";"):
-        name, kind, n = entry.split(",")
-        width = np.dtype(kind).itemsize * int(n)
-        arrays[name] = data[at : at + width].view(kind)
-        at += width + -width % 8
-    return arrays
-
-
 def _level(counts: DataFrame, size: int, child_bits: int, folder: str, shares: bool) -> Level:
     parts = counts.repartitionByRange(size // PIECE + 1, F.shiftright("key", child_bits))
     write = _write_pieces(child_bits, folder, shares)
