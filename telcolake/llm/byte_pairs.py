@@ -28,7 +28,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 REMEMBERED = 800_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in a byte-level vocabulary file."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(plain)]
@@ -67,7 +67,7 @@ class BytePairs:
     @cached_property
     def tokens(self) -> list[bytes]:
         """Bytes of every token by id."""
-        letters = _byte_letters()
+        letters = byte_letters()
         found = {i: bytes(letters[c] for c in t) for t, i in self._model["model"]["vocab"].items()}
         found |= {t["id"]: t["content"].encode() for t in self._model["added_tokens"]}
         return [found.get(i, b"") for i in range(max(found) + 1)]
@@ -86,7 +86,7 @@ class BytePairs:
 
     @cached_property
     def _ranks(self) -> dict[tuple[bytes, bytes], int]:
-        letters = _byte_letters()
+        letters = byte_letters()
         merges = [m.split(" ") if isinstance(m, str) else m for m in self._model["model"]["merges"]]
         return {tuple(bytes(letters[c] for c in part) for part in m): i for i, m in enumerate(merges)}
 

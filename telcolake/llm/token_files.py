@@ -8,9 +8,9 @@ occurs and where, without being unpacked.
 
 from __future__ import annotations
 
-import os
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
-from telcolake.llm.byte_pairs import BytePairs
+from telcolake.llm.byte_pairs import REMEMBERED, BytePairs, Remembered, byte_letters
 from telcolake.llm.storage import mapped, saved, work_folder, write_arrays
 from telcolake.llm.text_arrays import text_slices
 from telcolake.llm.wavelet import WaveletMatrix
@@ -29,22 +29,60 @@ from telcolake.llm.wavelet import WaveletMatrix
 SHARD_TOKENS = 4_000_000
 
 
+class LongRemembered(Remembered):
+    """Results that are forgotten only if they weren't asked for since the last clearing."""
+
+    def __init__(self, function: Callable) -> None:
+        super().__init__(function)
+        self.older: dict = {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.function(key)
+        if len(key) <= 64:
+            self[key] = value
+        return value
+
+
 class LibraryPairs(BytePairs):
-    """Byte-pair encoding by the tokenizers library, which is asked once for each word."""
+    """Byte-pair encoding by the tokenizers library's model, which is asked once for each piece."""
 
     def __reduce__(self) -> tuple:
         return LibraryPairs, (self.vocabulary,)
 
     @cached_property
-    def _library(self) -> Tokenizer:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one such process per core
-        library = Tokenizer.from_str(self.vocabulary)
-        library.no_truncation()
-        library.no_padding()
-        return library
+    def _library(self) -> models.Model:
+        return Tokenizer.from_str(self.vocabulary).model
+
+    @cached_property
+    def _letters(self) -> dict[int, str]:
+        return {byte: letter for letter, byte in byte_letters().items()}
+
+    @cached_property
+    def _later(self) -> Remembered:
+        return LongRemembered(lambda word: self._encode_part(" " + word))
+
+    @cached_property
+    def _others(self) -> Remembered:
+        return Remembered(self._encode_piece)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece[1:].isalpha():
+            letters = piece.replace(" ", self._letters[0x20])
+        else:
+            letters = piece.encode().decode("latin-1").translate(self._letters)
+        return array("I", [token.id for token in self._library.tokenize(letters)]).tobytes()
 
     def _encode_part(self, text: str) -> bytes:
-        return np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if text.removeprefix(" ").isalpha():
+            return self._encode_piece(text)
+        # A word before a full stop is the same piece as the word alone.
+        known = (self._later[p[1:]] if p[0] == " " and p[1:].isalpha() else self._others[p] for p in self._split.findall(text))
+        return b"".join(known)
 
 
 class TokenFile(WaveletMatrix):
