@@ -21,3 +21,6 @@ TO_MONTH = dt.date(2024, 12, 1)
 TOP_PAYMENTS = 10
 # Lines kept per plan by the heaviest-users ranking.
 TOP_LINES = 10
+# First day of the three months for which churn is scored, and the quarters before it to learn from.
+CHURN_AS_OF = dt.date(2024, 7, 1)
+CHURN_QUARTERS = 4
