@@ -24,3 +24,6 @@ TOP_LINES = 10
 # First day of the three months for which churn is scored, and the quarters before it to learn from.
 CHURN_AS_OF = dt.date(2024, 7, 1)
 CHURN_QUARTERS = 4
+# Usage from which plans are recommended.
+ADVICE_FROM = dt.date(2024, 7, 1)
+ADVICE_TO = dt.date(2024, 12, 31)

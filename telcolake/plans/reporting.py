@@ -7,167 +7,67 @@ lazy; the caller decides where it goes (a table, a file, a dashboard extract).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from telcolake.operators import reports, sketches, views
-from telcolake.sources.tables import load_tables
-
-
-def run_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return views.customer_accounts(load_tables(spark, root))
-
-
-def run_service_plans(spark: SparkSession, root: str) -> DataFrame:
-    return views.service_plans(load_tables(spark, root))
-
-
-def run_active_benefits(spark: SparkSession, root: str) -> DataFrame:
-    return views.active_benefits(load_tables(spark, root))
-
-
-def run_account_payments(spark: SparkSession, root: str) -> DataFrame:
-    return views.account_payments(load_tables(spark, root))
-
-
-def run_customer_wallets(spark: SparkSession, root: str) -> DataFrame:
-    return views.customer_wallets(load_tables(spark, root))
-
-
-def run_cashback_counts(spark: SparkSession, root: str) -> DataFrame:
-    return views.cashback_counts(load_tables(spark, root))
-
-
-def run_payment_remaining_balance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.payment_remaining_balance(load_tables(spark, root))
-
-
-def run_payment_extra_amount(spark: SparkSession, root: str) -> DataFrame:
-    return reports.payment_extra_amount(load_tables(spark, root))
-
-
-def run_account_billing_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.account_billing_summary(load_tables(spark, root))
-
-
-def run_account_plans(spark: SparkSession, root: str) -> DataFrame:
-    return reports.account_plans(load_tables(spark, root))
-
-
-def run_plan_subscribers_on_date(spark: SparkSession, root: str) -> DataFrame:
-    return reports.plan_subscribers_on_date(load_tables(spark, root))
-
-
-def run_unsubscribed_plans(spark: SparkSession, root: str) -> DataFrame:
-    return reports.unsubscribed_plans(load_tables(spark, root))
-
-
-def run_unsubscribed_plans_per_plan(spark: SparkSession, root: str) -> DataFrame:
-    return reports.unsubscribed_plans_per_plan(load_tables(spark, root))
-
-
-def run_recent_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recent_subscriptions(load_tables(spark, root))
-
-
-def run_account_usage_by_plan(spark: SparkSession, root: str) -> DataFrame:
-    return reports.account_usage_by_plan(load_tables(spark, root))
-
-
-def run_plan_consumption(spark: SparkSession, root: str) -> DataFrame:
-    return reports.plan_consumption(load_tables(spark, root))
-
-
-def run_monthly_plan_consumption(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_plan_consumption(load_tables(spark, root))
-
-
-def run_current_month_usage(spark: SparkSession, root: str) -> DataFrame:
-    return reports.current_month_usage(load_tables(spark, root))
-
-
-def run_current_month_usage_per_plan(spark: SparkSession, root: str) -> DataFrame:
-    return reports.current_month_usage_per_plan(load_tables(spark, root))
-
-
-def run_account_payment_points(spark: SparkSession, root: str) -> DataFrame:
-    return reports.account_payment_points(load_tables(spark, root))
-
-
-def run_top_successful_payments(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_successful_payments(load_tables(spark, root))
-
-
-def run_largest_successful_payments(spark: SparkSession, root: str) -> DataFrame:
-    return reports.largest_successful_payments(load_tables(spark, root))
-
-
-def run_payment_on_date(spark: SparkSession, root: str) -> DataFrame:
-    return reports.payment_on_date(load_tables(spark, root))
-
-
-def run_remaining_plan_amount(spark: SparkSession, root: str) -> DataFrame:
-    return reports.remaining_plan_amount(load_tables(spark, root))
-
-
-def run_extra_plan_amount(spark: SparkSession, root: str) -> DataFrame:
-    return reports.extra_plan_amount(load_tables(spark, root))
-
-
-def run_extra_plan_amount_own_payments(spark: SparkSession, root: str) -> DataFrame:
-    return reports.extra_plan_amount_own_payments(load_tables(spark, root))
-
-
-def run_wallet_average_transfer(spark: SparkSession, root: str) -> DataFrame:
-    return reports.wallet_average_transfer(load_tables(spark, root))
-
-
-def run_mobile_has_wallet(spark: SparkSession, root: str) -> DataFrame:
-    return reports.mobile_has_wallet(load_tables(spark, root))
-
-
-def run_customer_cashback(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_cashback(load_tables(spark, root))
-
-
-def run_highest_voucher(spark: SparkSession, root: str) -> DataFrame:
-    return reports.highest_voucher(load_tables(spark, root))
-
-
-def run_approx_plan_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_plan_line_counts(load_tables(spark, root))
-
-
-def run_approx_usage_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_usage_quantiles(load_tables(spark, root))
-
-
-def run_top_data_lines(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.top_data_lines(load_tables(spark, root))
-
-
-def run_plan_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.plan_revenue_by_month(load_tables(spark, root))
-
-
-def run_dormant_lines(spark: SparkSession, root: str) -> DataFrame:
-    return reports.dormant_lines(load_tables(spark, root))
-
-
-def run_wallet_transfer_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.wallet_transfer_summary(load_tables(spark, root))
-
-
-def run_voucher_redemption_by_shop(spark: SparkSession, root: str) -> DataFrame:
-    return reports.voucher_redemption_by_shop(load_tables(spark, root))
-
-
-def run_plan_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.plan_churn_by_month(load_tables(spark, root))
-
-
-def run_line_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    return reports.line_lifetime_value(load_tables(spark, root))
+from collections.abc import Callable
+from functools import wraps
 
+from pyspark.sql import DataFrame, SparkSession
 
-def run_usage_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.usage_anomalies(load_tables(spark, root))
+from telcolake.operators import money_trail, plan_advice, reports, sketches, statements, views
+from telcolake.schema import FEED_SCHEMAS, SCHEMAS
+from telcolake.sources.tables import Tables, load_tables
+
+
+def over_snapshot(report: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A report on tables as a job on a snapshot folder."""
+
+    @wraps(report)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return report(load_tables(spark, root, (*SCHEMAS, *FEED_SCHEMAS)))
+
+    return run
+
+
+run_customer_accounts = over_snapshot(views.customer_accounts)
+run_service_plans = over_snapshot(views.service_plans)
+run_active_benefits = over_snapshot(views.active_benefits)
+run_account_payments = over_snapshot(views.account_payments)
+run_customer_wallets = over_snapshot(views.customer_wallets)
+run_cashback_counts = over_snapshot(views.cashback_counts)
+run_payment_remaining_balance = over_snapshot(reports.payment_remaining_balance)
+run_payment_extra_amount = over_snapshot(reports.payment_extra_amount)
+run_account_billing_summary = over_snapshot(reports.account_billing_summary)
+run_account_plans = over_snapshot(reports.account_plans)
+run_plan_subscribers_on_date = over_snapshot(reports.plan_subscribers_on_date)
+run_unsubscribed_plans = over_snapshot(reports.unsubscribed_plans)
+run_unsubscribed_plans_per_plan = over_snapshot(reports.unsubscribed_plans_per_plan)
+run_recent_subscriptions = over_snapshot(reports.recent_subscriptions)
+run_account_usage_by_plan = over_snapshot(reports.account_usage_by_plan)
+run_plan_consumption = over_snapshot(reports.plan_consumption)
+run_monthly_plan_consumption = over_snapshot(reports.monthly_plan_consumption)
+run_current_month_usage = over_snapshot(reports.current_month_usage)
+run_current_month_usage_per_plan = over_snapshot(reports.current_month_usage_per_plan)
+run_account_payment_points = over_snapshot(reports.account_payment_points)
+run_top_successful_payments = over_snapshot(reports.top_successful_payments)
+run_largest_successful_payments = over_snapshot(reports.largest_successful_payments)
+run_payment_on_date = over_snapshot(reports.payment_on_date)
+run_remaining_plan_amount = over_snapshot(reports.remaining_plan_amount)
+run_extra_plan_amount = over_snapshot(reports.extra_plan_amount)
+run_extra_plan_amount_own_payments = over_snapshot(reports.extra_plan_amount_own_payments)
+run_wallet_average_transfer = over_snapshot(reports.wallet_average_transfer)
+run_mobile_has_wallet = over_snapshot(reports.mobile_has_wallet)
+run_customer_cashback = over_snapshot(reports.customer_cashback)
+run_highest_voucher = over_snapshot(reports.highest_voucher)
+run_approx_plan_line_counts = over_snapshot(sketches.approx_plan_line_counts)
+run_approx_usage_quantiles = over_snapshot(sketches.approx_usage_quantiles)
+run_top_data_lines = over_snapshot(sketches.top_data_lines)
+run_plan_revenue_by_month = over_snapshot(reports.plan_revenue_by_month)
+run_dormant_lines = over_snapshot(reports.dormant_lines)
+run_wallet_transfer_summary = over_snapshot(reports.wallet_transfer_summary)
+run_voucher_redemption_by_shop = over_snapshot(reports.voucher_redemption_by_shop)
+run_plan_churn_by_month = over_snapshot(reports.plan_churn_by_month)
+run_line_lifetime_value = over_snapshot(reports.line_lifetime_value)
+run_usage_anomalies = over_snapshot(sketches.usage_anomalies)
+run_wallet_statements = over_snapshot(statements.wallet_statements)
+run_recommend_plans = over_snapshot(plan_advice.recommend_plans)
+run_usage_by_location = over_snapshot(plan_advice.usage_by_location)
+run_trace_ownerless_money = over_snapshot(money_trail.trace_ownerless_money)

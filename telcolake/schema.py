@@ -81,6 +81,11 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Feeds beside the snapshot's own tables.
+FEED_SCHEMAS: dict[str, StructType] = {
+    "usage_location": _struct(("usage_id", BIGINT), ("country", TEXT), ("cell_id", BIGINT)),
+}
+
 # Satellite tables of the same data model. They are not part of the raw feed every
 # deployment receives, so jobs that need them take them as explicit DataFrames.
 SATELLITE_SCHEMAS: dict[str, StructType] = {

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from telcolake.schema import SATELLITE_SCHEMAS, SCHEMAS
+from telcolake.schema import FEED_SCHEMAS, SATELLITE_SCHEMAS, SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
@@ -25,7 +25,7 @@ def table_path(root: str, name: str) -> str:
 def schema_of(name: str) -> StructType:
     if name in SCHEMAS:
         return SCHEMAS[name]
-    return SATELLITE_SCHEMAS[name]
+    return (FEED_SCHEMAS | SATELLITE_SCHEMAS)[name]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

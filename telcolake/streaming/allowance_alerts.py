@@ -21,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from telcolake.functions.columns import mobile
+from telcolake.sources.tables import read_table, table_path
+from telcolake.sources.work import run_folder
 from telcolake.streaming.usage_totals import ROCKSDB_PROVIDER, usage_stream
 
 KEY = ["mobile_no", "plan_id", "month"]
@@ -98,6 +100,14 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(out_dir)
 
 
+def run_allowance_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts on a snapshot's usage feed, streamed to the end below the checkpoint folder."""
+    folder, plans = run_folder(spark, "alerts"), read_table(spark, root, "service_plan")
+    start_allowance_alerts(spark, table_path(root, "plan_usage"), plans, f"{folder}/alerts",
+                           f"{folder}/progress").awaitTermination()
+    return read_alerts(spark, f"{folder}/alerts")
+
+
 ALLOWANCE_ALERTS_SQL = """
 WITH recs AS (
   SELECT DISTINCT usage_id, rtrim(mobile_no, ' ') AS mobile_no, plan_id,
