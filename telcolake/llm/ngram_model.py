@@ -108,6 +108,7 @@ class Level:
     parents: np.ndarray
     numbers: np.ndarray
     files: list[str]
+    size: int
     _open: dict[int, tuple] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
@@ -150,20 +151,37 @@ class Level:
         return number, value, rest
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of some counts in order, and their sums."""
+    key, n = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(key)
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    return key[first], np.add.reduceat(n, first) if len(key) else n
+
+
+def summed(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """`_merged` of any number of counts, in memory for about twice their distinct keys."""
+    held, waiting, size = (np.zeros(0, np.int64), np.zeros(0, np.int64)), [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size > max(PIECE, len(held[0])):
+            held, waiting, size = _merged([held, *waiting]), [], 0
+    return _merged([held, *waiting])
+
+
 def _write_pieces(child_bits: int, folder: str, shares: bool):
-    """Write the counts (key, n) of each partition as one file.
+    """Add up the counts (key, n) of each partition and write them as one file.
 
     A key is the parent, then the child in `child_bits` bits. All children of a parent are
     in the same partition.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches if batch.num_rows]
-        if not parts:
+        key, values = summed((batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches)
+        if not len(key):
             return
-        key, values = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(key)
-        key, values = key[order], values[order]
         parent, child = key >> child_bits, key & ((1 << child_bits) - 1)
         own = parent - parent[0]
         held = np.bincount(own + 1)
@@ -184,13 +202,18 @@ def _write_pieces(child_bits: int, folder: str, shares: bool):
     return write
 
 
-def _level(counts: DataFrame, size: int, child_bits: int, folder: str, shares: bool) -> Level:
-    parts = counts.repartitionByRange(size // PIECE + 1, F.shiftright("key", child_bits))
+def _level(counts: DataFrame, parents: int, pieces: int, child_bits: int, folder: str, shares: bool) -> Level:
+    """Deal counts out by their parent, of which there are `parents`, and write each part's file.
+
+    Parents are numbered in order of word hashes, so equal ranges of them hold about equally much.
+    """
+    parent = F.shiftright("key", child_bits).cast("double")
+    parts = counts.repartitionById(pieces, F.floor(parent * (pieces / max(1, parents))).cast("int"))
     write = _write_pieces(child_bits, folder, shares)
     # One row for each file.
     rows = sorted(parts.mapInArrow(write, "parent long, n long, file string").collect())
     numbers = np.array([r.n for r in rows], np.int64)
-    return Level(child_bits, np.array([r.parent for r in rows], np.int64), np.cumsum(numbers) - numbers, [r.file for r in rows])
+    return Level(child_bits, np.array([r.parent for r in rows], np.int64), np.cumsum(numbers) - numbers, [r.file for r in rows], int(numbers.sum()))
 
 
 @dataclass
@@ -248,15 +271,26 @@ def _shifted(values: np.ndarray, tokens: Tokens, back: int) -> np.ndarray:
 
 
 def _count(docs: DataFrame, keys: Callable[[Tokens], np.ndarray]) -> DataFrame:
-    """Sum up what `keys` yields for the tokens of each slice of texts."""
+    """Counts (key, n) of what `keys` yields for all tokens; a key has a row for each few million tokens."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            key, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
-                key, n = np.unique(keys(Tokens.of(texts)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+                waiting.append(keys(Tokens.of(texts)))
+                size += len(waiting[-1])
+                if size >= PIECE:
+                    yield flush()
+                    waiting, size = [], 0
+        if size:
+            yield flush()
 
-    return docs.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(counted, "key long, n long")
 
 
 def learn_ngrams(docs: DataFrame) -> NgramModel:
@@ -267,11 +301,13 @@ def learn_ngrams(docs: DataFrame) -> NgramModel:
     """
     folder = work_folder(docs.sparkSession)
     docs = docs.select(F.col("text").cast("string").alias("text"))
-    words = saved(_count(docs, lambda t: t.hashes), folder, "words")
+    words = _count(docs, lambda t: t.hashes).groupBy("key").agg(F.sum("n").alias("n"))
+    words = saved(words, folder, "words")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # About four words share the high bits of their hash.
     hash_bits = 63 - max(1, kinds.bit_length() - 2)
-    model = NgramModel(tokens, kinds, hash_bits, [_level(words, kinds, hash_bits, f"{folder}/level-1", False)])
+    first = _level(words, 1 << 63 - hash_bits, kinds // PIECE + 1, hash_bits, f"{folder}/words-level", False)
+    model = NgramModel(tokens, kinds, hash_bits, [first])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     bits = model.kind_bits
 
@@ -289,8 +325,8 @@ def learn_ngrams(docs: DataFrame) -> NgramModel:
     for name, keys in (("pairs", pairs), ("triples", triples)):
         if name == "triples":
             with_pairs = docs.sparkSession.sparkContext.broadcast(model)
-        counts = saved(_count(docs, keys), folder, name)
-        level = _level(counts, counts.count(), bits, f"{folder}/{name}-level", True)
+        parents = kinds if name == "pairs" else model.levels[1].size
+        level = _level(_count(docs, keys), parents, tokens // PIECE + 1, bits, f"{folder}/{name}-level", True)
         model = NgramModel(tokens, kinds, hash_bits, [*model.levels, level])
     return model
 
