@@ -120,6 +120,15 @@ def _may_link(a: Column, b: Column, n_a: Column, n_b: Column, percent: int) -> C
     return (100 * smaller >= percent * F.greatest(n_a, n_b)) & likely
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin, texts in text_slices(batch.column(1)):
+            sets = shingle_sets(texts)
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(texts)), lists], ["id", "shingles"])
+
+
 def _compare(percent: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         keyed.join(centres.where("n > 1").drop("n"), "band"), folder, "groups"
     )
     bits = saved(
-        first.select(F.col("doc_id").alias("id"), "bits", "n_shingles", "bands").join(groups.select("id").distinct(), "id"),
+        first.select(F.col("doc_id").alias("id"), "bits", "n_shingles").join(groups.select("id").distinct(), "id"),
         folder,
         "bits",
     )
@@ -182,12 +191,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
     nearest = [_nearest(groups.select("id", F.col(c).alias("centre"))) for c in ("centre", "last")]
-    likely = _likely(nearest[0].unionByName(nearest[1]).distinct(), bits.drop("bands"), percent)
+    likely = _likely(nearest[0].unionByName(nearest[1]).distinct(), bits, percent)
     links = saved(confirmed_links(likely, texts, percent), folder, "links")
     member = components(links, f"{folder}/first")
 
-    apart = saved(_links_apart(groups, member, bits, percent), folder, "apart")
-    more = saved(confirmed_links(apart, texts, percent), folder, "more")
+    more = saved(_links_apart(_distinct_groups(groups), member, bits, texts, percent), folder, "more")
     member = components(links.unionByName(more), f"{folder}/second")
 
     own = sketches.join(sets, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", "id")
@@ -198,11 +206,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
-def _links_apart(groups: DataFrame, member: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b) within band groups whose sets are in different components.
+def _distinct_groups(groups: DataFrame) -> DataFrame:
+    """One band of those whose groups have the same members.
+
+    Similar sets share many bands, often with nobody else, and need to meet in one of them only.
+    """
+    members = groups.groupBy("band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")
+    )
+    bands = members.groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band")
+    return groups.join(bands, "band", "left_semi")
+
+
+def _links_apart(groups: DataFrame, member: DataFrame, bits: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within band groups between sets that are in different components.
 
-    One of the two is in another component than the group's smallest. A pair is a candidate once, in
-    the first band that both sets share, and only if their signatures allow a link.
+    One of the two is in another component than the group's smallest. The full sets are compared
+    within the join, so that only links leave it.
     """
     label = groups.join(member.toDF("id", "own"), "id", "left").join(
         member.toDF("centre", "of_centre"), "centre", "left"
@@ -211,19 +231,21 @@ def _links_apart(groups: DataFrame, member: DataFrame, sketches: DataFrame, perc
     label = label.select("band", "id", own.alias("own"), (own != of_centre).alias("apart"))
     apart = label.where("apart").drop("apart")
     others = label.drop("apart").join(apart.select("band").distinct(), "band", "left_semi")
+    sets = texts.mapInArrow(_shingles, "id long, shingles array<long>")
     left, right = (
-        rows.join(sketches, "id").select("band", "id", "own", "bits", "n_shingles", "bands").alias(side)
+        rows.join(bits, "id").join(sets, "id").select("band", "id", "own", "bits", "n_shingles", "shingles").alias(side)
         for rows, side in ((apart, "a"), (others, "b"))
     )
-    shared = F.filter(F.zip_with("a.bands", "b.bands", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
+    shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    union = F.size("a.shingles") + F.size("b.shingles") - shared
     pairs = left.join(
         right,
         (F.col("a.band") == F.col("b.band"))
         & (F.col("a.own") != F.col("b.own"))
         & _may_link(*(F.col(f"{side}.{c}") for c in ("bits", "n_shingles") for side in "ab"), percent)
-        & (F.get(shared, F.lit(0)) == F.col("a.band")),
+        & (100 * shared >= percent * union),
     )
-    return pairs.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
 def _nearest(centres: DataFrame) -> DataFrame:
