@@ -12,7 +12,8 @@ out in the usual parts of a page, whose names tell which blocks are article text
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from zlib import crc32
@@ -26,21 +27,24 @@ from telcolake.llm.text_arrays import span_hashes, split_words
 
 #: Pages whose words the training layouts use: those of the least hashes of their ids.
 SAMPLE_PAGES = 400
+SAMPLE_CHARACTERS = 20_000
 LAYOUTS = 2400
 PATH, WORDS, MEASURES, HIDDEN = 128, 32, 4, 16
 INPUTS = PATH + WORDS + MEASURES
 BLOCKS_AT_ONCE = 20_000
 #: Elements whose content is no text of the page.
-HIDDEN_ELEMENTS = "script|style|noscript|template|title|svg|iframe|object|textarea|select|math|canvas"
+HIDDEN_ELEMENTS = "script|style|noscript|template|title|svg|iframe|object|textarea|select|canvas|annotation|annotation-xml"
 #: Elements that don't begin or end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
-    "s samp small span strike strong sub sup time tt u var wbr".split()
+    "s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mspace mstyle mpadded mphantom mfrac msqrt mroot msub msup msubsup "
+    "munder mover munderover mmultiscripts mtable mtr mtd".split()
 )
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN_ELEMENTS})\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*+(?<=/)>|<({HIDDEN_ELEMENTS})(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -61,9 +65,18 @@ ARTICLE_BLOCKS = [("p",), ("ul", "li"), ("h2",), ("ol", "li"), ("blockquote", "p
 OTHER_BLOCKS = [(), ("p",), ("h3",), ("div",), ("ul", "li")]
 
 
+def path_bits(names: Iterable[str]) -> int:
+    """Names of a tag path as a set of `PATH` hashed bits."""
+    bits = 0
+    for name in names:
+        bits |= 1 << crc32(name.encode()) % PATH
+    return bits
+
+
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: int
+    """Names, classes and ids of the elements around the block, see `path_bits`."""
     text: str
     linked: float
     """Share of the text that is in links."""
@@ -72,7 +85,10 @@ class Block:
 @dataclass
 class _Reader:
     blocks: list[Block] = field(default_factory=list)
-    open: list[tuple[str, tuple[str, ...]]] = field(default_factory=list)
+    open: list[tuple[str, int]] = field(default_factory=list)
+    """Open elements, each with the path down to it."""
+    depth: Counter[str] = field(default_factory=Counter)
+    """How many elements of each name are open."""
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     links: int = 0
@@ -83,12 +99,19 @@ class _Reader:
             if self.links:
                 self.linked += len(text)
 
+    def path(self) -> int:
+        return self.open[-1][1] if self.open else 0
+
+    def leave(self) -> str:
+        name, _ = self.open.pop()
+        self.depth[name] -= 1
+        return name
+
     def end_block(self) -> None:
         raw = "".join(self.parts)
         text = " ".join(unescape(raw).split())
         if text:
-            path = tuple(dict.fromkeys(name for _, names in self.open for name in names))
-            self.blocks.append(Block(path, text, self.linked / len(raw)))
+            self.blocks.append(Block(self.path(), text, self.linked / len(raw)))
         self.parts, self.linked = [], 0
 
     def tag(self, closing: str, name: str, attributes: str) -> None:
@@ -99,20 +122,23 @@ class _Reader:
         if name == "a":
             self.links = 0 if closing else 1
         if closing:
-            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == name), None)
-            if at is not None:
-                del self.open[at:]
+            while self.depth[name] and self.leave() != name:
+                pass
         elif name not in EMPTY and name not in INLINE:
             if name in ("p", "li") and self.open and self.open[-1][0] == name:  # ends by itself
-                self.open.pop()
+                self.leave()
             names = [w for value in _NAMES.findall(attributes) for w in re.findall(r"[a-z]+", value.lower())]
-            self.open.append((name, (name, *("." + w for w in names))))
+            self.open.append((name, self.path() | path_bits((name, *("." + w for w in names)))))
+            self.depth[name] += 1
 
 
 def page_blocks(html: str) -> list[Block]:
-    """Blocks of a page in order, with character references decoded and white space joined."""
+    """Blocks of a page in order, with character references decoded and white space joined.
+
+    A tag that the end of the page cuts off is dropped. The time grows with the length of the page,
+    whatever is left open in it."""
     reader, at = _Reader(), 0
-    for m in _MARKUP.finditer(html):
+    for m in _MARKUP.finditer(html + ">"):
         reader.add(html[at : m.start()])
         at = m.end()
         name = m[3] or m[6]
@@ -123,19 +149,6 @@ def page_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-_paths: dict[tuple[str, ...], np.ndarray] = {}
-
-
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    if path not in _paths:
-        if len(_paths) >= 50_000:
-            _paths.clear()
-        vector = _paths[path] = np.zeros(PATH, np.float32)
-        for name in path:
-            vector[crc32(name.encode()) % PATH] = 1
-    return _paths[path]
-
-
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     texts = [b.text.encode().lower() for b in blocks]
     words = split_words(texts)
@@ -147,7 +160,9 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     measures = np.column_stack(
         (np.log1p(counts) / 4, [b.linked for b in blocks], stops / counts, [t.startswith(b"\xc2\xa9") for t in texts])
     )
-    return np.hstack((np.array([_path_vector(b.path) for b in blocks]), bags, measures)).astype(np.float32)
+    bits = np.frombuffer(b"".join(b.path.to_bytes(PATH // 8, "little") for b in blocks), np.uint8)
+    paths = np.unpackbits(bits, bitorder="little").reshape(-1, PATH)
+    return np.hstack((paths, bags, measures)).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -249,7 +264,7 @@ def made_page(words: list[str], rng: np.random.Generator) -> tuple[list[Block],
                 inner = ("h1",) if not i else ARTICLE_BLOCKS[int(len(ARTICLE_BLOCKS) * rng.random() ** 2)]
             else:
                 inner = OTHER_BLOCKS[rng.integers(len(OTHER_BLOCKS))]
-            blocks.append(Block(tuple(dict.fromkeys(path + inner)), text, float(links) if rng.random() < 0.95 else rng.random()))
+            blocks.append(Block(path_bits(path + inner), text, float(links) if rng.random() < 0.95 else rng.random()))
             labels.append(article)
         return path
 
@@ -265,10 +280,17 @@ def made_page(words: list[str], rng: np.random.Generator) -> tuple[list[Block],
     return blocks, labels
 
 
-def learn_blocks(pages: DataFrame, sample: int = SAMPLE_PAGES, seed: int = 5) -> BlockLabeller:
-    """Train the network on layouts filled with words of at most `sample` pages."""
-    chosen = pages.where("html is not null").select(F.col("page_id"), F.substring("html", 1, 20_000).alias("html"))
-    rows = chosen.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
+def learn_blocks(
+    pages: DataFrame, sample: int = SAMPLE_PAGES, characters: int = SAMPLE_CHARACTERS, seed: int = 5
+) -> BlockLabeller:
+    """Train the network on layouts filled with words of at most `sample` pages, of each its first `characters`.
+
+    The pages are chosen by id before their HTML is read."""
+    ids = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
+    place = {r.page_id: i for i, r in enumerate(ids)}
+    chosen = pages.where(F.col("page_id").isin(list(place)) & F.col("html").isNotNull())
+    rows = chosen.select("page_id", F.substring("html", 1, characters).alias("html")).limit(sample).collect()
+    rows.sort(key=lambda r: place[r.page_id])
     words = [w for r in rows for b in page_blocks(r.html) for w in b.text.split()] or ["word"]
     rng, model = np.random.default_rng(seed), BlockLabeller.new(seed)
     made = [p for p in (made_page(words, rng) for _ in range(LAYOUTS)) if p[0]]
