@@ -27,3 +27,6 @@ CHURN_QUARTERS = 4
 # Usage from which plans are recommended.
 ADVICE_FROM = dt.date(2024, 7, 1)
 ADVICE_TO = dt.date(2024, 12, 31)
+# First day of the three months for which cells' traffic is forecast, and the quarters before it to learn from.
+FORECAST_FROM = dt.date(2024, 10, 1)
+FORECAST_QUARTERS = 6

@@ -15,7 +15,7 @@ from telcolake.sources.tables import load_tables
 from telcolake.sources.work import run_folder, written
 
 
-def _quarters_before(as_of: dt.date, n: int) -> list[dt.date]:
+def quarters_before(as_of: dt.date, n: int) -> list[dt.date]:
     """Dates 3, 6, 9, ... months before the first of a month."""
     months = [as_of.year * 12 + as_of.month - 1 - 3 * i for i in range(1, n + 1)]
     return [dt.date(m // 12, m % 12 + 1, 1) for m in months]
@@ -24,7 +24,7 @@ def _quarters_before(as_of: dt.date, n: int) -> list[dt.date]:
 def write_churn_model(activity: DataFrame, tables, as_of: dt.date, path: str, quarters: int = CHURN_QUARTERS) -> None:
     """Learn from the quarters that ended by ``as_of`` and save the model to a new folder."""
     known = activity.where(F.col("day") < date_literal(as_of))
-    churn.learn_churn(churn.lines_in_use(tables, known, _quarters_before(as_of, quarters))).write().save(path)
+    churn.learn_churn(churn.lines_in_use(tables, known, quarters_before(as_of, quarters))).write().save(path)
 
 
 def run_churn_risk(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telcolake.operators import money_trail, plan_advice, reports, sketches, statements, views
+from telcolake.operators import money_trail, paid_usage, plan_advice, reports, sketches, statements, views
 from telcolake.schema import FEED_SCHEMAS, SCHEMAS
 from telcolake.sources.tables import Tables, load_tables
 
@@ -71,3 +71,4 @@ run_wallet_statements = over_snapshot(statements.wallet_statements)
 run_recommend_plans = over_snapshot(plan_advice.recommend_plans)
 run_usage_by_location = over_snapshot(plan_advice.usage_by_location)
 run_trace_ownerless_money = over_snapshot(money_trail.trace_ownerless_money)
+run_match_usage_to_payments = over_snapshot(paid_usage.match_usage_to_payments)

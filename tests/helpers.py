@@ -26,6 +26,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
