@@ -10,11 +10,15 @@ ids after the highest id ever issued, in ``request_seq`` order
 (``telcolake.functions.ids``).
 
 A request that breaks a rule is rejected whole, with the first reason that applies.
+
+Several tables follow from the same checked and numbered requests. A job that writes them
+passes ``keep``, which stores those requests, so that each check and join runs once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -30,6 +34,14 @@ from telcolake.sources.tables import Tables
 ACCEPTED = "accepted"
 CASHBACK_RATE = Decimal("0.1")
 
+#: Stores a step's rows under a name and returns them as stored.
+Keep = Callable[[DataFrame, str], DataFrame]
+
+
+def not_kept(rows: DataFrame, name: str) -> DataFrame:
+    """Leave a step as a plan that every result computes for itself."""
+    return rows
+
 
 @dataclass(frozen=True)
 class Posting:
@@ -121,20 +133,21 @@ def check_topups(tables: Tables, requests: DataFrame) -> DataFrame:
 
 
 def post_balance_payments(tables: Tables, requests: DataFrame, *,
-                          as_of: dt.datetime = params.AS_OF) -> Posting:
+                          as_of: dt.datetime = params.AS_OF, keep: Keep = not_kept) -> Posting:
     """Record each top-up as a successful payment dated the day of ``as_of`` and raise
     the account balance by the sum of its accepted amounts.
 
     Requests: request_seq, mobile_no, amount, payment_method. Rejects are those of
     ``check_topups``."""
-    return book_topups(tables, check_topups(tables, requests), as_of=as_of)
+    return book_topups(tables, check_topups(tables, requests), as_of=as_of, keep=keep)
 
 
 def book_topups(tables: Tables, checked: DataFrame, *,
-                as_of: dt.datetime = params.AS_OF) -> Posting:
+                as_of: dt.datetime = params.AS_OF, keep: Keep = not_kept) -> Posting:
     """Post requests that ``check_topups`` has checked."""
-    accepted = with_next_id(rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED)),
-                            tables["payment"], "payment_id")
+    checked = keep(checked, "checked")
+    accepted = keep(with_next_id(rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED)),
+                                 tables["payment"], "payment_id"), "accepted")
     account = raise_balances(tables["customer_account"], accepted)
     new_payments = topup_payment_rows(accepted, as_of)
     payment = tables["payment"].unionByName(new_payments)
@@ -147,7 +160,8 @@ def book_topups(tables: Tables, checked: DataFrame, *,
 # ---------------------------------------------------------------- plan payments
 
 def post_plan_payments(tables: Tables, requests: DataFrame, *,
-                       as_of: dt.datetime = params.AS_OF, per_plan: bool = False) -> Posting:
+                       as_of: dt.datetime = params.AS_OF, per_plan: bool = False,
+                       keep: Keep = not_kept) -> Posting:
     """Record each plan payment, renew the account's subscriptions, open a month of
     usage with zero counters and link the payment to the plan.
 
@@ -163,9 +177,10 @@ def post_plan_payments(tables: Tables, requests: DataFrame, *,
         .withColumn("outcome", _first_reason(
             (_method_ok(), "bad_payment_method"), (F.col("_account"), "unknown_account"),
             (F.col("plan_id").isNull() | F.col("_plan_known").isNotNull(), "unknown_plan"))))
+    checked = keep(checked, "checked")
     ranked = rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED))
-    accepted = with_next_id(with_next_id(ranked, tables["payment"], "payment_id"),
-                            tables["plan_usage"], "usage_id")
+    accepted = keep(with_next_id(with_next_id(ranked, tables["payment"], "payment_id"),
+                                 tables["plan_usage"], "usage_id"), "accepted")
     new_payments = accepted.select(
         "payment_id", F.col("amount").cast(MONEY1).alias("amount"), day.alias("date_of_payment"),
         canonical_enum("payment_method", PAYMENT_METHODS).alias("payment_method"),
@@ -199,7 +214,7 @@ def post_plan_payments(tables: Tables, requests: DataFrame, *,
 # ---------------------------------------------------------------- cashback
 
 def post_cashback(tables: Tables, requests: DataFrame, *, as_of: dt.datetime = params.AS_OF,
-                  strict: bool = False) -> Posting:
+                  strict: bool = False, keep: Keep = not_kept) -> Posting:
     """Credit 10% of the account's payment to its owner's wallet and record a cashback row.
 
     Requests: request_seq, mobile_no, payment_id, benefit_id. The wallet is the highest
@@ -226,10 +241,10 @@ def post_cashback(tables: Tables, requests: DataFrame, *, as_of: dt.datetime = p
         rules += [(F.coalesce(F.col("_successful"), F.lit(False)) & F.col("_amount").isNotNull(),
                    "bad_payment"),
                   (F.col("wallet_id").isNotNull(), "no_wallet")]
-    checked = checked.withColumn("outcome", _first_reason(*rules))
+    checked = keep(checked.withColumn("outcome", _first_reason(*rules)), "checked")
     accepted = with_next_id(rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED)),
                             tables["cashback"], "cashback_id")
-    accepted = accepted.withColumn("amount", F.col("_credit").cast("int"))
+    accepted = keep(accepted.withColumn("amount", F.col("_credit").cast("int")), "accepted")
     new_rows = accepted.select("cashback_id", "benefit_id", "wallet_id", "amount",
                                as_of_date(as_of).alias("credit_date"))
     deltas = (accepted.filter(F.col("wallet_id").isNotNull())
@@ -249,7 +264,7 @@ def post_cashback(tables: Tables, requests: DataFrame, *, as_of: dt.datetime = p
 # ---------------------------------------------------------------- vouchers
 
 def redeem_vouchers(tables: Tables, requests: DataFrame, *, as_of: dt.datetime = params.AS_OF,
-                    check_expiry: bool = False) -> Posting:
+                    check_expiry: bool = False, keep: Keep = not_kept) -> Posting:
     """Redeem vouchers for points. A request redeems when the voucher is the requesting
     number's, not yet redeemed, and no earlier request in the batch redeemed it; the
     account's points rise by the voucher's points and the voucher is stamped with the
@@ -265,6 +280,7 @@ def redeem_vouchers(tables: Tables, requests: DataFrame, *, as_of: dt.datetime =
     winners = (reqs.join(open_vouchers, ["voucher_id", "_m"])
                .groupBy("voucher_id", "_m")
                .agg(F.min("request_seq").alias("request_seq"), F.first("points").alias("points")))
+    winners = keep(winners, "winners")
     deltas = winners.groupBy(F.col("_m").alias("_key")).agg(_sum_or_null("points").alias("_delta"))
     account = _apply_delta(tables["customer_account"], mobile("mobile_no"), deltas, "point", "int")
     stamped = winners.select("voucher_id", F.lit(True).alias("_stamp"))
@@ -282,7 +298,8 @@ def redeem_vouchers(tables: Tables, requests: DataFrame, *, as_of: dt.datetime =
 
 # ---------------------------------------------------------------- points and benefits
 
-def recompute_account_points(tables: Tables, requests: DataFrame) -> Posting:
+def recompute_account_points(tables: Tables, requests: DataFrame, *,
+                             keep: Keep = not_kept) -> Posting:
     """Overwrite each requested account's points with the total points earned by its
     payments of any status (``points_group``); an account with no earned points gets
     null. Outcomes: request_seq, mobile_no, point (the new value)."""
@@ -293,7 +310,8 @@ def recompute_account_points(tables: Tables, requests: DataFrame) -> Posting:
                    .join(earned, "payment_id")
                    .groupBy("_m").agg(F.sum("_pts").cast("int").alias("_total")))
     asked = reqs.select("_m").filter(F.col("_m").isNotNull()).dropDuplicates()
-    new_points = asked.join(per_account, "_m", "left").withColumn("_asked", F.lit(True))
+    new_points = keep(asked.join(per_account, "_m", "left").withColumn("_asked", F.lit(True)),
+                      "new_points")
     accounts = tables["customer_account"]
     account = (accounts.withColumn("_m", mobile("mobile_no")).join(new_points, "_m", "left")
                .withColumn("point", F.when(F.col("_asked"), F.col("_total"))
@@ -307,7 +325,8 @@ def recompute_account_points(tables: Tables, requests: DataFrame) -> Posting:
 BENEFIT_CHILDREN = ("points_group", "exclusive_offer", "cashback", "plan_provides_benefits")
 
 
-def remove_plan_benefits(tables: Tables, requests: DataFrame) -> Posting:
+def remove_plan_benefits(tables: Tables, requests: DataFrame, *,
+                         keep: Keep = not_kept) -> Posting:
     """Delete each requested account's benefits that the requested plan provides, with
     their points, offers, cashback and plan links. Balances are not reversed.
 
@@ -319,6 +338,7 @@ def remove_plan_benefits(tables: Tables, requests: DataFrame) -> Posting:
     doomed = (tables["benefits"].select("benefit_id", mobile("mobile_no").alias("_m"))
               .join(provided, "benefit_id").join(reqs, ["_m", "plan_id"], "left_semi")
               .select("benefit_id").dropDuplicates())
+    doomed = keep(doomed, "doomed")
     keys = {"benefits": ["benefit_id"], "points_group": ["point_id"],
             "exclusive_offer": ["offer_id"], "cashback": ["cashback_id", "benefit_id"],
             "plan_provides_benefits": ["benefit_id", "plan_id"]}

@@ -36,6 +36,8 @@ from telcolake.sources.tables import (
     table_path,
     write_table,
 )
+from telcolake.sources.work import written
+from telcolake.streaming import topups
 
 # How each kind of request batch is posted.
 POSTINGS: dict[str, Callable[..., postings.Posting]] = {
@@ -48,7 +50,7 @@ POSTINGS: dict[str, Callable[..., postings.Posting]] = {
     "unexpired_redemptions": partial(postings.redeem_vouchers, check_expiry=True),
 }
 # The same for kinds whose result does not depend on the day.
-UNDATED_POSTINGS: dict[str, Callable[[Tables, DataFrame], postings.Posting]] = {
+UNDATED_POSTINGS: dict[str, Callable[..., postings.Posting]] = {
     "point_recomputations": postings.recompute_account_points,
     "benefit_removals": postings.remove_plan_benefits,
 }
@@ -60,10 +62,17 @@ DAY_ORDER = ("topups", "plan_payments", "cashback", "redemptions")
 ACCEPTED_OUTCOMES = (postings.ACCEPTED, "redeemed", "not_redeemed")
 
 
-def _post(kind: str, tables: Tables, requests: DataFrame, as_of: dt.datetime) -> postings.Posting:
+def _kept_in(folder: str) -> postings.Keep:
+    """Write the steps of a posting below ``folder`` and go on from what was written."""
+    return lambda rows, name: written(rows, f"{folder}/steps/{name}")
+
+
+def _post(kind: str, tables: Tables, requests: DataFrame, as_of: dt.datetime,
+          folder: str) -> postings.Posting:
+    keep = _kept_in(folder)
     if kind in UNDATED_POSTINGS:
-        return UNDATED_POSTINGS[kind](tables, requests)
-    return POSTINGS[kind](tables, requests, as_of=as_of)
+        return UNDATED_POSTINGS[kind](tables, requests, keep=keep)
+    return POSTINGS[kind](tables, requests, as_of=as_of, keep=keep)
 
 
 def _day_outcomes(kind: str, outcomes: DataFrame) -> DataFrame:
@@ -168,18 +177,14 @@ def publish(spark: SparkSession, out_root: str,
     return published_attempt(spark, out_root) == attempt
 
 
-def run_posting(spark: SparkSession, kind: str, snapshot_root: str, requests_path: str,
-                out_root: str, *, as_of: dt.datetime = params.AS_OF) -> bool:
-    """Apply one batch of requests, of any kind in ``POSTINGS`` or ``UNDATED_POSTINGS``, to
-    a snapshot (a folder of tables or a published snapshot) and publish the next snapshot
-    under ``out_root``, with the posting's ``outcomes`` and, for kinds that reject
-    requests, ``rejects`` (request_seq, reason). Returns True when this call published."""
+def _publish_posting(spark: SparkSession, snapshot_root: str, out_root: str,
+                     post: Callable[[Tables, str], postings.Posting]) -> bool:
+    """Publish the snapshot after ``post(tables, attempt_root)``, with its outcomes and rejects."""
     base = snapshot_layout(spark, snapshot_root)
     base = {name: paths for name, paths in base.items() if name not in ("outcomes", "rejects")}
-    requests = spark.read.parquet(requests_path)
 
     def build(attempt_root: str) -> Mapping[str, list[str]]:
-        posting = _post(kind, read_layout(spark, base), requests, as_of)
+        posting = post(read_layout(spark, base), attempt_root)
         layout = _write_posting(posting, base, attempt_root)
         write_table(posting.outcomes, attempt_root, "outcomes")
         layout["outcomes"] = [table_path(attempt_root, "outcomes")]
@@ -191,6 +196,29 @@ def run_posting(spark: SparkSession, kind: str, snapshot_root: str, requests_pat
     return publish(spark, out_root, build)
 
 
+def run_posting(spark: SparkSession, kind: str, snapshot_root: str, requests_path: str,
+                out_root: str, *, as_of: dt.datetime = params.AS_OF) -> bool:
+    """Apply one batch of requests, of any kind in ``POSTINGS`` or ``UNDATED_POSTINGS``, to
+    a snapshot (a folder of tables or a published snapshot) and publish the next snapshot
+    under ``out_root``, with the posting's ``outcomes`` and, for kinds that reject
+    requests, ``rejects`` (request_seq, reason). Returns True when this call published."""
+    requests = spark.read.parquet(requests_path)
+    return _publish_posting(spark, snapshot_root, out_root,
+                            lambda tables, folder: _post(kind, tables, requests, as_of, folder))
+
+
+def run_streamed_topups(spark: SparkSession, snapshot_root: str, log_dir: str, out_root: str, *,
+                        as_of: dt.datetime = params.AS_OF) -> bool:
+    """Publish the snapshot after all top-ups that the stream has logged in ``log_dir``: payments,
+    balances, ``outcomes`` and ``rejects``, as ``run_posting`` does for one batch.
+
+    Take the snapshot that the stream checks against, and publish once a day's requests have
+    all come: requests logged later don't reach a published snapshot."""
+    return _publish_posting(
+        spark, snapshot_root, out_root,
+        lambda tables, folder: topups.posted_topups(spark, tables, log_dir, as_of=as_of, keep=_kept_in(folder)))
+
+
 def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: str,
                        out_root: str, *, as_of: dt.datetime = params.AS_OF) -> bool:
     """Apply the day's request batches found in ``requests_root`` (``<kind>.parquet``
@@ -207,8 +235,8 @@ def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: s
     def build(attempt_root: str) -> Mapping[str, list[str]]:
         layout, outcomes = base, []
         for kind, batch in batches.items():
-            posting = _post(kind, read_layout(spark, layout), batch, as_of)
             folder = f"{attempt_root}/{kind}"
+            posting = _post(kind, read_layout(spark, layout), batch, as_of, folder)
             layout = _write_posting(posting, layout, folder)
             write_table(_day_outcomes(kind, posting.outcomes), folder, "outcomes")
             outcomes.append(table_path(folder, "outcomes"))

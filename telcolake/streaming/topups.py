@@ -8,7 +8,8 @@ shifts the ids after it; publish a day's payments once its requests are complete
 
 A micro-batch replayed after a failure appends identical rows, which the reader
 collapses. The stream checkpoint records which micro-batches are done, so a restart
-neither skips nor repeats requests.
+neither skips nor repeats requests. ``postings_run.run_streamed_topups`` publishes what the
+log holds.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ def start_topup_stream(spark: SparkSession, tables: Tables, source_dir: str, log
 
 
 def posted_topups(spark: SparkSession, tables: Tables, log_dir: str, *,
-                  as_of: dt.datetime = params.AS_OF) -> postings.Posting:
+                  as_of: dt.datetime = params.AS_OF,
+                  keep: postings.Keep = postings.not_kept) -> postings.Posting:
     """The posting of all requests logged so far: changed tables and outcomes."""
     log = spark.read.schema(LOG_SCHEMA).parquet(log_dir).distinct()
-    return postings.book_topups(tables, log, as_of=as_of)
+    return postings.book_topups(tables, log, as_of=as_of, keep=keep)

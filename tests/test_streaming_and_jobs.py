@@ -76,6 +76,17 @@ def test_topup_stream_equals_one_batch_in_any_order(spark, tmp_path):
     for name in ("customer_account", "payment"):
         assert rows_of(stream.tables[name]) == rows_of(batch.tables[name])
 
+    out = str(tmp_path / "next")
+    assert postings_run.run_streamed_topups(spark, root, log, out, as_of=AS_OF)
+    assert not postings_run.run_streamed_topups(spark, root, log, out, as_of=AS_OF)
+    written = postings_run.read_published(spark, out)
+    for name in ("customer_account", "payment"):
+        assert rows_of(written[name]) == rows_of(batch.tables[name])
+    assert rows_of(written["outcomes"]) == rows_of(batch.outcomes)
+    refused = batch.outcomes.filter("outcome != 'accepted'").select("request_seq", "outcome")
+    assert refused.count() > 0
+    assert rows_of(written["rejects"]) == rows_of(refused)
+
 
 def test_publishing_after_a_stop_and_with_two_attempts(spark, tmp_path):
     out = str(tmp_path / "next")
