@@ -1,27 +1,20 @@
 """Alerts for lines that use more than a plan's monthly allowance, as a Structured Stream.
 
-The stream keeps, per line, plan and month, what was used so far and which alerts it has
-raised. Usage only adds up, so an alert is final once raised and is written once. Each
-usage record counts once and whenever it arrives.
-
-A busy line's records are summed up where they are read before they meet its state, so the
-state takes one row per task and micro-batch, not one per record. Alerts go to a file sink, which
-commits the files of a micro-batch together with its number: a micro-batch that is run again
-after a stop replaces what it had written.
+The stream keeps what was used so far per line, plan and month. Usage only adds up, so an
+alert is final once raised. Each usage record counts once and whenever it arrives.
+
+A micro-batch adds the alerts of the totals it changed, without those already written. One
+that is run again after a stop therefore writes only what was missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from telcolake.functions.columns import mobile
-from telcolake.sources.tables import read_table, table_path
+from telcolake.sources.tables import read_if_there, read_table, table_path
 from telcolake.sources.work import run_folder
 from telcolake.streaming.usage_totals import ROCKSDB_PROVIDER, usage_stream
 
@@ -32,51 +25,30 @@ ALLOWANCES = {
     "minutes": ("minutes_used", "minutes_offered"),
     "sms": ("sms_sent", "sms_offered"),
 }
-USED = [used for used, _ in ALLOWANCES.values()]
-OFFERED = [offered for _, offered in ALLOWANCES.values()]
 ALERT_SCHEMA = "mobile_no string, plan_id bigint, month date, allowance string, offered int"
 
 
-def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if len(batch):
-            yield batch.groupby([*KEY, *OFFERED], as_index=False, dropna=False)[USED].sum()
-
+def monthly_use(usage: DataFrame) -> DataFrame:
+    """Data, minutes and SMS used per line, plan and calendar month.
 
-def _raise_alerts(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    used, raised = list(state.get[:3]) if state.exists else [0, 0, 0], state.get[3] if state.exists else 0
-    alerts = []
-    offered = [None] * len(OFFERED)
-    for part in parts:
-        used = [total + int(part[c].sum()) for total, c in zip(used, USED, strict=True)]
-        offered = [part[c].iloc[0] for c in OFFERED]
-    for i, name in enumerate(ALLOWANCES):
-        if not raised >> i & 1 and not pd.isna(offered[i]) and used[i] > offered[i]:
-            raised |= 1 << i
-            alerts.append((*key, name, int(offered[i])))
-    state.update((*used, raised))
-    yield pd.DataFrame(alerts, columns=[*KEY, "allowance", "offered"])
+    A usage record counts once, wholly in the month of its ``start_date``; null or negative
+    counters count as 0. Lines are compared without trailing spaces. Records of no line or
+    no plan are left out."""
+    counted = lambda c: F.sum(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).cast("bigint")).alias(c)
+    return (usage.dropDuplicates(["usage_id"]).where("mobile_no is not null and plan_id is not null")
+            .groupBy(mobile("mobile_no").alias("mobile_no"), "plan_id", F.trunc("start_date", "month").alias("month"))
+            .agg(*(counted(used) for used, _ in ALLOWANCES.values())))
 
 
-def allowance_alerts(usage: DataFrame, plans: DataFrame) -> DataFrame:
-    """One row for each allowance that a line exceeds on a plan in a calendar month.
+def exceeded_allowances(used: DataFrame, plans: DataFrame) -> DataFrame:
+    """One row for each allowance of a plan that a row of ``monthly_use`` exceeds.
 
-    ``usage`` is a stream of usage records; a record counts wholly in the month of its
-    ``start_date``, and null or negative counters count as 0. Lines are compared without
-    trailing spaces. Records of no line, or of no plan in ``plans``, raise no alert, and neither
-    does an allowance that is null or just used up. Returns ``mobile_no``, ``plan_id``,
+    An allowance that is null or just used up isn't exceeded. Returns ``mobile_no``, ``plan_id``,
     ``month`` (its first day), ``allowance`` (data, minutes or sms) and ``offered``."""
-    # Doubles hold null allowances in pandas; allowances are integers, so nothing is rounded.
-    offered = plans.select("plan_id", *(F.col(c).cast("double").alias(c) for c in OFFERED))
-    records = (usage.dropDuplicates(["usage_id"]).where("mobile_no is not null")
-               .select(mobile("mobile_no").alias("mobile_no"), "plan_id",
-                       F.trunc("start_date", "month").alias("month"),
-                       *(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).cast("bigint").alias(c) for c in USED))
-               .join(offered, "plan_id").select(*KEY, *OFFERED, *USED))
-    summed = records.mapInPandas(_summed, records.schema)
-    return summed.groupBy(*KEY).applyInPandasWithState(
-        _raise_alerts, ALERT_SCHEMA, "data long, minutes long, sms long, raised int",
-        "append", GroupStateTimeout.NoTimeout)
+    exceeded = F.array(*(F.when(F.col(total) > F.col(offered), F.struct(F.lit(name).alias("allowance"), F.col(offered).alias("offered")))
+                         for name, (total, offered) in ALLOWANCES.items()))
+    offers = plans.select("plan_id", *(offered for _, offered in ALLOWANCES.values()))
+    return used.join(offers, "plan_id").select(*KEY, F.inline(F.array_compact(exceeded)))
 
 
 def start_allowance_alerts(spark: SparkSession, source: str, plans: DataFrame, out_dir: str,
@@ -84,12 +56,19 @@ def start_allowance_alerts(spark: SparkSession, source: str, plans: DataFrame, o
                            available_now: bool = True) -> StreamingQuery:
     """Start the stream over the usage files of ``source``; alerts are added to ``out_dir``.
 
-    The state (seen usage ids, and totals per line, plan and month) is kept in RocksDB. Read
-    the alerts with Spark, which leaves out files that no finished micro-batch wrote."""
+    The state (seen usage ids, and totals per line, plan and month) is kept in RocksDB."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    alerts = allowance_alerts(usage_stream(spark, source, files_per_batch=files_per_batch), plans)
-    writer = (alerts.writeStream.outputMode("append").format("parquet")
-              .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
+    used = monthly_use(usage_stream(spark, source, files_per_batch=files_per_batch))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alerts = exceeded_allowances(batch, plans)
+        known = read_if_there(batch.sparkSession, out_dir, ALERT_SCHEMA)
+        if known is not None:
+            alerts = alerts.join(known, [*KEY, "allowance"], "left_anti")
+        alerts.write.mode("append").parquet(out_dir)
+
+    writer = (used.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -97,7 +76,8 @@ def start_allowance_alerts(spark: SparkSession, source: str, plans: DataFrame, o
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """All alerts written so far."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(out_dir)
+    alerts = read_if_there(spark, out_dir, ALERT_SCHEMA)
+    return spark.createDataFrame([], ALERT_SCHEMA) if alerts is None else alerts
 
 
 def run_allowance_alerts(spark: SparkSession, root: str) -> DataFrame:

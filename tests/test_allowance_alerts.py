@@ -7,7 +7,8 @@ from helpers import data_dir, duck, rows_of
 
 from telcolake.schema import SCHEMAS
 from telcolake.sources.tables import load_tables
-from telcolake.streaming.allowance_alerts import ALLOWANCE_ALERTS_SQL, read_alerts, start_allowance_alerts
+from telcolake.streaming.allowance_alerts import ALLOWANCE_ALERTS_SQL, monthly_use, read_alerts, start_allowance_alerts
+from telcolake.streaming.usage_totals import usage_stream
 
 
 def _plans(spark):
@@ -40,6 +41,27 @@ def test_each_alert_is_written_once(spark, tmp_path):
         assert alerts == seen
 
 
+def test_a_batch_run_again_adds_only_missing_alerts(spark, tmp_path):
+    source, out, progress = str(tmp_path / "usage"), str(tmp_path / "alerts"), tmp_path / "progress"
+    rows = [(i, dt.date(2024, 3, 1), None, 101, 0, 0, f"01{i}", 1) for i in range(40)]
+    run = lambda: start_allowance_alerts(spark, source, _plans(spark), out, str(progress)).awaitTermination()
+    spark.createDataFrame(rows, SCHEMAS["plan_usage"]).write.parquet(source)
+    run()
+    # As after a stop before the batch was marked as done, with a part of its files in place.
+    for file in [*(progress / "commits").iterdir(), next((tmp_path / "alerts").glob("part-*"))]:
+        file.unlink()
+    run()
+    assert sorted(r.mobile_no for r in read_alerts(spark, out).collect()) == sorted(r[6] for r in rows)
+
+
+def test_totals_are_summed_without_a_call_for_each_line(spark, tmp_path, capsys):
+    source = str(tmp_path / "usage")
+    spark.createDataFrame([], SCHEMAS["plan_usage"]).write.parquet(source)
+    monthly_use(usage_stream(spark, source)).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_alerts_equal_sums_over_all_usage(spark, tmp_path, scale):
     root = data_dir(scale)
