@@ -1,37 +1,39 @@
 """Removal of passages that an earlier document already has.
 
 Winnowing over word hashes, so passages are found wherever in a line they stand. A gram is GRAM
-consecutive words that begin with one of the quarter of all words that may begin one. Of every
-WINDOW such grams in a row the least one is a fingerprint, so copies of a stretch that holds
-WINDOW grams share a fingerprint, whatever surrounds them. Each fingerprint is matched with its
+consecutive words, and one begins at every word. Of every WINDOW grams in a row the least one is a
+fingerprint, so copies of any LEAST_WORDS words share a fingerprint, whatever surrounds them, and
+fingerprints of a copy leave no word between them out. Each fingerprint is matched with its
 first occurrence only. Matches close to each other, with the same first document and distance,
 make one stretch, whose ends are extended word by word.
 
-Hashes, grams and fingerprints are arrays within a document's row. Only fingerprints are dealt
-out by their value, and words only where a match ends. A line break counts as a word.
+Only fingerprints are dealt out by their value, and words only where a match ends. A line break
+counts as a word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telcolake.llm.storage import saved, work_folder
+from telcolake.llm.text_arrays import mixed, span_hashes, text_slices
 from telcolake.llm.text_columns import free_name
 
-GRAM = 20
-WINDOW = 4
-#: One in so many distinct words may begin a gram.
-BEGINS = 4
-#: Words beyond each end of a match that are compared.
-REACH = 30
 #: Shorter repeats stay.
 LEAST_WORDS = 50
+GRAM = 26
+WINDOW = LEAST_WORDS - GRAM + 1
+#: Words beyond each end of a match that are compared.
+REACH = 30
 #: Stands for a removed word; no character has this number.
 _GONE = "\uffff"
-_PLACES = (1 << 28) - 1
+#: Low bits of a gram's rank, which choose among equal grams.
+_TIES = np.uint64(0xFFFF)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,33 +46,44 @@ def _words() -> Column:
     return F.split(F.replace("text", F.lit("\n"), F.lit(" \n ")), " ")
 
 
-def _hashes() -> Column:
-    return F.transform(_words(), lambda word: F.hash(word))
-
-
-def _fingerprints() -> Column:
-    """Fingerprints (gram, pos) of `text`."""
-
-    def found(hashes: Column) -> Column:
-        last = F.size(hashes) - GRAM
-        every = F.sequence(F.lit(0), last)
-        begins = F.filter(every, lambda i: F.get(hashes, i) % BEGINS == 0)
-        # A text of a few words over and over may hold none that begins a gram.
-        begins = _let(begins, lambda some: F.when(F.size(some) * 4 * BEGINS < last, every).otherwise(some))
-        gram = lambda i: F.xxhash64(F.slice(hashes, i + 1, GRAM))
-        # The low bits are the gram's place, so that the least value of a window tells it.
-        placed = lambda i: gram(i).bitwiseAND(F.lit(~_PLACES)).bitwiseOR(i.cast("long"))
-        least = _let(
-            F.transform(begins, placed),
-            lambda grams: F.transform(
-                F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(grams) - WINDOW + 1)),
-                lambda i: F.array_min(F.slice(grams, i, WINDOW)),
-            ),
-        )
-        places = F.transform(F.array_distinct(F.array_compact(least)), lambda x: x.bitwiseAND(F.lit(_PLACES)).cast("int"))
-        return F.when(last >= 0, F.transform(places, lambda i: F.struct(gram(i).alias("gram"), i.alias("pos"))))
-
-    return _let(_hashes(), found)
+def _over_window(of: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """Combine every WINDOW values in a row."""
+    width = 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        values = of(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def fingerprints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of texts: the text's number, the gram's hash and the number of its first word."""
+    parts = [text.replace(b"\n", b" \n ") for text in texts]
+    data = np.frombuffer(b" ".join([*parts, b""]), np.uint8)
+    ends = np.flatnonzero(data == 0x20)
+    words = span_hashes(data, np.concatenate(([0], ends[:-1] + 1)), ends) if len(ends) else np.zeros(0, np.uint64)
+    last = np.searchsorted(ends, np.cumsum([len(part) + 1 for part in parts]))
+    first = np.concatenate(([0], last[:-1]))
+    at = np.arange(max(0, len(words) - GRAM + 1))
+    if len(at) < WINDOW:
+        return at[:0], words[:0].view(np.int64), at[:0]
+    grams = span_hashes(words, at, at + GRAM)
+    # Equal grams take turns at random, or one word over and over would make a fingerprint everywhere.
+    ranks = (grams & ~_TIES) | (mixed(at.astype(np.uint64) + np.uint64(1)) & _TIES)
+    least = _over_window(np.minimum, ranks)
+    text = np.repeat(np.arange(len(parts)), last - first)
+    least[text[: len(least)] != text[LEAST_WORDS - 1 :]] = 0  # these windows reach into the next text
+    around = np.zeros(WINDOW - 1, np.uint64)
+    chosen = np.flatnonzero((_over_window(np.maximum, np.concatenate((around, least, around))) == ranks) & (ranks > 0))
+    return text[chosen], grams[chosen].view(np.int64), chosen - first[text[chosen]]
+
+
+def _fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin, texts in text_slices(batch.column(1), lower=False):
+            text, grams, places = fingerprints(texts)
+            columns = [batch.column(0).take(pa.array(text + begin)), pa.array(grams), pa.array(places.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "gram", "pos"])
 
 
 def _chains(found: DataFrame, folder: str) -> DataFrame:
@@ -128,7 +141,9 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     `repeated` (`begin` and `end`, in order and apart) for documents that have such ranges.
     """
     folder = work_folder(docs.sparkSession)
-    found = saved(docs.select("doc_id", F.inline(_fingerprints())), folder, "fingerprints")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", "text").mapInArrow(_fingerprinted, f"doc_id {kind}, gram long, pos int")
+    found = saved(found, folder, "fingerprints")
     chains = _chains(found, folder)
     ranges = _extended(chains, docs, folder).where(F.col("end") - F.col("begin") >= LEAST_WORDS)
 
@@ -168,9 +183,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     `docs` needs `doc_id` (unique, not null) and `text`; all columns stay, and `n_lines`
     and `n_removed` (lines cut in whole or in part) are added, and replace columns of these
-    names. Later copies of passages of 50 words or more go, line breaks counted as words, but for about
-    one in a hundred of the shortest, which hold too few grams. The first copy in order of `doc_id`
-    always stays, and so do shorter repeats. A null or empty text stays as it is and has no or one line. An empty table
+    names. Later copies of passages of 50 words or more go, line breaks counted as words. The
+    first copy in order of `doc_id` always stays, and so do shorter repeats. A null or empty text
+    stays as it is and has no or one line. An empty table
     gives an empty result.
     """
     repeated, marked = free_name(docs, "repeated"), free_name(docs, "marked")

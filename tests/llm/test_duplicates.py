@@ -122,3 +122,27 @@ def test_repeated_passages_within_lines_go(spark):
     left = first.split()
     assert last.split() == own[4] and left[:30] == own[2] and left[-30:] == own[3]
     assert len(left) < 60 + 60
+
+
+def test_every_repeat_of_fifty_words_goes(spark):
+    """Made-up passages of just the least length, between words of their own."""
+    rng = random.Random(12)
+    passages = [words(rng, line_dedup.LEAST_WORDS) for _ in range(300)]
+    around = lambda passage: " ".join([*words(rng, 20), *passage, *words(rng, 20)])
+    texts = [(i, around(passages[i % 300])) for i in range(600)] + [(600, " ".join(["again"] * 400))]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert all(got[i].text == texts[i][1] for i in range(300))
+    assert max(len(got[i].text.split()) for i in range(300, 600)) <= 40
+    assert len(got[600].text.split()) < 100
+
+
+def test_fingerprints_cover_every_window():
+    rng = random.Random(13)
+    texts = [" ".join(rng.choices("ab\n", k=n)).encode() for n in (0, 1, 49, 50, 51, 400)] + [b"x " * 900]
+    text, _, places = line_dedup.fingerprints(texts)
+    for i, value in enumerate(texts):
+        own, n = places[text == i], len(value.replace(b"\n", b" \n ").split(b" "))
+        for start in range(n - line_dedup.LEAST_WORDS + 1):
+            assert any(start <= p <= start + line_dedup.LEAST_WORDS - line_dedup.GRAM for p in own)
+        assert n >= line_dedup.LEAST_WORDS or not len(own)
+    assert len(places[text == len(texts) - 1]) < 120
