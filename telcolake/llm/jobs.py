@@ -57,10 +57,12 @@ def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted language of every document, learned from three quarters of them."""
+    """Predicted language of every document and its number of spans, learned from three quarters of them."""
     docs = _table(spark, folder, "documents")
     model = languages.learn_languages(docs.where(~_held_out(4)))
-    return languages.label_languages(docs, model).select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score")
+    return languages.label_languages(docs, model).select(
+        "doc_id", _held_out(4).alias("held_out"), "lang_pred", "score", F.size("spans").cast("long").alias("n_spans")
+    )
 
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:

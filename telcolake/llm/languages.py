@@ -59,10 +59,14 @@ class LanguageModel:
     scripts: np.ndarray
     """0 where a language uses a script, and a large penalty elsewhere."""
 
-    def word_scores(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def word_scores(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Scores of all words, words per text, and each word's bytes and place in characters."""
         words, grams, scripts = _features(texts)
         scores = _spans(np.add, self.grams[grams], words.starts, words.ends)
-        return scores + self.scripts[scripts], words.per_text, words.ends - words.starts
+        characters = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
+        before = np.repeat(characters[np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])], words.per_text)
+        places = np.column_stack((characters[words.starts] - before, characters[words.ends] - before)).astype(np.int32)
+        return scores + self.scripts[scripts], words.per_text, words.ends - words.starts, places
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
@@ -131,9 +135,11 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of every text.
 
     `docs` needs `doc_id` and `text`; other columns are ignored. Returns `doc_id`,
-    `lang_pred` and `score`: the share of the text's letters, by bytes, in words labelled
-    with that language. A null text, one without letters, and every text when the model
-    knows no language, is `und` with score 0. An empty table gives an empty result.
+    `lang_pred`, `score`: the share of the text's letters, by bytes, in words labelled
+    with that language, and `spans`: the stretches of the text in one language, in order, from
+    character `begin` to before `end`, counted from 0. A null text, one without letters, and every text
+    when the model knows no language, is `und` with score 0 and no spans. An empty table gives an
+    empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -146,22 +152,35 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 waiting.append((*shared.value.word_scores(texts), np.array(spoken)))
                 done = start + len(texts)
                 if sum(len(w[0]) for w in waiting) >= WORDS_AT_ONCE or done == batch.num_rows:
-                    best, share = _languages(*map(np.concatenate, zip(*waiting, strict=True)))
-                    columns = [batch.column(0).slice(begin, done - begin), pa.array(names[best], pa.string()), pa.array(share)]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+                    best, share, (first, places, labels) = _languages(*map(np.concatenate, zip(*waiting, strict=True)))
+                    parts = [pa.array(places[:, 0]), pa.array(places[:, 1]), pa.array(names[labels], pa.string())]
+                    spans = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(parts, ["begin", "end", "lang"]))
+                    columns = [batch.column(0).slice(begin, done - begin), pa.array(names[best], pa.string()), pa.array(share), spans]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "spans"])
                     begin, waiting = done, []
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
-        labelled, "doc_id long, lang_pred string, score double"
+        labelled, "doc_id long, lang_pred string, score double, spans array<struct<begin: int, end: int, lang: string>>"
     )
 
 
-def _languages(scores: np.ndarray, counts: np.ndarray, letters: np.ndarray, spoken: np.ndarray) -> tuple:
-    """Language with most letters, and its share, for each text."""
+def _languages(scores: np.ndarray, counts: np.ndarray, letters: np.ndarray, places: np.ndarray, spoken: np.ndarray) -> tuple:
+    """Language with most letters, its share, and the spans of each text.
+
+    Text i has spans first[i] to first[i + 1], each with its place and label.
+    """
     n = scores.shape[1]
     if not n:
-        return np.full(len(counts), -1), np.zeros(len(counts))
-    text = np.repeat(np.arange(len(counts)), counts)
-    totals = np.bincount(text * n + best_path(scores, counts), letters, len(counts) * n).reshape(-1, n)
+        return np.full(len(counts), -1), np.zeros(len(counts)), (np.zeros(len(counts) + 1, int), places[:0], np.zeros(0, int))
+    text, labels = np.repeat(np.arange(len(counts)), counts), best_path(scores, counts)
+    totals = np.bincount(text * n + labels, letters, len(counts) * n).reshape(-1, n)
     share = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1)
-    return np.where(spoken, totals.argmax(axis=1), -1), np.where(spoken, share, 0.0)
+
+    changes = np.flatnonzero((np.diff(text) != 0) | (np.diff(labels) != 0)) + 1
+    begins = np.concatenate(([0], changes))[: len(text)]
+    ends = np.concatenate((changes, [len(text)]))[: len(text)] - 1
+    own = spoken[text[begins]]  # signs beyond ASCII may be no letters
+    begins, ends = begins[own], ends[own]
+    spans = np.column_stack((places[begins, 0], places[ends, 1]))
+    first = np.searchsorted(text[begins], np.arange(len(counts) + 1))
+    return np.where(spoken, totals.argmax(axis=1), -1), np.where(spoken, share, 0.0), (first, spans, labels[begins])

@@ -51,6 +51,19 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in languages.label_languages(documents(spark, tests), nothing).collect()} == {"und"}
 
 
+def test_spans_of_mixed_texts(spark):
+    rng = random.Random(3)
+    parts = {"aa": ["ba", "do", "li", "the"], "bb": ["ksh", "ütz", "gro", "ein"]}
+    text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+    names = [lang for lang in parts for _ in range(30)]
+    model = languages.learn_languages(documents(spark, [text(n, 40) for n in names], lang=names))
+    first, second, third = text("bb", 30), text("aa", 50), text("bb", 20)
+    tests = [f"  {first}, {second}. {third}!", *ODD, second]
+    got = [r.spans for r in languages.label_languages(documents(spark, tests), model).orderBy("doc_id").collect()]
+    assert [(tests[0][s.begin : s.end], s.lang) for s in got[0]] == [(first, "bb"), (second, "aa"), (third, "bb")]
+    assert got[1:5] == [[]] * 4 and [(s.begin, s.end, s.lang) for s in got[-1]] == [(0, len(second), "aa")]
+
+
 def test_best_path_is_the_best_of_all():
     rng = np.random.default_rng(0)
     counts = np.array([3, 0, 5, 1])
