@@ -238,11 +238,15 @@ WHERE NOT EXISTS (SELECT 1 FROM subscription s WHERE rtrim(s.mobile_no) = rtrim(
 
 
 def unsubscribed_plans_per_plan(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
-    """For each account, every plan it does not subscribe to (any status)."""
-    subscribed = tables["subscription"].select(mobile("mobile_no").alias("_m"), "plan_id")
-    pairs = _with_every_plan(accounts(tables, requests), tables)
-    return (pairs.join(subscribed, ["_m", "plan_id"], "left_anti")
-            .select("mobile_no", *PLAN_COLUMNS))
+    """For each account, every plan it does not subscribe to (any status).
+
+    An account meets the set of its own plans before it meets the catalogue, so the many
+    pairs of accounts and plans are never shuffled."""
+    subscribed = (tables["subscription"].groupBy(mobile("mobile_no").alias("_m"))
+                  .agg(F.collect_set("plan_id").alias("_own")))
+    pairs = _with_every_plan(accounts(tables, requests).join(subscribed, "_m", "left"), tables)
+    owned = F.coalesce(F.array_contains("_own", F.col("plan_id")), F.lit(False))
+    return pairs.where(~owned).select("mobile_no", *PLAN_COLUMNS)
 
 
 UNSUBSCRIBED_PLANS_PER_PLAN_SQL = """

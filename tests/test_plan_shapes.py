@@ -47,6 +47,11 @@ def test_catalogue_product_is_a_keyed_join(spark):
     assert "Generate" in plan and "BroadcastHashJoin" in plan
 
 
+def test_pairs_of_accounts_and_plans_meet_no_further_join(spark):
+    plan = plan_of(reports.unsubscribed_plans_per_plan(load_tables(spark, data_dir("sf0.001"))))
+    assert "array_contains" in plan and "LeftAnti" not in plan
+
+
 def test_sketches_aggregate_partially(spark):
     plan = plan_of(sketches.approx_plan_line_counts(load_tables(spark, data_dir("sf0.001"))))
     assert "partial_hll_sketch_agg" in plan
