@@ -68,10 +68,11 @@ def fingerprints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     if len(at) < WINDOW:
         return at[:0], words[:0].view(np.int64), at[:0]
     grams = span_hashes(words, at, at + GRAM)
-    # Equal grams take turns at random, or one word over and over would make a fingerprint everywhere.
-    ranks = (grams & ~_TIES) | (mixed(at.astype(np.uint64) + np.uint64(1)) & _TIES)
-    least = _over_window(np.minimum, ranks)
     text = np.repeat(np.arange(len(parts)), last - first)
+    # Of equal grams any may be taken, or one word over and over would make a fingerprint everywhere.
+    place = (at - first[text[: len(at)]] + 1).astype(np.uint64)
+    ranks = (grams & ~_TIES) | (mixed(place) & _TIES)
+    least = _over_window(np.minimum, ranks)
     least[text[: len(least)] != text[LEAST_WORDS - 1 :]] = 0  # these windows reach into the next text
     around = np.zeros(WINDOW - 1, np.uint64)
     chosen = np.flatnonzero((_over_window(np.maximum, np.concatenate((around, least, around))) == ranks) & (ranks > 0))

@@ -145,4 +145,6 @@ def test_fingerprints_cover_every_window():
         for start in range(n - line_dedup.LEAST_WORDS + 1):
             assert any(start <= p <= start + line_dedup.LEAST_WORDS - line_dedup.GRAM for p in own)
         assert n >= line_dedup.LEAST_WORDS or not len(own)
+        alone = line_dedup.fingerprints([value])[2]
+        assert own.tolist() == alone.tolist()
     assert len(places[text == len(texts) - 1]) < 120
