@@ -11,7 +11,7 @@ from collections.abc import Mapping
 import duckdb
 from pyspark.sql import DataFrame
 
-from telcolake.schema import CORE_TABLES
+from telcolake.schema import CORE_TABLES, FEED_SCHEMAS
 
 
 def data_dir(scale: str) -> str:
@@ -40,7 +40,7 @@ def duck(root: str | None, sql: str, extra: Mapping[str, DataFrame] | None = Non
     DataFrame) registered as a view under its name; returns (columns, rows)."""
     con = duckdb.connect()
     if root is not None:
-        for name in CORE_TABLES:
+        for name in {*CORE_TABLES, *FEED_SCHEMAS} - set(extra or {}):
             path = os.path.join(root, f"{name}.parquet")
             if os.path.exists(path):
                 con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
