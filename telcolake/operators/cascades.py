@@ -16,14 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telcolake.functions.columns import mobile
+from telcolake.functions.partitions import spread
 from telcolake.operators.integrity import key_of
 from telcolake.schema import MOBILE_COLUMNS, PRIMARY_KEYS, REFERENCES
 from telcolake.sources.tables import Tables
+from telcolake.sources.work import Keep, not_kept
 
 # Tables whose rows belong to an account through mobile_no (wallets excepted: their
 # number is informational and is not a reference).
 ACCOUNT_CHILDREN = ("subscription", "plan_usage", "payment", "benefits", "voucher")
 
+#: Rows beyond which the rows of one key are not brought together in one task.
+ROWS_OF_BUSY_KEY = 100_000
+
 
 @dataclass(frozen=True)
 class Change:
@@ -84,7 +89,7 @@ def _ref_value(table: str, column: str) -> Column:
     return mobile(column) if (table, column) in MOBILE_COLUMNS else F.col(column)
 
 
-def cascade_delete(tables: Tables, table: str, keys: DataFrame) -> Change:
+def cascade_delete(tables: Tables, table: str, keys: DataFrame, *, keep: Keep = not_kept) -> Change:
     """Delete the rows of ``table`` whose primary key is in ``keys`` (key columns by
     name; mobile numbers compared without trailing spaces) with every row that depends
     on them through a cascading reference, parents first.
@@ -138,12 +143,12 @@ def cascade_delete(tables: Tables, table: str, keys: DataFrame) -> Change:
     return Change(changed, deleted)
 
 
-def cascade_delete_profiles(tables: Tables, national_ids: DataFrame) -> Change:
+def cascade_delete_profiles(tables: Tables, national_ids: DataFrame, *, keep: Keep = not_kept) -> Change:
     """Delete customer profiles (a ``national_id`` column) with their accounts, wallets
     and every dependent row, unless a surviving transfer or cashback row points at a
     deleted wallet; see ``cascade_delete``."""
     ids = national_ids.select("national_id").filter(F.col("national_id").isNotNull())
-    return cascade_delete(tables, "customer_profile", ids)
+    return cascade_delete(tables, "customer_profile", ids, keep=keep)
 
 
 # ---------------------------------------------------------------- renames
@@ -165,16 +170,36 @@ def _offending_pairs(pairs: DataFrame, keys: DataFrame, old: str, new: str) -> D
     return checked.filter(bad).select(old, new)
 
 
-def _rename_column(table: DataFrame, key: Column, mapping: DataFrame,
-                   column: str) -> DataFrame:
-    """Replace ``column`` by the mapped new value where ``key`` is an old value."""
-    return (table.withColumn("_key", key).join(mapping, "_key", "left")
-            .withColumn(column, F.coalesce(F.col("_new_value").cast(
-                table.schema[column].dataType), F.col(column)))
-            .select(*table.columns))
+def _busy_keys(keys: list[DataFrame]) -> DataFrame:
+    """Values of ``_key`` with more than ROWS_OF_BUSY_KEY rows; few, whatever the table sizes."""
+    return (_union_all(keys).groupBy("_key").count()
+            .filter((F.col("count") > ROWS_OF_BUSY_KEY) & F.col("_key").isNotNull()).select("_key"))
+
 
+def _rename(tables: Tables, names: tuple[str, ...], column: str, key: Column, pairs: DataFrame,
+            old: str, new: str, keep: Keep) -> Change:
+    """Replace ``column`` of the named tables by the new value of the pair whose old value is ``key``.
 
-def rename_mobile_numbers(tables: Tables, pairs: DataFrame) -> Change:
+    Rows of busy keys get theirs from a broadcast, so that no task takes all rows of a fleet line."""
+    mapping = pairs.select(F.col(old).alias("_key"), F.col(new).alias("_new_value"))
+    busy = keep(_busy_keys([tables[name].select(key.alias("_key")) for name in names]), "busy_keys")
+    of_busy = F.broadcast(mapping.join(F.broadcast(busy), "_key", "right"))
+    changed, rows = {}, []
+    for name in names:
+        table, size = tables[name], tables[name].count()
+        keyed = table.withColumn("_key", key)
+        others = spread(keyed.join(F.broadcast(busy), "_key", "left_anti"), size, "_key")
+        found = [keyed.join(of_busy, "_key"), others.join(mapping, "_key", "left")]
+        value = F.coalesce(F.col("_new_value").cast(table.schema[column].dataType), F.col(column))
+        changed[name] = _union_all([part.withColumn(column, value).select(*table.columns) for part in found])
+        hits = [part.filter(F.col("_new_value").isNotNull()).select(
+            F.lit(name).alias("table_name"), key_of(name).alias("row_key"),
+            F.col("_key").alias(old), F.col("_new_value").alias(new)) for part in found]
+        rows += [spread(hits[0], size, "row_key").distinct(), hits[1].distinct()]
+    return Change(changed, _union_all(rows))
+
+
+def rename_mobile_numbers(tables: Tables, pairs: DataFrame, *, keep: Keep = not_kept) -> Change:
     """Rename account numbers and carry each change to subscriptions, usage, payments,
     benefits and vouchers (wallets keep the old number).
 
@@ -189,20 +214,11 @@ def rename_mobile_numbers(tables: Tables, pairs: DataFrame) -> Change:
         return Change({}, offending.select(F.lit("blocked").alias("table_name"),
                                            F.col("old_mobile_no").alias("row_key"),
                                            "old_mobile_no", "new_mobile_no"))
-    mapping = p.select(F.col("old_mobile_no").alias("_key"),
-                       F.col("new_mobile_no").alias("_new_value"))
-    changed, rows = {}, []
-    for name in ("customer_account", *ACCOUNT_CHILDREN):
-        table = tables[name]
-        hit = (table.withColumn("old_mobile_no", mobile("mobile_no"))
-               .join(p, "old_mobile_no"))
-        rows.append(hit.select(F.lit(name).alias("table_name"), key_of(name).alias("row_key"),
-                               "old_mobile_no", "new_mobile_no"))
-        changed[name] = _rename_column(table, mobile("mobile_no"), mapping, "mobile_no")
-    return Change(changed, _union_all(rows).distinct())
+    return _rename(tables, ("customer_account", *ACCOUNT_CHILDREN), "mobile_no", mobile("mobile_no"),
+                   p, "old_mobile_no", "new_mobile_no", keep)
 
 
-def rename_national_ids(tables: Tables, pairs: DataFrame) -> Change:
+def rename_national_ids(tables: Tables, pairs: DataFrame, *, keep: Keep = not_kept) -> Change:
     """Rename national ids on profiles and carry each change to accounts and wallets.
 
     ``pairs`` has ``old_national_id`` and ``new_national_id``. Changes: one row per
@@ -216,13 +232,5 @@ def rename_national_ids(tables: Tables, pairs: DataFrame) -> Change:
             F.lit("blocked").alias("table_name"),
             F.col("old_national_id").cast("string").alias("row_key"),
             "old_national_id", "new_national_id"))
-    mapping = p.select(F.col("old_national_id").alias("_key"),
-                       F.col("new_national_id").alias("_new_value"))
-    changed, rows = {}, []
-    for name in ("customer_profile", "customer_account", "wallet"):
-        table = tables[name]
-        hit = table.withColumn("old_national_id", F.col("national_id")).join(p, "old_national_id")
-        rows.append(hit.select(F.lit(name).alias("table_name"), key_of(name).alias("row_key"),
-                               "old_national_id", "new_national_id"))
-        changed[name] = _rename_column(table, F.col("national_id"), mapping, "national_id")
-    return Change(changed, _union_all(rows).distinct())
+    return _rename(tables, ("customer_profile", "customer_account", "wallet"), "national_id",
+                   F.col("national_id"), p, "old_national_id", "new_national_id", keep)

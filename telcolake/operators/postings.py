@@ -18,7 +18,6 @@ passes ``keep``, which stores those requests, so that each check and join runs o
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -30,18 +29,11 @@ from telcolake.functions.columns import as_of_date, canonical_enum, enum_in, enu
 from telcolake.functions.ids import rank_in_batch, with_next_id
 from telcolake.schema import MONEY1, MONEY2, PAYMENT_METHODS, SCHEMAS
 from telcolake.sources.tables import Tables
+from telcolake.sources.work import Keep, not_kept
 
 ACCEPTED = "accepted"
 CASHBACK_RATE = Decimal("0.1")
 
-#: Stores a step's rows under a name and returns them as stored.
-Keep = Callable[[DataFrame, str], DataFrame]
-
-
-def not_kept(rows: DataFrame, name: str) -> DataFrame:
-    """Leave a step as a plan that every result computes for itself."""
-    return rows
-
 
 @dataclass(frozen=True)
 class Posting:

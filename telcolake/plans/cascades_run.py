@@ -22,18 +22,20 @@ from telcolake.plans.postings_run import (
     snapshot_layout,
     write_manifest,
 )
-from telcolake.sources.tables import Tables, read_layout, table_path, write_table
+from telcolake.sources.tables import read_layout, table_path, write_table
+from telcolake.sources.work import kept_in
 
 BLOCKED = "_blocked"
 
 
 def _run(spark: SparkSession, snapshot_root: str, keys_path: str, out_root: str,
-         operator: Callable[[Tables, DataFrame], cascades.Change]) -> bool:
+         operator: Callable[..., cascades.Change]) -> bool:
     """Apply ``operator`` and write its changes; publish the snapshot when not blocked.
     Returns True when a snapshot was published by this call."""
     base = snapshot_layout(spark, snapshot_root)
     tables = read_layout(spark, base)
-    change = operator(tables, spark.read.parquet(keys_path))
+    steps = f"{out_root.rstrip('/')}/{new_attempt()}"
+    change = operator(tables, spark.read.parquet(keys_path), keep=kept_in(steps))
     if not change.tables:
         attempt = new_attempt()
         folder = f"{out_root.rstrip('/')}/{attempt}"
@@ -58,7 +60,7 @@ def run_cascade_delete(spark: SparkSession, snapshot_root: str, table: str, keys
     """Delete the rows of ``table`` whose primary keys are listed (key columns by name)
     with everything depending on them."""
     return _run(spark, snapshot_root, keys_path, out_root,
-                lambda tables, keys: cascades.cascade_delete(tables, table, keys))
+                lambda tables, keys, keep: cascades.cascade_delete(tables, table, keys, keep=keep))
 
 
 def run_delete_profiles(spark: SparkSession, snapshot_root: str, keys_path: str,

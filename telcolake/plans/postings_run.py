@@ -36,7 +36,7 @@ from telcolake.sources.tables import (
     table_path,
     write_table,
 )
-from telcolake.sources.work import written
+from telcolake.sources.work import kept_in
 from telcolake.streaming import topups
 
 # How each kind of request batch is posted.
@@ -62,14 +62,9 @@ DAY_ORDER = ("topups", "plan_payments", "cashback", "redemptions")
 ACCEPTED_OUTCOMES = (postings.ACCEPTED, "redeemed", "not_redeemed")
 
 
-def _kept_in(folder: str) -> postings.Keep:
-    """Write the steps of a posting below ``folder`` and go on from what was written."""
-    return lambda rows, name: written(rows, f"{folder}/steps/{name}")
-
-
 def _post(kind: str, tables: Tables, requests: DataFrame, as_of: dt.datetime,
           folder: str) -> postings.Posting:
-    keep = _kept_in(folder)
+    keep = kept_in(folder)
     if kind in UNDATED_POSTINGS:
         return UNDATED_POSTINGS[kind](tables, requests, keep=keep)
     return POSTINGS[kind](tables, requests, as_of=as_of, keep=keep)
@@ -216,7 +211,7 @@ def run_streamed_topups(spark: SparkSession, snapshot_root: str, log_dir: str, o
     all come: requests logged later don't reach a published snapshot."""
     return _publish_posting(
         spark, snapshot_root, out_root,
-        lambda tables, folder: topups.posted_topups(spark, tables, log_dir, as_of=as_of, keep=_kept_in(folder)))
+        lambda tables, folder: topups.posted_topups(spark, tables, log_dir, as_of=as_of, keep=kept_in(folder)))
 
 
 def run_daily_postings(spark: SparkSession, snapshot_root: str, requests_root: str,
