@@ -3,8 +3,8 @@
 The rules come from ``telcolake.schema``. Every audit scans each table once and
 reduces it before any join: references are counted per distinct child value first,
 so a value held by millions of rows (a fleet line) is one row by the time it meets
-the parent keys. Repeated keys are found with one grouped pass per table that keeps
-the smallest and largest whole row per key: equal means the repeats are exact copies.
+the parent keys. Repeated keys are found from the keys alone; of their rows, the smallest
+and largest whole row per key are compared: equal means the repeats are exact copies.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from telcolake.schema import (
     text_columns,
 )
 from telcolake.sources.tables import Tables
+from telcolake.sources.work import Keep, not_kept
 
 
 def _key_col(table: str, column: str) -> Column:
@@ -78,24 +79,29 @@ def conform(table: str, raw: DataFrame) -> DataFrame:
     return typed(table, raw).drop("_uncastable")
 
 
-def _repeat_groups(table: str, rows: DataFrame) -> DataFrame:
-    """One row per non-null primary key: the number of rows holding it, whether they are
-    all equal, and that row as ``_row``."""
-    pk = list(PRIMARY_KEYS[table])
-    whole = F.struct(*[F.col(c) for c in rows.columns])
-    grouped = (rows.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in pk]))
-               .groupBy(*pk)
-               .agg(F.count(F.lit(1)).alias("_n"), F.min(whole).alias("_lo"),
-                    F.max(whole).alias("_hi")))
-    return grouped.select(*pk, "_n", F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"),
-                          F.col("_lo").alias("_row"))
+def _split_repeats(table: str, rows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows with a whole primary key as (rows kept, conflicting rows, rows with extra copies).
+
+    Repeated keys are found from the keys alone, and only their rows are compared. The last
+    frame has one row per key, with the number of rows holding it as ``_n``."""
+    pk, columns = list(PRIMARY_KEYS[table]), rows.columns
+    keyed = rows.filter(~_null_key(table))
+    repeated = keep(keyed.groupBy(*pk).count().filter("count > 1").select(*pk), f"repeated_{table}")
+    whole = F.struct(*columns)
+    groups = (keyed.join(repeated, pk, "left_semi").groupBy(*pk)
+              .agg(F.count(F.lit(1)).alias("_n"), F.min(whole).alias("_row"), F.max(whole).alias("_hi"))
+              .withColumn("_same", F.col("_row").eqNullSafe(F.col("_hi"))))
+    copies = groups.filter("_same").select("_row.*", "_n")
+    kept = keyed.join(repeated, pk, "left_anti").select(*columns).unionByName(copies.drop("_n"))
+    conflicting = keyed.join(groups.filter(~F.col("_same")).select(*pk), pk, "left_semi").select(*columns)
+    return kept, conflicting, copies
 
 
 def _null_key(table: str) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in PRIMARY_KEYS[table]])
 
 
-def conform_split(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def conform_split(table: str, raw: DataFrame, *, keep: Keep = not_kept) -> tuple[DataFrame, DataFrame]:
     """(kept rows, rejected rows with ``reason`` and ``copies``) of one raw table.
 
     A value that cannot take its declared type rejects the row (``uncastable``), and so
@@ -107,15 +113,11 @@ def conform_split(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     all_rows = typed(table, raw)
     uncastable = all_rows.filter("_uncastable").drop("_uncastable")
     rows = all_rows.filter(~F.col("_uncastable")).drop("_uncastable")
-    pk = list(PRIMARY_KEYS[table])
-    groups = _repeat_groups(table, rows)
-    kept = groups.filter("_same").select("_row.*")
+    kept, conflicts, copies = _split_repeats(table, rows, keep)
     one = F.lit(1).cast("bigint").alias("copies")
-    extra_copies = (groups.filter(F.col("_same") & (F.col("_n") > 1))
-                    .select("_row.*", F.lit("duplicate_copy").alias("reason"),
-                            (F.col("_n") - 1).cast("bigint").alias("copies")))
-    conflicting = (rows.join(groups.filter(~F.col("_same")).select(*pk), pk, "left_semi")
-                   .select("*", F.lit("conflicting_key").alias("reason"), one))
+    extra_copies = copies.select(*rows.columns, F.lit("duplicate_copy").alias("reason"),
+                                 (F.col("_n") - 1).cast("bigint").alias("copies"))
+    conflicting = conflicts.select("*", F.lit("conflicting_key").alias("reason"), one)
     null_keys = rows.filter(_null_key(table)).select("*", F.lit("null_key").alias("reason"), one)
     failed = uncastable.select("*", F.lit("uncastable").alias("reason"), one)
     return kept, (failed.unionByName(null_keys).unionByName(conflicting)
@@ -242,18 +244,13 @@ def integrity_report(tables: Tables) -> DataFrame:
 USAGE_COLUMNS = [f.name for f in SCHEMAS["plan_usage"].fields]
 
 
-def dedupe_usage_split(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dedupe_usage_split(usage: DataFrame, *, keep: Keep = not_kept) -> tuple[DataFrame, DataFrame]:
     """(kept, quarantined) rows of the usage feed, as stored.
 
     Repeats of a usage_id that are equal in every column are kept once; repeats that
     differ are all quarantined. Position in the feed and dates play no part, so late
     rows are kept like any other and running it on its own output changes nothing."""
-    rows = usage.select(*USAGE_COLUMNS)
-    groups = _repeat_groups("plan_usage", rows)
-    kept = groups.filter("_same").select("_row.*")
-    conflicts = rows.join(groups.filter(~F.col("_same")).select("usage_id"), "usage_id",
-                          "left_semi").select(*USAGE_COLUMNS)
-    return kept, conflicts
+    return _split_repeats("plan_usage", usage.select(*USAGE_COLUMNS), keep)[:2]
 
 
 def dedupe_usage_feed(tables: Tables) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from telcolake.operators import integrity
 from telcolake.schema import CORE_TABLES
 from telcolake.sources.tables import load_tables, table_path, write_table
-from telcolake.sources.work import run_folder
+from telcolake.sources.work import kept_in, run_folder
 
 
 def run_conform_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -50,9 +50,9 @@ def write_conformed(spark: SparkSession, raw_root: str, out_root: str,
     reason and the number of input rows each stands for into ``quarantine_root``.
     Returns the per-table counts, computed from what was written, so they always agree
     with the files."""
-    raw = load_tables(spark, raw_root)
+    raw, keep = load_tables(spark, raw_root), kept_in(run_folder(spark, "conforming"))
     for name in CORE_TABLES:
-        kept, rejected = integrity.conform_split(name, raw[name])
+        kept, rejected = integrity.conform_split(name, raw[name], keep=keep)
         write_table(kept, out_root, name)
         write_table(rejected, quarantine_root, name)
     counts = []
@@ -83,7 +83,8 @@ def write_integrity_report(spark: SparkSession, root: str, out_root: str) -> Dat
 def write_deduped_usage(spark: SparkSession, root: str, out_root: str,
                         quarantine_root: str) -> DataFrame:
     """Write the deduplicated usage table and quarantine conflicting repeats."""
-    kept, conflicts = integrity.dedupe_usage_split(load_tables(spark, root)["plan_usage"])
+    kept, conflicts = integrity.dedupe_usage_split(load_tables(spark, root)["plan_usage"],
+                                                   keep=kept_in(run_folder(spark, "deduping")))
     write_table(kept, out_root, "plan_usage")
     write_table(conflicts, quarantine_root, "plan_usage")
     return spark.read.parquet(table_path(out_root, "plan_usage"))

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 from test_plan_shapes import plan_of
 
-from telcolake.operators import cascades
+from telcolake.operators import cascades, integrity
 from telcolake.schema import SCHEMAS
+from telcolake.sources.work import kept_in
 
 FLEET = "01000000000"
 
@@ -34,3 +35,15 @@ def test_renaming_a_fleet_line_is_shared_among_tasks(spark, monkeypatch, no_broa
     assert {r.mobile_no: r["count"] for r in after.groupBy("mobile_no").count().collect()} == {"02": 1000, "c": 1, None: 1}
     assert after.where("mobile_no = '02'").select(F.spark_partition_id()).distinct().count() > 1
     assert change.changes.count() == 2 + 1001
+
+
+def test_rows_with_keys_of_their_own_are_not_dealt_out(spark, tmp_path):
+    rows = [{"usage_id": i, "sms_sent": 1} for i in (1, 2, 2, 3, 3)] + [{"usage_id": 3, "sms_sent": 2}, {"sms_sent": 4}]
+    usage = _tables(spark, plan_usage=rows)["plan_usage"]
+    usage.write.parquet(str(tmp_path / "usage"))
+    stored = spark.read.parquet(str(tmp_path / "usage"))
+    kept, rejected = integrity.conform_split("plan_usage", stored, keep=kept_in(str(tmp_path)))
+    assert "LeftAnti" in plan_of(kept) and "BroadcastHashJoin" in plan_of(kept)
+    assert sorted(r.usage_id for r in kept.collect()) == [1, 2] and kept.columns == stored.columns
+    assert sorted((r.reason, r.copies) for r in rejected.collect()) == [
+        *[("conflicting_key", 1)] * 3, ("duplicate_copy", 1), ("null_key", 1)]
