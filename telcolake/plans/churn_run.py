@@ -22,9 +22,12 @@ def quarters_before(as_of: dt.date, n: int) -> list[dt.date]:
 
 
 def write_churn_model(activity: DataFrame, tables, as_of: dt.date, path: str, quarters: int = CHURN_QUARTERS) -> None:
-    """Learn from the quarters that ended by ``as_of`` and save the model to a new folder."""
+    """Learn from the quarters that ended by ``as_of`` and save the model to a new folder.
+
+    Learning reads the lines many times, so they are written once, below the session's checkpoint folder."""
     known = activity.where(F.col("day") < date_literal(as_of))
-    churn.learn_churn(churn.lines_in_use(tables, known, quarters_before(as_of, quarters))).write().save(path)
+    lines = churn.lines_in_use(tables, known, quarters_before(as_of, quarters))
+    churn.learn_churn(written(lines, run_folder(activity.sparkSession, "churn-lines"))).write().save(path)
 
 
 def run_churn_risk(spark: SparkSession, root: str) -> DataFrame:

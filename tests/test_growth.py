@@ -1,10 +1,14 @@
 """Jobs on tables with a fleet line, and the steps that they must not repeat. All numbers are made up."""
 
+import datetime as dt
+from unittest.mock import MagicMock
+
 import pytest
 from pyspark.sql import functions as F
 from test_plan_shapes import plan_of
 
-from telcolake.operators import cascades, integrity
+from telcolake.operators import cascades, churn, integrity
+from telcolake.plans import churn_run
 from telcolake.schema import SCHEMAS
 from telcolake.sources.work import kept_in
 
@@ -47,3 +51,12 @@ def test_rows_with_keys_of_their_own_are_not_dealt_out(spark, tmp_path):
     assert sorted(r.usage_id for r in kept.collect()) == [1, 2] and kept.columns == stored.columns
     assert sorted((r.reason, r.copies) for r in rejected.collect()) == [
         *[("conflicting_key", 1)] * 3, ("duplicate_copy", 1), ("null_key", 1)]
+
+
+def test_churn_is_learned_from_written_lines(spark, tmp_path, monkeypatch):
+    learned = []
+    monkeypatch.setattr(churn, "learn_churn", lambda lines: learned.append(lines) or MagicMock())
+    tables = _tables(spark, customer_account=[{"mobile_no": "a"}],
+                     plan_usage=[{"usage_id": 1, "mobile_no": "a", "start_date": dt.date(2024, 3, 1)}])
+    churn_run.write_churn_model(churn.daily_activity(tables), tables, dt.date(2024, 7, 1), str(tmp_path / "model"))
+    assert "Scan parquet" in plan_of(learned[0]) and "Aggregate" not in plan_of(learned[0])
