@@ -116,7 +116,9 @@ def cascade_delete(tables: Tables, table: str, keys: DataFrame, *, keep: Keep =
             parts.append(tables[name].withColumn("_v", _ref_value(name, ref.column))
                          .join(gone, "_v", "left_semi").drop("_v"))
         if parts:
-            doomed[name] = reduce(lambda a, b: a.unionByName(b), parts)
+            # Children, blockers, the report and the changed table all need these keys.
+            doomed[name] = keep(_union_all([part.select(*PRIMARY_KEYS[name]) for part in parts]).distinct(),
+                                f"deleted_{name}")
 
     blocking = []
     for ref in REFERENCES:

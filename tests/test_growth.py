@@ -53,6 +53,19 @@ def test_rows_with_keys_of_their_own_are_not_dealt_out(spark, tmp_path):
         *[("conflicting_key", 1)] * 3, ("duplicate_copy", 1), ("null_key", 1)]
 
 
+def test_deleted_keys_are_found_once(spark, tmp_path):
+    tables = _tables(spark, customer_profile=[{"national_id": 1}, {"national_id": 2}],
+                     customer_account=[{"mobile_no": FLEET, "national_id": 1}], payment=[{"payment_id": 5, "mobile_no": FLEET}],
+                     process_payment=[{"payment_id": 5, "plan_id": 1}])
+    ids = spark.createDataFrame([(1,)], "national_id bigint")
+    change = cascades.cascade_delete_profiles(tables, ids, keep=kept_in(str(tmp_path)))
+    plan = plan_of(change.tables["process_payment"])
+    assert "LeftAnti" in plan and "LeftSemi" not in plan
+    assert {tuple(r) for r in change.changes.collect()} == {
+        ("customer_profile", "1", "deleted"), ("customer_account", FLEET, "deleted"), ("payment", "5", "deleted"),
+        ("process_payment", "5", "deleted")}
+
+
 def test_churn_is_learned_from_written_lines(spark, tmp_path, monkeypatch):
     learned = []
     monkeypatch.setattr(churn, "learn_churn", lambda lines: learned.append(lines) or MagicMock())
