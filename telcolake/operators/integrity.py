@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telcolake.functions.columns import canonical_enum, key_text, mobile
+from telcolake.functions.partitions import spread
 from telcolake.schema import (
     CORE_TABLES,
     DEFAULTS,
@@ -155,7 +156,7 @@ def audit_primary_keys(tables: Tables, names: tuple[str, ...] = CORE_TABLES) ->
     for table in names:
         pk = PRIMARY_KEYS[table]
         keys = tables[table].select(*[_key_col(table, c).alias(c) for c in pk])
-        counted = keys.groupBy(*pk).agg(F.count(F.lit(1)).alias("row_count"))
+        counted = spread(keys, tables[table].count(), *pk).groupBy(*pk).agg(F.count(F.lit(1)).alias("row_count"))
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in pk])
         frames.append(counted.filter(any_null | (F.col("row_count") > 1)).select(
             F.lit(table).alias("table_name"), key_text(*pk).alias("key"), "row_count"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from test_plan_shapes import plan_of
 
+from telcolake.functions import partitions
 from telcolake.operators import cascades, churn, integrity
 from telcolake.plans import churn_run
 from telcolake.schema import SCHEMAS
@@ -73,3 +74,11 @@ def test_churn_is_learned_from_written_lines(spark, tmp_path, monkeypatch):
                      plan_usage=[{"usage_id": 1, "mobile_no": "a", "start_date": dt.date(2024, 3, 1)}])
     churn_run.write_churn_model(churn.daily_activity(tables), tables, dt.date(2024, 7, 1), str(tmp_path / "model"))
     assert "Scan parquet" in plan_of(learned[0]) and "Aggregate" not in plan_of(learned[0])
+
+
+def test_keys_are_counted_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    tables = _tables(spark, payment=[{"payment_id": i} for i in (*range(95), 7, 7)])
+    found = integrity.audit_primary_keys(tables, ("payment",))
+    assert [tuple(r) for r in found.collect()] == [("payment", "7", 3)]
+    assert "hashpartitioning(payment_id" in plan_of(found) and ", 10), REPARTITION_BY_NUM" in plan_of(found)
