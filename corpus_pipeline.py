@@ -24,10 +24,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     predicted one.
     """
     model = languages.learn_languages(docs)
-    found = languages.label_languages(docs, model).where(F.col("lang_pred") != languages.UNKNOWN)
     predicted = free_name(docs, "lang_pred")
-    joined = docs.join(found.select("doc_id", F.col("lang_pred").alias(predicted)), "doc_id")
-    return joined.withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
+    found = languages.with_languages(docs, model, predicted).where(F.col(predicted) != languages.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

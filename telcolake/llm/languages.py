@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from telcolake.llm.text_arrays import NO_LETTER, split_words, text_slices
 
@@ -29,7 +30,8 @@ SCRIPT_SHARE = 0.01
 SCRIPT_STARTS = [0x00, 0xCD, 0xD0, 0xD5, 0xD8, 0xE0, 0xE3, 0xEA, 0xEE]
 _SCRIPT = np.searchsorted(SCRIPT_STARTS, np.arange(256), side="right").astype(np.uint8) - 1
 _SCRIPT[0x80:0xC0] = 0  # bytes within a character
-WORDS_AT_ONCE = 3_000_000
+#: Words whose scores a task holds at a time; each takes some hundred bytes.
+WORDS_AT_ONCE = 1_000_000
 
 
 def _features(texts: list[bytes]) -> tuple:
@@ -144,26 +146,52 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.names, UNKNOWN], object)
         for batch in batches:
-            begin, waiting = 0, []
-            for start, texts in text_slices(batch.column(1)):
-                spoken = [t.islower() or any(map(str.isalpha, t.decode())) for t in texts]
-                waiting.append((*shared.value.word_scores(texts), np.array(spoken)))
-                done = start + len(texts)
-                if sum(len(w[0]) for w in waiting) >= WORDS_AT_ONCE or done == batch.num_rows:
-                    best, share, (first, places, labels) = _languages(*map(np.concatenate, zip(*waiting, strict=True)))
-                    parts = [pa.array(places[:, 0]), pa.array(places[:, 1]), pa.array(names[labels], pa.string())]
-                    spans = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(parts, ["begin", "end", "lang"]))
-                    columns = [batch.column(0).slice(begin, done - begin), pa.array(names[best], pa.string()), pa.array(share), spans]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "spans"])
-                    begin, waiting = done, []
+            for begin, end, labels in _labels(batch.column(1), shared.value):
+                columns = [batch.column(0).slice(begin, end - begin), *labels]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "spans"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
         labelled, "doc_id long, lang_pred string, score double, spans array<struct<begin: int, end: int, lang: string>>"
     )
 
 
+def with_languages(docs: DataFrame, model: LanguageModel, column: str) -> DataFrame:
+    """`docs` with the predicted language of every `text` in a new column.
+
+    The languages are those of `label_languages`. Rows stay where they are, so no text is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = docs.columns.index("text")
+    schema = StructType([*docs.schema.fields, StructField(column, StringType())])
+    names = schema.names
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end, (found, _, _) in _labels(batch.column(text), shared.value):
+                yield pa.RecordBatch.from_arrays([*batch.slice(begin, end - begin).columns, found], names)
+
+    return docs.mapInArrow(labelled, schema)
+
+
+def _labels(column: pa.Array, model: LanguageModel) -> Iterator[tuple[int, int, list[pa.Array]]]:
+    """Language, score and spans of the texts from row `begin` to before `end`, some rows at a time."""
+    names = np.array([*model.names, UNKNOWN], object)
+    begin, waiting = 0, []
+    for start, texts in text_slices(column):
+        spoken = [t.islower() or any(map(str.isalpha, t.decode())) for t in texts]
+        waiting.append((*model.word_scores(texts), np.array(spoken)))
+        done = start + len(texts)
+        if sum(len(w[0]) for w in waiting) >= WORDS_AT_ONCE or done == len(column):
+            words = [np.concatenate(part) for part in zip(*waiting, strict=True)]
+            waiting = []
+            best, share, (first, places, labels) = _languages(*words)
+            parts = [pa.array(places[:, 0]), pa.array(places[:, 1]), pa.array(names[labels], pa.string())]
+            spans = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(parts, ["begin", "end", "lang"]))
+            yield begin, done, [pa.array(names[best], pa.string()), pa.array(share), spans]
+            begin = done
+
+
 def _languages(scores: np.ndarray, counts: np.ndarray, letters: np.ndarray, places: np.ndarray, spoken: np.ndarray) -> tuple:
     """Language with most letters, its share, and the spans of each text.
 

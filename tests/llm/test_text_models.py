@@ -6,6 +6,7 @@ import random
 import time
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from telcolake.llm import byte_pairs, languages, ngram_model, page_text, quality, sharding
@@ -51,6 +52,19 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in languages.label_languages(documents(spark, tests), nothing).collect()} == {"und"}
 
 
+def test_languages_are_added_without_moving_texts(spark, capsys, monkeypatch):
+    monkeypatch.setattr(languages, "WORDS_AT_ONCE", 3)
+    model = languages.learn_languages(documents(spark, ["ba do li", "ksh gro"], lang=["aa", "bb"]))
+    docs = documents(spark, [*ODD, "li ba ba", "gro ksh"], lang=["zz"] * (len(ODD) + 2)).repartition(2).localCheckpoint()
+    known = languages.with_languages(docs, model, "found")
+    want = {r.doc_id: r.lang_pred for r in languages.label_languages(docs, model).collect()}
+    assert {r.doc_id: r.found for r in known.collect()} == want
+    assert sorted(map(repr, known.drop("found").collect())) == sorted(map(repr, docs.collect()))
+    corpus_pipeline.keep_languages(spark, docs, "").explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan and "Join" not in plan
+
+
 def test_spans_of_mixed_texts(spark):
     rng = random.Random(3)
     parts = {"aa": ["ba", "do", "li", "the"], "bb": ["ksh", "ütz", "gro", "ein"]}
