@@ -13,15 +13,12 @@ counts as a word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telcolake.llm.storage import saved, work_folder
-from telcolake.llm.text_arrays import mixed, span_hashes, text_slices
 from telcolake.llm.text_columns import free_name
 
 #: Shorter repeats stay.
@@ -32,8 +29,6 @@ WINDOW = LEAST_WORDS - GRAM + 1
 REACH = 30
 #: Stands for a removed word; no character has this number.
 _GONE = "\uffff"
-#: Low bits of a gram's rank, which choose among equal grams.
-_TIES = np.uint64(0xFFFF)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -41,50 +36,37 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _words() -> Column:
-    """Words of `text` between blanks, with line breaks as words of their own."""
-    return F.split(F.replace("text", F.lit("\n"), F.lit(" \n ")), " ")
-
-
-def _over_window(of: np.ufunc, values: np.ndarray) -> np.ndarray:
-    """Combine every WINDOW values in a row."""
-    width = 1
-    while width < WINDOW:
-        step = min(width, WINDOW - width)
-        values = of(values[:-step], values[step:])
-        width += step
-    return values
-
-
-def fingerprints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprints of texts: the text's number, the gram's hash and the number of its first word."""
-    parts = [text.replace(b"\n", b" \n ") for text in texts]
-    data = np.frombuffer(b" ".join([*parts, b""]), np.uint8)
-    ends = np.flatnonzero(data == 0x20)
-    words = span_hashes(data, np.concatenate(([0], ends[:-1] + 1)), ends) if len(ends) else np.zeros(0, np.uint64)
-    last = np.searchsorted(ends, np.cumsum([len(part) + 1 for part in parts]))
-    first = np.concatenate(([0], last[:-1]))
-    at = np.arange(max(0, len(words) - GRAM + 1))
-    if len(at) < WINDOW:
-        return at[:0], words[:0].view(np.int64), at[:0]
-    grams = span_hashes(words, at, at + GRAM)
-    text = np.repeat(np.arange(len(parts)), last - first)
-    # Of equal grams any may be taken, or one word over and over would make a fingerprint everywhere.
-    place = (at - first[text[: len(at)]] + 1).astype(np.uint64)
-    ranks = (grams & ~_TIES) | (mixed(place) & _TIES)
-    least = _over_window(np.minimum, ranks)
-    least[text[: len(least)] != text[LEAST_WORDS - 1 :]] = 0  # these windows reach into the next text
-    around = np.zeros(WINDOW - 1, np.uint64)
-    chosen = np.flatnonzero((_over_window(np.maximum, np.concatenate((around, least, around))) == ranks) & (ranks > 0))
-    return text[chosen], grams[chosen].view(np.int64), chosen - first[text[chosen]]
-
-
-def _fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for begin, texts in text_slices(batch.column(1), lower=False):
-            text, grams, places = fingerprints(texts)
-            columns = [batch.column(0).take(pa.array(text + begin)), pa.array(grams), pa.array(places.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "gram", "pos"])
+def _words(text: Column) -> Column:
+    """Words of a text between blanks, with line breaks as words of their own."""
+    return F.split(F.replace(text, F.lit("\n"), F.lit(" \n ")), " ")
+
+
+def _in_a_row(values: Column, width: int, of: Callable[[Column, Column], Column], have: int = 1) -> Column:
+    """Combine every `width` values in a row; the last `width` - 1 results have fewer."""
+    if have == width:
+        return values
+    step = min(have, width - have)
+    wider = lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), lambda a, b: of(a, b))
+    return _let(values, lambda own: _in_a_row(wider(own), width, of, have + step))
+
+
+def fingerprints(text: Column) -> Column:
+    """Fingerprints of a text: each gram's hash (`gram`) and the number of its first word (`pos`)."""
+
+    def rank(gram: Column, pos: Column) -> Column:
+        # Of equal grams any may be taken, or one word over and over would make a fingerprint everywhere.
+        ties = F.shiftleft(F.hash(pos).bitwiseAND(F.lit(0xFF)).cast("long"), 31)
+        return F.shiftleft(gram.bitwiseAND(F.lit(0xFFFFFF)), 39).bitwiseOR(ties).bitwiseOR(pos.cast("long"))
+
+    def chosen(grams: Column) -> Column:
+        ranks = F.transform(F.slice(grams, 1, F.size(grams) - GRAM + 1), rank)
+        least = F.slice(_in_a_row(ranks, WINDOW, F.least), 1, F.size(grams) - LEAST_WORDS + 1)
+        places = F.transform(F.array_distinct(least), lambda x: x.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+        found = F.transform(places, lambda pos: F.struct(F.get(grams, pos).alias("gram"), pos.alias("pos")))
+        return F.when(F.size(grams) >= LEAST_WORDS, found)
+
+    words = F.transform(_words(text), lambda word: F.xxhash64(word))
+    return _let(_in_a_row(words, GRAM, F.xxhash64), chosen)
 
 
 def _chains(found: DataFrame, folder: str) -> DataFrame:
@@ -122,7 +104,7 @@ def _extended(chains: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
         "wanted", lambda x: F.struct(x.at.alias("at"), x.side.alias("side"), beside(hashes, x).alias("words"))
     )
     # Short hashes are enough for a few words beside a match, and half as much to deal out.
-    short = F.transform(_words(), lambda word: (F.hash(word) % 32768).cast("short")).alias("short")
+    short = F.transform(_words(F.col("text")), lambda word: (F.hash(word) % 32768).cast("short")).alias("short")
     words = docs.select("doc_id", short).join(wanted, "doc_id").select("doc_id", F.inline(_let(F.transform("short", lambda x: x), around)))
     words = saved(words, folder, "words")
     of_source = words.select(F.col("doc_id").alias("source"), F.col("at").alias("source_at"), "side", F.col("words").alias("others"))
@@ -142,9 +124,7 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     `repeated` (`begin` and `end`, in order and apart) for documents that have such ranges.
     """
     folder = work_folder(docs.sparkSession)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").mapInArrow(_fingerprinted, f"doc_id {kind}, gram long, pos int")
-    found = saved(found, folder, "fingerprints")
+    found = saved(docs.select("doc_id", F.inline(fingerprints(F.col("text")))), folder, "fingerprints")
     chains = _chains(found, folder)
     ranges = _extended(chains, docs, folder).where(F.col("end") - F.col("begin") >= LEAST_WORDS)
 
@@ -168,7 +148,7 @@ def _marked(repeated: Column) -> Column:
         parts = F.flatten(F.transform(repeated, lambda r, i: F.concat(part(last_end(i), r.begin), gone(r))))
         return F.concat(parts, part(F.element_at(repeated, -1)["end"], F.size(words)))
 
-    return F.replace(F.array_join(_let(_words(), cut), " "), F.lit(" \n "), F.lit("\n"))
+    return F.replace(F.array_join(_let(_words(F.col("text")), cut), " "), F.lit(" \n "), F.lit("\n"))
 
 
 def _without_marks(marked: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from telcolake.llm import exact_duplicates, line_dedup, near_duplicates
 from telcolake.llm.components import components
 from telcolake.llm.storage import work_folder
@@ -136,15 +137,25 @@ def test_every_repeat_of_fifty_words_goes(spark):
     assert len(got[600].text.split()) < 100
 
 
-def test_fingerprints_cover_every_window():
+def test_fingerprints_cover_every_window(spark):
     rng = random.Random(13)
-    texts = [" ".join(rng.choices("ab\n", k=n)).encode() for n in (0, 1, 49, 50, 51, 400)] + [b"x " * 900]
-    text, _, places = line_dedup.fingerprints(texts)
+    texts = [" ".join(rng.choices("ab\n", k=n)) for n in (0, 1, 49, 50, 51, 400)] + ["x " * 900]
+    found = lambda values: [
+        [f.pos for f in r[1] or []]
+        for r in table(spark, enumerate(values)).select("doc_id", line_dedup.fingerprints(F.col("text"))).orderBy("doc_id").collect()
+    ]
+    places = found(texts)
     for i, value in enumerate(texts):
-        own, n = places[text == i], len(value.replace(b"\n", b" \n ").split(b" "))
+        own, n = places[i], len(value.replace("\n", " \n ").split(" "))
         for start in range(n - line_dedup.LEAST_WORDS + 1):
             assert any(start <= p <= start + line_dedup.LEAST_WORDS - line_dedup.GRAM for p in own)
         assert n >= line_dedup.LEAST_WORDS or not len(own)
-        alone = line_dedup.fingerprints([value])[2]
-        assert own.tolist() == alone.tolist()
-    assert len(places[text == len(texts) - 1]) < 120
+        assert own == found([value])[0]
+    assert len(places[-1]) < 120
+
+
+def test_fingerprints_need_no_python(spark, capsys):
+    table(spark, []).select(F.inline(line_dedup.fingerprints(F.col("text")))).explain()
+    line_dedup.drop_repeated_lines(table(spark, [(1, "a b")])).explain()
+    plans = capsys.readouterr().out
+    assert "Generate" in plans and "Arrow" not in plans and "Python" not in plans
