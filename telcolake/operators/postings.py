@@ -65,6 +65,14 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return out
 
 
+def _request_outcomes(checked: DataFrame, accepted: DataFrame, *ids: str) -> DataFrame:
+    """One row per checked request: the accepted ones with the ``ids`` they got, the others
+    with nulls. The two are put together without a join."""
+    rejected = checked.filter(F.col("outcome") != ACCEPTED).select("request_seq", "outcome")
+    return (accepted.select("request_seq", "outcome", *ids)
+            .unionByName(rejected, allowMissingColumns=True))
+
+
 def _method_ok() -> Column:
     return F.col("payment_method").isNull() | enum_in("payment_method", PAYMENT_METHODS)
 
@@ -143,10 +151,8 @@ def book_topups(tables: Tables, checked: DataFrame, *,
     account = raise_balances(tables["customer_account"], accepted)
     new_payments = topup_payment_rows(accepted, as_of)
     payment = tables["payment"].unionByName(new_payments)
-    outcomes = (checked.join(accepted.select("request_seq", "payment_id"), "request_seq", "left")
-                .select("request_seq", "outcome", "payment_id"))
-    return Posting({"payment": payment, "customer_account": account}, outcomes,
-                   {"payment": new_payments})
+    return Posting({"payment": payment, "customer_account": account},
+                   _request_outcomes(checked, accepted, "payment_id"), {"payment": new_payments})
 
 
 # ---------------------------------------------------------------- plan payments
@@ -163,13 +169,13 @@ def post_plan_payments(tables: Tables, requests: DataFrame, *,
     Rejects: ``bad_payment_method``, ``unknown_account``, ``unknown_plan``."""
     day = as_of_date(as_of)
     plans = tables["service_plan"].select("plan_id", F.lit(True).alias("_plan_known"))
-    checked = (_with_account_check(
-        requests.select("request_seq", "mobile_no", "amount", "payment_method", "plan_id"), tables)
+    columns = ["request_seq", "mobile_no", "amount", "payment_method", "plan_id"]
+    checked = (_with_account_check(requests.select(*columns), tables)
         .join(plans, "plan_id", "left")
         .withColumn("outcome", _first_reason(
             (_method_ok(), "bad_payment_method"), (F.col("_account"), "unknown_account"),
             (F.col("plan_id").isNull() | F.col("_plan_known").isNotNull(), "unknown_plan"))))
-    checked = keep(checked, "checked")
+    checked = keep(checked.select(*columns, "outcome"), "checked")
     ranked = rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED))
     accepted = keep(with_next_id(with_next_id(ranked, tables["payment"], "payment_id"),
                                  tables["plan_usage"], "usage_id"), "accepted")
@@ -184,7 +190,7 @@ def post_plan_payments(tables: Tables, requests: DataFrame, *,
     links = accepted.select("payment_id", "plan_id")
 
     renew_keys = ["_m", "plan_id"] if per_plan else ["_m"]
-    renewed = (accepted.filter(F.col("_m").isNotNull())
+    renewed = (accepted.withColumn("_m", mobile("mobile_no")).filter(F.col("_m").isNotNull())
                .select(*renew_keys).dropDuplicates().withColumn("_renew", F.lit(True)))
     subs = tables["subscription"]
     subscription = (subs.withColumn("_m", mobile("mobile_no")).join(renewed, renew_keys, "left")
@@ -193,9 +199,7 @@ def post_plan_payments(tables: Tables, requests: DataFrame, *,
                     .withColumn("subscription_date", F.when(F.col("_renew"), day)
                                 .otherwise(F.col("subscription_date")))
                     .select(*subs.columns))
-    outcomes = (checked.join(accepted.select("request_seq", "payment_id", "usage_id"),
-                             "request_seq", "left")
-                .select("request_seq", "outcome", "payment_id", "usage_id"))
+    outcomes = _request_outcomes(checked, accepted, "payment_id", "usage_id")
     appended = {"payment": _as_declared(new_payments, "payment"),
                 "plan_usage": _as_declared(new_usage, "plan_usage"),
                 "process_payment": _as_declared(links, "process_payment")}
@@ -233,7 +237,8 @@ def post_cashback(tables: Tables, requests: DataFrame, *, as_of: dt.datetime = p
         rules += [(F.coalesce(F.col("_successful"), F.lit(False)) & F.col("_amount").isNotNull(),
                    "bad_payment"),
                   (F.col("wallet_id").isNotNull(), "no_wallet")]
-    checked = keep(checked.withColumn("outcome", _first_reason(*rules)), "checked")
+    checked = keep(checked.select("request_seq", "benefit_id", "wallet_id", "_credit",
+                                  _first_reason(*rules).alias("outcome")), "checked")
     accepted = with_next_id(rank_in_batch(checked.filter(F.col("outcome") == ACCEPTED)),
                             tables["cashback"], "cashback_id")
     accepted = keep(accepted.withColumn("amount", F.col("_credit").cast("int")), "accepted")
@@ -243,11 +248,7 @@ def post_cashback(tables: Tables, requests: DataFrame, *, as_of: dt.datetime = p
               .groupBy(F.col("wallet_id").alias("_key"))
               .agg(_sum_or_null("_credit").alias("_delta")))
     wallet = _apply_delta(tables["wallet"], F.col("wallet_id"), deltas, "current_balance", MONEY2)
-    outcomes = (checked.join(accepted.select("request_seq", "cashback_id",
-                                             F.col("wallet_id").alias("_w"), "amount"),
-                             "request_seq", "left")
-                .select("request_seq", "outcome", "cashback_id",
-                        F.col("_w").alias("wallet_id"), "amount"))
+    outcomes = _request_outcomes(checked, accepted, "cashback_id", "wallet_id", "amount")
     new_cashback = _as_declared(new_rows, "cashback")
     return Posting({"wallet": wallet, "cashback": tables["cashback"].unionByName(new_cashback)},
                    outcomes, {"cashback": new_cashback})

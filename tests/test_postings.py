@@ -217,3 +217,25 @@ def test_recompute_points_and_remove_benefits(spark):
     assert r.tables["plan_provides_benefits"].count() == 0
     deleted = {(x["table_name"], x["row_key"]) for x in r.outcomes.collect()}
     assert ("cashback", "900|500") in deleted and ("points_group", "3") in deleted
+
+
+def test_outcomes_join_no_stored_requests(spark, capsys):
+    """Stored requests already hold what the outcomes tell, so these shuffle nothing."""
+    stored = {}
+
+    def keep(rows, name):
+        stored[name] = rows.localCheckpoint()
+        return stored[name]
+
+    cashback = spark.createDataFrame(
+        [(1, "01000000001", 10, 500), (2, "01000000001", 10, 501)],
+        "request_seq bigint, mobile_no string, payment_id bigint, benefit_id bigint")
+    plans = _topups(spark).withColumn("plan_id", F.lit(1))
+    for post, requests in ((postings.post_balance_payments, _topups(spark)),
+                           (postings.post_plan_payments, plans), (postings.post_cashback, cashback)):
+        p = post(_tables(spark), requests, as_of=AS_OF, keep=keep)
+        p.outcomes.explain()
+        plan = capsys.readouterr().out
+        assert "Union" in plan and "Join" not in plan and "Exchange" not in plan
+        assert p.outcomes.count() == requests.count()
+    assert stored["checked"].columns == ["request_seq", "benefit_id", "wallet_id", "_credit", "outcome"]
