@@ -120,12 +120,13 @@ def _may_link(a: Column, b: Column, n_a: Column, n_b: Column, percent: int) -> C
     return (100 * smaller >= percent * F.greatest(n_a, n_b)) & likely
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _short_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct upper halves of each text's shingle hashes, which take half the room."""
     for batch in batches:
         for begin, texts in text_slices(batch.column(1)):
-            sets = shingle_sets(texts)
+            sets = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in shingle_sets(texts)]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(texts)), lists], ["id", "shingles"])
 
 
@@ -195,7 +196,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = saved(confirmed_links(likely, texts, percent), folder, "links")
     member = components(links, f"{folder}/first")
 
-    more = saved(_links_apart(_distinct_groups(groups), member, bits, texts, percent), folder, "more")
+    apart = saved(_links_apart(_distinct_groups(groups), member, bits, texts, percent), folder, "apart")
+    more = saved(confirmed_links(apart, texts, percent), folder, "more")
     member = components(links.unionByName(more), f"{folder}/second")
 
     own = sketches.join(sets, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", "id")
@@ -221,8 +223,9 @@ def _distinct_groups(groups: DataFrame) -> DataFrame:
 def _links_apart(groups: DataFrame, member: DataFrame, bits: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within band groups between sets that are in different components.
 
-    One of the two is in another component than the group's smallest. The full sets are compared
-    within the join, so that only links leave it.
+    One of the two is in another component than the group's smallest. Short hashes of all shingles
+    are compared within the join, so that only links leave it, and the rare pair that shares
+    short hashes of different shingles.
     """
     label = groups.join(member.toDF("id", "own"), "id", "left").join(
         member.toDF("centre", "of_centre"), "centre", "left"
@@ -231,13 +234,15 @@ def _links_apart(groups: DataFrame, member: DataFrame, bits: DataFrame, texts: D
     label = label.select("band", "id", own.alias("own"), (own != of_centre).alias("apart"))
     apart = label.where("apart").drop("apart")
     others = label.drop("apart").join(apart.select("band").distinct(), "band", "left_semi")
-    sets = texts.mapInArrow(_shingles, "id long, shingles array<long>")
+    sets = texts.mapInArrow(_short_shingles, "id long, shingles array<int>")
     left, right = (
         rows.join(bits, "id").join(sets, "id").select("band", "id", "own", "bits", "n_shingles", "shingles").alias(side)
         for rows, side in ((apart, "a"), (others, "b"))
     )
-    shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
-    union = F.size("a.shingles") + F.size("b.shingles") - shared
+    # Shingles of one set with equal short hashes may all be shared.
+    merged = F.col("a.n_shingles") - F.size("a.shingles")
+    shared = F.size(F.array_intersect("a.shingles", "b.shingles")) + merged
+    union = F.col("a.n_shingles") + F.col("b.n_shingles") - shared
     pairs = left.join(
         right,
         (F.col("a.band") == F.col("b.band"))

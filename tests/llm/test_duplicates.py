@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from telcolake.llm import exact_duplicates, line_dedup, near_duplicates
@@ -65,6 +66,14 @@ def test_near_duplicates_of_a_few_words(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i, _ in texts}
 
 
+def test_sets_within_groups_take_four_bytes_a_shingle():
+    texts = ["a b c d e f g", None, "a b", "x " * 40]
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3, 4], "text": pa.array(texts)})
+    (sets,) = near_duplicates._short_shingles(iter([batch]))
+    assert sets.column(1).type.value_type == pa.int32()
+    assert [len(s) for s in sets.column(1).to_pylist()] == [len(shingles(t)) for t in texts]
+
+
 def test_exact_duplicates_equal_brute_force(spark, texts):
     groups = defaultdict(list)
     for i, t in texts:

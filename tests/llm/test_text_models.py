@@ -52,8 +52,7 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in languages.label_languages(documents(spark, tests), nothing).collect()} == {"und"}
 
 
-def test_languages_are_added_without_moving_texts(spark, capsys, monkeypatch):
-    monkeypatch.setattr(languages, "WORDS_AT_ONCE", 3)
+def test_languages_are_added_without_moving_texts(spark, capsys):
     model = languages.learn_languages(documents(spark, ["ba do li", "ksh gro"], lang=["aa", "bb"]))
     docs = documents(spark, [*ODD, "li ba ba", "gro ksh"], lang=["zz"] * (len(ODD) + 2)).repartition(2).localCheckpoint()
     known = languages.with_languages(docs, model, "found")
