@@ -210,6 +210,10 @@ class BytePairs:
                 out += self._encode_lines(part)
         return b"".join(out)
 
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """Token ids of each of some UTF-8 texts."""
+        return [self.encode(text.decode()) for text in texts]
+
     @cached_property
     def _offsets(self) -> tuple[np.ndarray, np.ndarray]:
         ends = np.cumsum([0, *map(len, self.tokens)])

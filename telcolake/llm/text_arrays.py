@@ -39,16 +39,16 @@ class Words:
         return np.diff(self.first)
 
 
-def text_slices(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of texts of about SLICE_BYTES, each with the row number of its first text."""
+def text_slices(texts: pa.Array, lower: bool = True, size: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Runs of texts of about `size` bytes, each with the row number of its first text."""
     values = pc.fill_null(texts.cast(pa.binary()), b"").to_pylist()
-    begin = size = 0
+    begin = length = 0
     for i, value in enumerate(values):
-        size += len(value)
-        if size >= SLICE_BYTES or i == len(values) - 1:
+        length += len(value)
+        if length >= size or i == len(values) - 1:
             part = values[begin : i + 1]
             yield begin, [v.lower() for v in part] if lower else part
-            begin, size = i + 1, 0
+            begin, length = i + 1, 0
 
 
 def split_words(texts: list[bytes], between: np.ndarray = _SPACE) -> Words:

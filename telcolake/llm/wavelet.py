@@ -15,6 +15,8 @@ from functools import cached_property
 import numpy as np
 
 BLOCK = 512
+#: Numbers that are sorted at once; a multiple of BLOCK.
+PART = 1 << 17
 _WORDS = np.arange(BLOCK // 64)
 _ALL = ~np.uint64(0)
 
@@ -75,12 +77,20 @@ class WaveletMatrix:
         code_of = np.zeros(int(symbols.max(initial=0)) + 1, np.uint32 if depth <= 32 else np.uint64)
         code_of[symbols] = _codes(lengths)
         code, longer, planes = code_of[values], len(values), []
-        for ending in np.bincount(lengths, counts, depth + 1)[1:].astype(np.int64).tolist():
-            bit = (code & 1).view(np.uint8)[:: code.itemsize].view(bool)
-            planes.append(np.packbits(np.pad(bit, (0, -len(bit) % BLOCK)), bitorder="little"))
-            code >>= 1
+        other, own = np.empty_like(code), code_of[symbols]
+        for level, ending in enumerate(np.bincount(lengths, counts, depth + 1)[1:].astype(np.int64).tolist()):
+            places = [0, int(counts[(lengths > level) & (own >> level & 1 == 0)].sum())]
+            # Short parts reuse the same memory, where whole planes would ask for new memory each time.
+            for begin in range(0, longer, PART):
+                part = code[begin : min(begin + PART, longer)]
+                bit = (part & 1).view(np.uint8)[:: part.itemsize].view(bool)
+                planes.append(np.packbits(np.pad(bit, (0, -len(bit) % BLOCK)), bitorder="little"))
+                part >>= 1
+                for side, chosen in enumerate((part[~bit], part[bit])):
+                    other[places[side] : places[side] + len(chosen)] = chosen
+                    places[side] += len(chosen)
             longer -= ending
-            code = np.concatenate((code[~bit], code[bit]))[:longer]
+            code, other = other, code
         bits = np.concatenate([*planes, np.zeros(BLOCK // 8, np.uint8)]).view(np.uint64)
         ones = np.cumsum(np.bitwise_count(bits).reshape(-1, len(_WORDS)).sum(axis=1), dtype=np.int64)
         return {
@@ -190,13 +200,19 @@ class WaveletMatrix:
 
     def all(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane to the first."""
-        values = np.zeros(0, np.uint32)
+        values, other = (np.empty(len(self) if self.depth else 0, np.uint32) for _ in range(2))
         for level in range(self.depth - 1, -1, -1):
             first, last = self._leaves[level + 1 : level + 3]
-            below = np.concatenate((values, np.repeat(self.symbols[first:last], self.counts[first:last])))
-            size, begin = self.sizes[level], self._begins[level]
+            size, below, begin = self.sizes[level], self.sizes[level + 1], self._begins[level]
+            values[below:size] = np.repeat(self.symbols[first:last], self.counts[first:last])
             plane = self.bits[begin // 64 : (begin + size) // 64 + 1].view(np.uint8)
-            bit = np.unpackbits(plane, count=size, bitorder="little").view(bool)
-            values = np.empty(size, np.uint32)
-            values[~bit], values[bit] = np.split(below, [size - int(bit.sum())])
+            places = [0, self._zeros[level]]
+            for at in range(0, size, PART):
+                part = other[at : min(at + PART, size)]
+                bit = np.unpackbits(plane[at // 8 : (at + PART) // 8], count=len(part), bitorder="little").view(bool)
+                for side, chosen in enumerate((~bit, bit)):
+                    n = np.count_nonzero(chosen)
+                    part[chosen] = values[places[side] : places[side] + n]
+                    places[side] += n
+            values, other = other, values
         return values

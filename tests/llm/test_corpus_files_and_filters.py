@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from functools import cache
 from itertools import permutations
 
 import numpy as np
@@ -50,6 +51,33 @@ def test_tokens_read_back_in_order_of_documents(spark, tmp_path, monkeypatch):
     assert token_files.read_tokens(token_files.write_tokens(docs.limit(0), token_files.LibraryPairs(vocabulary), 2)).count() == 0
 
 
+def test_library_gets_each_piece_once(monkeypatch):
+    pairs = token_files.LibraryPairs(_pairs().vocabulary)
+    asked, ask = [], pairs._library_ids
+    monkeypatch.setattr(pairs, "_library_ids", lambda text: asked.append(text) or ask(text))
+    pairs.encode_all([b"one two, two. two", b"one two; two"] * 50)
+    assert b"".join(asked).count(b"two") == 1
+    asked.clear()
+    pairs.encode_all([b"one two two."])
+    assert not b"".join(asked)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(
+    [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "\u3000", "\u2009", "\u200b", "a", "the", "é", "日本", "'s", "'", ".", "”", "12", "<|endoftext|>", "<|"]
+), max_size=12).map("".join), max_size=8))
+def test_pieces_join_to_the_ids_of_whole_texts(texts):
+    pairs = _pairs()
+    whole = [pairs._library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in pairs.encode_all([text.encode() for text in texts])] == whole
+
+
+@cache
+def _pairs():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return token_files.LibraryPairs(file.read())
+
+
 def _applied_one_by_one(rows, good, toxic):
     """Figures of every order, by applying the filters to every document."""
     def failed(i):
