@@ -172,33 +172,49 @@ def _offending_pairs(pairs: DataFrame, keys: DataFrame, old: str, new: str) -> D
     return checked.filter(bad).select(old, new)
 
 
-def _busy_keys(keys: list[DataFrame]) -> DataFrame:
-    """Values of ``_key`` with more than ROWS_OF_BUSY_KEY rows; few, whatever the table sizes."""
-    return (_union_all(keys).groupBy("_key").count()
-            .filter((F.col("count") > ROWS_OF_BUSY_KEY) & F.col("_key").isNotNull()).select("_key"))
+def _row_counts(keys: DataFrame) -> DataFrame:
+    """Rows per ``table_name`` and busy ``_key``; those of a table's other keys count together, under null.
+
+    Busy keys have more than ROWS_OF_BUSY_KEY rows in a table, so they are few, whatever its size."""
+    busy = F.when(F.col("count") > ROWS_OF_BUSY_KEY, F.col("_key")).alias("_key")
+    return keys.groupBy("table_name", "_key").count().groupBy("table_name", busy).agg(F.sum("count").alias("n_rows"))
 
 
 def _rename(tables: Tables, names: tuple[str, ...], column: str, key: Column, pairs: DataFrame,
             old: str, new: str, keep: Keep) -> Change:
     """Replace ``column`` of the named tables by the new value of the pair whose old value is ``key``.
 
-    Rows of busy keys get theirs from a broadcast, so that no task takes all rows of a fleet line."""
+    Rows of busy keys get theirs from a broadcast, so that no task takes all rows of a fleet line. Only
+    tables that have such keys are read again for them."""
     mapping = pairs.select(F.col(old).alias("_key"), F.col(new).alias("_new_value"))
-    busy = keep(_busy_keys([tables[name].select(key.alias("_key")) for name in names]), "busy_keys")
-    of_busy = F.broadcast(mapping.join(F.broadcast(busy), "_key", "right"))
-    changed, rows = {}, []
+    keys = {name: tables[name].select(F.lit(name).alias("table_name"), key_of(name).alias("row_key"), key.alias("_key"))
+            for name in names}
+    counts = keep(_row_counts(_union_all([rows.select("table_name", "_key") for rows in keys.values()])), "row_counts")
+    n_rows, n_busy = dict.fromkeys(names, 0), dict.fromkeys(names, 0)
+    for name, rows, busy_keys in counts.groupBy("table_name").agg(F.sum("n_rows"), F.count("_key")).collect():
+        n_rows[name], n_busy[name] = rows, busy_keys
+    busy = F.broadcast(counts.filter(F.col("_key").isNotNull()).select("_key").distinct())
+    of_busy = F.broadcast(mapping.join(busy, "_key", "right"))
+
+    def others(name: str, rows: DataFrame) -> DataFrame:
+        return rows.join(busy, "_key", "left_anti") if n_busy[name] else rows
+
+    changed = {}
     for name in names:
-        table, size = tables[name], tables[name].count()
-        keyed = table.withColumn("_key", key)
-        others = spread(keyed.join(F.broadcast(busy), "_key", "left_anti"), size, "_key")
-        found = [keyed.join(of_busy, "_key"), others.join(mapping, "_key", "left")]
+        table, keyed = tables[name], tables[name].withColumn("_key", key)
+        found = [spread(others(name, keyed), n_rows[name], "_key").join(mapping, "_key", "left")]
+        if n_busy[name]:
+            found.append(keyed.join(of_busy, "_key"))
         value = F.coalesce(F.col("_new_value").cast(table.schema[column].dataType), F.col(column))
         changed[name] = _union_all([part.withColumn(column, value).select(*table.columns) for part in found])
-        hits = [part.filter(F.col("_new_value").isNotNull()).select(
-            F.lit(name).alias("table_name"), key_of(name).alias("row_key"),
-            F.col("_key").alias(old), F.col("_new_value").alias(new)) for part in found]
-        rows += [spread(hits[0], size, "row_key").distinct(), hits[1].distinct()]
-    return Change(changed, _union_all(rows))
+
+    all_rows = 2 * sum(n_rows.values())  # a task holds rows twice while it drops copies
+    hits = [spread(_union_all([others(name, keys[name]) for name in names]), all_rows, "_key").distinct().join(mapping, "_key")]
+    if any(n_busy.values()):
+        of_fleets = _union_all([keys[name] for name in names if n_busy[name]]).join(of_busy, "_key")
+        hits.append(spread(of_fleets, all_rows, "row_key").distinct())
+    changes = _union_all(hits).filter(F.col("_new_value").isNotNull())
+    return Change(changed, changes.select("table_name", "row_key", F.col("_key").alias(old), F.col("_new_value").alias(new)))
 
 
 def rename_mobile_numbers(tables: Tables, pairs: DataFrame, *, keep: Keep = not_kept) -> Change:
@@ -208,8 +224,8 @@ def rename_mobile_numbers(tables: Tables, pairs: DataFrame, *, keep: Keep = not_
     ``pairs`` has ``old_mobile_no`` and ``new_mobile_no``, compared without trailing
     spaces. Changes: one row per changed row (table, key before the change, old and new
     number), or, when blocked, one row per offending pair under ``blocked``."""
-    p = pairs.select(mobile("old_mobile_no").alias("old_mobile_no"),
-                     mobile("new_mobile_no").alias("new_mobile_no")).distinct()
+    p = keep(pairs.select(mobile("old_mobile_no").alias("old_mobile_no"),
+                          mobile("new_mobile_no").alias("new_mobile_no")).distinct(), "pairs")
     keys = tables["customer_account"].select(mobile("mobile_no").alias("_k"))
     offending = _offending_pairs(p, keys, "old_mobile_no", "new_mobile_no")
     if _any(offending):
@@ -226,7 +242,7 @@ def rename_national_ids(tables: Tables, pairs: DataFrame, *, keep: Keep = not_ke
     ``pairs`` has ``old_national_id`` and ``new_national_id``. Changes: one row per
     changed row (table, its key as text, old and new id), or, when blocked, one row per
     offending pair under ``blocked``."""
-    p = pairs.select("old_national_id", "new_national_id").distinct()
+    p = keep(pairs.select("old_national_id", "new_national_id").distinct(), "pairs")
     keys = tables["customer_profile"].select(F.col("national_id").alias("_k"))
     offending = _offending_pairs(p, keys, "old_national_id", "new_national_id")
     if _any(offending):

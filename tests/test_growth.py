@@ -11,6 +11,7 @@ from telcolake.functions import partitions
 from telcolake.operators import cascades, churn, integrity
 from telcolake.plans import churn_run
 from telcolake.schema import SCHEMAS
+from telcolake.sources.tables import load_tables
 from telcolake.sources.work import kept_in
 
 FLEET = "01000000000"
@@ -42,6 +43,26 @@ def test_renaming_a_fleet_line_is_shared_among_tasks(spark, monkeypatch, no_broa
     assert change.changes.count() == 2 + 1001
 
 
+def test_renaming_reads_a_table_again_only_for_its_fleet_lines(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr(cascades, "ROWS_OF_BUSY_KEY", 100)
+    usage = [{"usage_id": i, "mobile_no": FLEET} for i in range(101)] + [{"usage_id": i, "mobile_no": "b "} for i in (200, 201, 201)]
+    payments = [{"payment_id": 1, "mobile_no": FLEET}, {"payment_id": 2, "mobile_no": "b"}, {"payment_id": 2, "mobile_no": "b"},
+                {"payment_id": 3}, {"payment_id": 4, "mobile_no": "z "}]
+    made = _tables(spark, customer_account=[{"mobile_no": FLEET}, {"mobile_no": "b"}], plan_usage=usage, payment=payments)
+    for name, table in made.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    pairs = spark.createDataFrame([(FLEET, "02"), ("b", "c")], "old_mobile_no string, new_mobile_no string")
+    change = cascades.rename_mobile_numbers(load_tables(spark, str(tmp_path)), pairs, keep=kept_in(str(tmp_path)))
+    reads = lambda frame, name: plan_of(frame).count(f"/{name}.parquet]")
+    assert [reads(change.tables[name], name) for name in ("plan_usage", "payment")] == [2, 1]
+    assert [reads(change.changes, name) for name in ("plan_usage", "payment")] == [2, 1]
+    after = sorted((r.payment_id, r.mobile_no or "") for r in change.tables["payment"].collect())
+    assert after == [(1, "02"), (2, "c"), (2, "c"), (3, ""), (4, "z ")]
+    found = [tuple(r) for r in change.changes.where("table_name in ('payment', 'plan_usage') and old_mobile_no = 'b'").collect()]
+    assert sorted(found) == [("payment", "2", "b", "c"), ("plan_usage", "200", "b", "c"), ("plan_usage", "201", "b", "c")]
+    assert change.changes.count() == 2 + 103 + 2
+
+
 def test_rows_with_keys_of_their_own_are_not_dealt_out(spark, tmp_path):
     rows = [{"usage_id": i, "sms_sent": 1} for i in (1, 2, 2, 3, 3)] + [{"usage_id": 3, "sms_sent": 2}, {"sms_sent": 4}]
     usage = _tables(spark, plan_usage=rows)["plan_usage"]
