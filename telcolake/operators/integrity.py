conform_tables: compare rows with repeated keys once

Symptom: Conforming read a table up to six times, and shuffled all its rows to find those with conflicting copies, even where no key repeats.
Evidence: On 10.6 million rows, 58.4 million rows were read and 376 MB shuffled. Most of the shuffle came from the quarantine, which joined whole tables with groups of repeated keys that it had computed anew.
Fix: The comparison of rows that share a key is stored once, and both the kept rows and the quarantine read it. It is small, so the joins need no shuffle, and a table without repeated keys isn't read for the quarantine at all.
Effect: at 1 GB of input CPU 862 -> 627 s, shuffle 3.92 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.22 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3107 -> 2414 s, shuffle 23.71 -> 4.51 GB, spill 2.43 -> 2.43 GB, read 27.16 -> 13.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 772 -> 712 s, shuffle 3.86 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.16 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -83,15 +83,16 @@ def conform(table: str, raw: DataFrame) -> DataFrame:
 def _split_repeats(table: str, rows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rows with a whole primary key as (rows kept, conflicting rows, rows with extra copies).
 
-    Repeated keys are found from the keys alone, and only their rows are compared. The last
-    frame has one row per key, with the number of rows holding it as ``_n``."""
+    Repeated keys are found from the keys alone, and only their rows are compared, once for all
+    three. The last frame has one row per key, with the number of rows holding it as ``_n``."""
     pk, columns = list(PRIMARY_KEYS[table]), rows.columns
     keyed = rows.filter(~_null_key(table))
     repeated = keep(keyed.groupBy(*pk).count().filter("count > 1").select(*pk), f"repeated_{table}")
     whole = F.struct(*columns)
-    groups = (keyed.join(repeated, pk, "left_semi").groupBy(*pk)
-              .agg(F.count(F.lit(1)).alias("_n"), F.min(whole).alias("_row"), F.max(whole).alias("_hi"))
-              .withColumn("_same", F.col("_row").eqNullSafe(F.col("_hi"))))
+    compared = (keyed.join(repeated, pk, "left_semi").groupBy(*pk)
+                .agg(F.count(F.lit(1)).alias("_n"), F.min(whole).alias("_row"), F.max(whole).alias("_hi"))
+                .withColumn("_same", F.col("_row").eqNullSafe(F.col("_hi"))).drop("_hi"))
+    groups = keep(compared, f"compared_{table}")
     copies = groups.filter("_same").select("_row.*", "_n")
     kept = keyed.join(repeated, pk, "left_anti").select(*columns).unionByName(copies.drop("_n"))
     conflicting = keyed.join(groups.filter(~F.col("_same")).select(*pk), pk, "left_semi").select(*columns)

@@ -75,6 +75,18 @@ def test_rows_with_keys_of_their_own_are_not_dealt_out(spark, tmp_path):
         *[("conflicting_key", 1)] * 3, ("duplicate_copy", 1), ("null_key", 1)]
 
 
+def test_rows_of_repeated_keys_are_compared_once(spark, tmp_path):
+    rows = [{"wallet_id": 1}, {"wallet_id": 2}, {"wallet_id": 2}, {"wallet_id": 2},  # copies without a value
+            {"wallet_id": 3, "mobile_no": "a"}, {"wallet_id": 3}, {"mobile_no": "b"}, {"mobile_no": "b"}]
+    wallets = _tables(spark, wallet=rows)["wallet"]
+    kept, rejected = integrity.conform_split("wallet", wallets, keep=kept_in(str(tmp_path)))
+    assert "Aggregate" not in plan_of(kept) and "Aggregate" not in plan_of(rejected)
+    assert sorted(r.wallet_id for r in kept.collect()) == [1, 2]
+    assert sorted((r.reason, r.wallet_id or 0, r.mobile_no or "", r.copies) for r in rejected.collect()) == [
+        ("conflicting_key", 3, "", 1), ("conflicting_key", 3, "a", 1), ("duplicate_copy", 2, "", 2),
+        ("null_key", 0, "b", 1), ("null_key", 0, "b", 1)]
+
+
 def test_deleted_keys_are_found_once(spark, tmp_path):
     tables = _tables(spark, customer_profile=[{"national_id": 1}, {"national_id": 2}],
                      customer_account=[{"mobile_no": FLEET, "national_id": 1}], payment=[{"payment_id": 5, "mobile_no": FLEET}],
